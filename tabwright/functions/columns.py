@@ -13,6 +13,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def by_name(names: Iterable[str]) -> dict[str, Column]:
+    """Each of these columns under its own name."""
+    return {name: column(name) for name in names}
+
+
 def named(expressions: Mapping[str, Column]) -> list[Column]:
     """Alias each expression with its key."""
     return [expression.alias(name) for name, expression in expressions.items()]

@@ -16,6 +16,8 @@ WHITE_SPACE = (
 MISSING_TOKENS = ("", " ", "NA", "N/A")
 # ASCII digits with optional sign, point and exponent. Spark's own cast also takes "12d" and "NaN".
 DECIMAL_PATTERN = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+# The common case, which needs no trimming and cannot overflow.
+_SHORT_DECIMAL_PATTERN = r"\A-?+[0-9]{1,18}+(?:\.[0-9]*+)?+\z"
 
 
 def trim(text: Column) -> Column:
@@ -30,13 +32,17 @@ def null_tokens(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
 
 def clean_text(text: Column) -> Column:
     """Trim the text, then turn the usual spellings of a missing value into null."""
-    return null_tokens(trim(text))
+    # Trimming by a list of characters is slow, and most texts visibly do not need it.
+    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(unpadded & ~text.isin(*MISSING_TOKENS), text).otherwise(null_tokens(trim(text)))
 
 
 def to_number(text: Column) -> Column:
     """The finite decimal number that the trimmed text spells, or null."""
     trimmed = trim(text)
-    return F.when(trimmed.rlike(DECIMAL_PATTERN), finite(trimmed.try_cast("double")))
+    return F.when(text.rlike(_SHORT_DECIMAL_PATTERN), text.try_cast("double")).when(
+        trimmed.rlike(DECIMAL_PATTERN), finite(trimmed.try_cast("double"))
+    )
 
 
 def format_label(template: str, *values: Column, missing: str = "nan") -> Column:

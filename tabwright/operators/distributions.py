@@ -4,15 +4,15 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabwright.execution import small_table
-from tabwright.functions.columns import column, named
+from tabwright.functions.arrays import double_array
+from tabwright.functions.columns import by_name, column
 from tabwright.functions.numeric import equal_width_bin
-from tabwright.operators.profile import QUARTILE_NAMES
 from tabwright.operators.quantiles import QUARTILES, exact_quantiles
-from tabwright.operators.reshape import per_column, to_long
+from tabwright.operators.reshape import Name, column_figures, to_long
 
 # A value is an outlier only if it lies further than this beyond a fence.
 FENCE_TOLERANCE = 1e-9
@@ -27,8 +27,8 @@ def fences(q25: float, q75: float, reach: float = 1.5) -> tuple[float, float]:
 
 def _ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
     """Least and greatest value of each column that has values."""
-    report = per_column(df, columns, lambda c: {"low": F.min(column(c)), "high": F.max(column(c))})
-    return {r.column_name: (r.low, r.high) for r in report.collect() if r.low is not None}
+    ranges = column_figures(df, by_name(columns), low=F.min("value"), high=F.max("value"))
+    return {name: tuple(row) for name, row in ranges.items() if row.low is not None}
 
 
 def _count_bins(df: DataFrame, bin_of: Mapping[str, Column], layout: DataFrame) -> DataFrame:
@@ -69,25 +69,33 @@ def centred_histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) ->
     return _count_bins(df, bin_of, small_table(df.sparkSession, layout, schema))
 
 
+def outlier_figures(
+    df: DataFrame, values: Mapping[Name, Column], limits: Mapping[Name, tuple[float, float]]
+) -> dict[Name, Row]:
+    """Per expression: its count, its values beyond each fence, and the range of the others."""
+    value, index = F.col("value"), F.col("index")
+    too_low = value < double_array(limits[name][0] - FENCE_TOLERANCE for name in values)[index]
+    too_high = value > double_array(limits[name][1] + FENCE_TOLERANCE for name in values)[index]
+    inside = F.when(~too_low & ~too_high, value)
+    counts = {"n": F.count(value), "n_below": F.count_if(too_low), "n_above": F.count_if(too_high)}
+    return column_figures(df, values, **counts, least=F.min(inside), greatest=F.max(inside))
+
+
 def box_stats(df: DataFrame, columns: Sequence[str], by: str, classes: Sequence) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts per column and listed class that has values."""
-    values = {(c, k): F.when(column(by) == k, column(c)) for c in columns for k in classes}
-    boxes = []
-    for (name, label), found in exact_quantiles(df, values, QUARTILES).items():
-        value, quartiles = values[name, label], found or [0.0] * len(QUARTILES)
-        low, high = fences(quartiles[0], quartiles[-1])
-        inside = F.when(value.between(low - FENCE_TOLERANCE, high + FENCE_TOLERANCE), value)
-        figures = {
-            "column_name": F.lit(name),
-            by: F.lit(label),
-            "n": F.count(value),
-            **{q: F.lit(float(at)) for q, at in zip(QUARTILE_NAMES, quartiles, strict=True)},
-            "whisker_low": F.min(inside),
-            "whisker_high": F.max(inside),
-            "n_outliers": F.count(value) - F.count(inside),
-        }
-        boxes.append(F.struct(*named(figures)))
-    return df.agg(F.array(*boxes).alias("boxes")).select(F.inline("boxes")).where(F.col("n") > 0)
+    members = {label: column(by) == label for label in classes}
+    values = {(c, label): F.when(members[label], column(c)) for c in columns for label in classes}
+    quartiles = {box: q for box, q in exact_quantiles(df, values, QUARTILES).items() if q}
+    limits = {box: fences(q25, q75) for box, (q25, _, q75) in quartiles.items()}
+    rows = [
+        (*box, found.n, *quartiles[box], found.least, found.greatest, found.n_below + found.n_above)
+        for box, found in outlier_figures(df, {box: values[box] for box in limits}, limits).items()
+    ]
+    schema = (
+        f"column_name string, label {df.schema[by].dataType.simpleString()}, n long, q25 double, "
+        "median double, q75 double, whisker_low double, whisker_high double, n_outliers long"
+    )
+    return small_table(df.sparkSession, rows, schema).withColumnRenamed("label", by)
 
 
 def pair_counts(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tabwright.functions.columns import column, columns_of, require_columns
+from tabwright.functions.columns import by_name, column, columns_of, require_columns
 from tabwright.functions.numeric import clip, finite, safe_ratio, z_score
 from tabwright.functions.text import clean_text, to_number
 from tabwright.operators.distributions import fences
 from tabwright.operators.profile import level_counts, most_frequent
 from tabwright.operators.quantiles import exact_quantiles
-from tabwright.operators.reshape import per_column
+from tabwright.operators.reshape import column_figures
 from tabwright.operators.stage import FEATURES, Learner, Stage
 
 
@@ -50,7 +50,7 @@ class MedianImputer(Learner):
     default: float | None = 0.0
 
     def _fit(self, df: DataFrame) -> Fill:
-        medians = exact_quantiles(df, {name: column(name) for name in self.columns}, [0.5])
+        medians = exact_quantiles(df, by_name(self.columns), [0.5])
         return Fill({name: found[0] if found else self.default for name, found in medians.items()})
 
 
@@ -89,7 +89,7 @@ class Winsorizer(Learner):
     reach: float = 1.5
 
     def _fit(self, df: DataFrame) -> Cap:
-        quartiles = exact_quantiles(df, {name: column(name) for name in self.columns}, [0.25, 0.75])
+        quartiles = exact_quantiles(df, by_name(self.columns), [0.25, 0.75])
         return Cap({name: pair for name, pair in quartiles.items() if pair}, self.reach)
 
 
@@ -114,15 +114,11 @@ class Standardizer(Learner):
     sample_sd: bool = False
 
     def _fit(self, df: DataFrame) -> Scale:
-        if not self.columns:
-            return Scale({}, {})
-        sd = F.stddev_samp if self.sample_sd else F.stddev_pop
-        rows = per_column(
-            df, self.columns, lambda name: {"mean": F.avg(column(name)), "sd": sd(column(name))}
-        ).collect()
+        sd = F.stddev_samp("value") if self.sample_sd else F.stddev_pop("value")
+        figures = column_figures(df, by_name(self.columns), mean=F.avg("value"), sd=sd)
         return Scale(
-            means={row.column_name: row.mean or 0.0 for row in rows},
-            sds={row.column_name: row.sd or 0.0 for row in rows},
+            means={name: row.mean or 0.0 for name, row in figures.items()},
+            sds={name: row.sd or 0.0 for name, row in figures.items()},
         )
 
 

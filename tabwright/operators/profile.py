@@ -1,16 +1,17 @@
 """Summaries of a table's columns and groups. Inputs must use null as their only missing value."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType
 
-from tabwright.execution import small_table
+from tabwright.execution import run_concurrently, small_table
 from tabwright.functions.arrays import axes
-from tabwright.functions.columns import column, columns_of, named
-from tabwright.operators.quantiles import QUARTILES, quantile_aggregates
-from tabwright.operators.reshape import per_column, to_long
+from tabwright.functions.columns import by_name, column, columns_of, named
+from tabwright.operators.quantiles import QUARTILES, exact_quantiles
+from tabwright.operators.reshape import column_figures, per_column, to_long
 
 QUARTILE_NAMES = ("q25", "median", "q75")
 # A distinct-count sketch with 2^15 registers has a standard error of 0.6%.
@@ -66,41 +67,53 @@ def overview(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _missing(name: str) -> dict[str, Column]:
-    count = F.count("*") - F.count(column(name))
-    return {"missing_count": count, "missing_pct": F.try_divide(100.0 * count, F.count("*"))}
-
-
-def _extent(name: str) -> dict[str, Column]:
-    value = column(name)
-    return {"n": F.count(value), "min_value": F.min(value), "max_value": F.max(value)}
-
-
-def rank_columns(figure: str) -> Column:
-    """Number a one-row-per-column report by a descending figure, ties in table order."""
-    return F.row_number().over(Window.orderBy(F.desc_nulls_last(figure), "position"))
+def _ranks(figures: Mapping[str, float | None]) -> dict[str, int]:
+    """Number the columns from 1 by a descending figure, nulls last and ties in table order."""
+    ordered = sorted(figures, key=lambda name: math.inf if figures[name] is None else -figures[name])
+    return {name: rank for rank, name in enumerate(ordered, start=1)}
 
 
 def missing_report(df: DataFrame) -> DataFrame:
     """Count and percentage of nulls in every column; ``report_order`` puts the worst first."""
-    report = per_column(df, df.columns, _missing)
-    return report.withColumn("report_order", rank_columns("missing_count")).drop("position")
+    n_rows, *present = df.agg(F.count("*"), *(F.count(column(c)) for c in df.columns)).first()
+    missing = {name: n_rows - n for name, n in zip(df.columns, present, strict=True)}
+    rows = [
+        (name, missing[name], 100 * missing[name] / n_rows if n_rows else None, rank)
+        for name, rank in _ranks(missing).items()
+    ]
+    schema = "column_name string, missing_count long, missing_pct double, report_order int"
+    return small_table(df.sparkSession, rows, schema)
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Counts, mean, sample spread, range and exact quartiles of each numeric column."""
-    quartiles = quantile_aggregates(df, {name: column(name) for name in columns}, QUARTILES)
-
-    def figures(name: str) -> dict[str, Column]:
-        moments = {"mean": F.avg(column(name)), "variance": F.var_samp(column(name))}
-        return {**_extent(name), **_missing(name), **moments, "quartiles": quartiles[name]}
-
-    return (
-        per_column(df, columns, figures)
-        .select("*", F.sqrt("variance").alias("sd"), *axes(F.col("quartiles"), QUARTILE_NAMES))
-        .withColumn("iqr", F.col("q75") - F.col("q25"))
-        .drop("quartiles")
+    aggregates = {
+        "n_rows": F.count("*"),
+        "n": F.count("value"),
+        "mean": F.avg("value"),
+        "variance": F.var_samp("value"),
+        "min_value": F.min("value"),
+        "max_value": F.max("value"),
+    }
+    moments, quartiles = run_concurrently(
+        df.sparkSession,
+        lambda: column_figures(df, by_name(columns), **aggregates),
+        lambda: exact_quantiles(df, by_name(columns), QUARTILES),
+    )
+    ranks = _ranks({name: row.variance for name, row in moments.items()})
+    rows = [(c, *moments[c], *(quartiles[c] or [None] * len(QUARTILES)), ranks[c]) for c in columns]
+    schema = (
+        "column_name string, n_rows long, n long, mean double, variance double, min_value double, "
+        "max_value double, q25 double, median double, q75 double, variance_rank int"
     )
+    missing = F.col("n_rows") - F.col("n")
+    derived = {
+        "sd": F.sqrt("variance"),
+        "iqr": F.col("q75") - F.col("q25"),
+        "missing_count": missing,
+        "missing_pct": F.try_divide(100.0 * missing, "n_rows"),
+    }
+    return small_table(df.sparkSession, rows, schema).fillna(0, ["n_rows", "n"]).withColumns(derived)
 
 
 def approx_describe(df: DataFrame, columns: Sequence[str], rank_error: float = 2e-4) -> DataFrame:
@@ -110,7 +123,9 @@ def approx_describe(df: DataFrame, columns: Sequence[str], rank_error: float = 2
         value = column(name)
         hashed = F.when(value.isNotNull(), F.xxhash64(value))
         return {
-            **_extent(name),
+            "n": F.count(value),
+            "min_value": F.min(value),
+            "max_value": F.max(value),
             "quartiles": F.percentile_approx(value, QUARTILES, round(1 / rank_error)),
             "n_distinct": F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)),
         }
@@ -123,9 +138,8 @@ def approx_describe(df: DataFrame, columns: Sequence[str], rank_error: float = 2
 
 def top_variance_columns(df: DataFrame, columns: Sequence[str], k: int = 3) -> list[str]:
     """Names of the ``k`` columns with the highest sample variance, ties in table order."""
-    variances = per_column(df, columns, lambda name: {"variance": F.var_samp(column(name))})
-    top = variances.orderBy(F.desc_nulls_last("variance"), "position").limit(k)
-    return [row.column_name for row in top.collect()]
+    figures = column_figures(df, by_name(columns), variance=F.var_samp("value"))
+    return list(_ranks({name: row.variance for name, row in figures.items()}))[:k]
 
 
 def value_counts(df: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,119 +1,107 @@
 """Exact, linearly interpolated quantiles that never hold a whole column in one task.
 
-Spark's ``percentile`` keeps every distinct value in one buffer. For whole columns, sketches first
-narrow each quantile down to a short range of values. For any number of groups, the distinct values
-are ranked with running totals instead.
+Spark's ``percentile`` keeps every distinct value in one buffer. For whole columns, histograms close
+in on each quantile instead, and no row is shuffled. For any number of groups, the distinct values
+are ranked with running totals.
 """
 
 import math
-from collections.abc import Hashable, Mapping, Sequence
-from dataclasses import dataclass
-from typing import TypeVar
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.arrays import double_array
-from tabwright.functions.categories import first_match
 from tabwright.functions.columns import named
 from tabwright.functions.numeric import ceil_divide, floor_divide
 from tabwright.operators.ordering import SLICE, running_totals, slice_cuts, with_slices
-
-Name = TypeVar("Name", bound=Hashable)
+from tabwright.operators.reshape import Name, indexed_values
 
 QUARTILES = (0.25, 0.5, 0.75)
-BRACKET_ROWS = 200_000
-# A sketch is read at this many even steps, and its rank error is a tenth of a step.
-SKETCH_STEPS = 1_000
-SKETCH_ACCURACY = 10_000
-
-
-@dataclass(frozen=True)
-class _Bracket:
-    """A range known to hold a quantile, and a bound on the rows strictly inside it."""
-
-    low: float = -math.inf
-    high: float = math.inf
-    rows: float = math.inf
-
-    def probe(self, value: Column) -> Column:
-        """An aggregate that counts the values around the bracket and sketches those inside."""
-        inside = F.when((value > self.low) & (value < self.high), value)
-        steps = double_array(step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1))
-        return F.struct(
-            F.count(value).alias("n"),
-            F.count_if(value <= self.low).alias("before"),
-            F.count(inside).alias("inside"),
-            F.percentile_approx(inside, steps, SKETCH_ACCURACY).alias("steps"),
-        )
-
-    def narrowed(self, probability: float, probe: Row) -> "_Bracket":
-        """The bracket from one sketch step below the quantile's position to one step above."""
-        if probe.inside == 0:
-            return _Bracket(self.low, self.high, 0)
-        position = probability * (probe.n - 1) - probe.before
-        first = math.floor(math.floor(position) / probe.inside * SKETCH_STEPS) - 1
-        last = math.ceil((math.ceil(position) + 1) / probe.inside * SKETCH_STEPS) + 1
-        low = self.low if first < 0 else probe.steps[min(first, SKETCH_STEPS)]
-        high = self.high if last > SKETCH_STEPS else probe.steps[max(last, 0)]
-        share = min((last - first + 1) / SKETCH_STEPS, 1)
-        return _Bracket(low, high, 0 if low == high else share * probe.inside)
-
-
-def _find_brackets(
-    df: DataFrame, values: Mapping[Name, Column], probabilities: Sequence[float], max_rows: int
-) -> dict[Name, list[_Bracket]]:
-    """Narrow all brackets together. Each scan shrinks them some two hundred times."""
-    brackets = {(name, p): _Bracket() for name in values for p in probabilities}
-    while wide := {target: b for target, b in brackets.items() if b.rows > max_rows}:
-        distinct = list(dict.fromkeys((name, bracket) for (name, _), bracket in wide.items()))
-        row = df.agg(*(bracket.probe(values[name]) for name, bracket in distinct)).first()
-        probes = dict(zip(distinct, row, strict=True))
-        for (name, p), bracket in wide.items():
-            brackets[name, p] = bracket.narrowed(p, probes[name, bracket])
-    return {name: [brackets[name, p] for p in probabilities] for name in values}
-
-
-def _bracketed_percentile(
-    value: Column, brackets: Sequence[_Bracket], probabilities: Sequence[float]
-) -> Column:
-    # Values outside all brackets move onto a bracket's edge. That keeps their order, and so the
-    # quantiles, but leaves few distinct values for the buffer.
-    ordered = sorted(brackets, key=lambda bracket: bracket.low)
-    top = max(bracket.high for bracket in brackets)
-    cases = [(value <= b.high, F.greatest(value, F.lit(b.low))) for b in ordered]
-    return F.percentile(first_match([*cases, (value > top, top)]), double_array(probabilities))
-
-
-def quantile_aggregates(
-    df: DataFrame, values: Mapping[Name, Column], probabilities: Sequence[float]
-) -> dict[Name, Column]:
-    """For each expression, an aggregate over ``df`` that gives the array of its exact quantiles.
+# The first histogram needs no range: it has this many bins for every factor of e in magnitude.
+BINS_PER_MAGNITUDE = 256
+# Later scans cut a bin into this many, so any double is pinned down after at most four of them.
+BINS_PER_ZOOM = 8_192
+
+
+class _Bin(NamedTuple):
+    """The least and greatest value in a bin, and the number of values below it."""
+
+    low: float
+    high: float
+    below: int
+
+
+class _Histogram(NamedTuple):
+    """The bins that hold values, in ascending order."""
+
+    counts: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    def bin_at(self, position: int, below: int = 0) -> _Bin:
+        """The bin of the value at a zero-based position, if ``below`` values precede all bins."""
+        starts = below + np.cumsum(self.counts) - self.counts
+        at = np.searchsorted(starts, position, side="right") - 1
+        return _Bin(float(self.lows[at]), float(self.highs[at]), int(starts[at]))
 
-    The caller can compute them in the same scan as its other figures.
-    """
-    brackets = _find_brackets(df, values, probabilities, BRACKET_ROWS)
-    return {
-        name: _bracketed_percentile(value, brackets[name], probabilities)
-        for name, value in values.items()
-    }
+
+def _histograms(cells: DataFrame, count: int, *bin_keys: Column) -> list[_Histogram]:
+    """One histogram for each ``index`` below ``count``."""
+    figures = {"n": F.count("*"), "low": F.min("value"), "high": F.max("value")}
+    bins = cells.groupBy("index", *bin_keys).agg(*named(figures)).select("index", *figures)
+    index, *columns = (part.to_numpy() for part in bins.toArrow().sort_by("low").columns)
+    return [_Histogram(*(part[index == at] for part in columns)) for at in range(count)]
+
+
+def _first_histograms(df: DataFrame, values: Sequence[Column]) -> list[_Histogram]:
+    magnitude = F.floor(BINS_PER_MAGNITUDE * F.log(F.abs("value")))
+    cells = indexed_values(df, values).where(F.col("value").isNotNull())
+    return _histograms(cells, len(values), magnitude, F.col("value") > 0)
+
+
+def _zoom(df: DataFrame, ranges: Sequence[tuple[Column, _Bin]]) -> list[_Histogram]:
+    values, bins = zip(*ranges, strict=True)
+    value, index = F.col("value"), F.col("index")
+    low = double_array(b.low for b in bins)[index]
+    high = double_array(b.high for b in bins)[index]
+    cells = indexed_values(df, values).where(value.between(low, high))
+    return _histograms(cells, len(values), F.floor((value - low) / (high - low) * BINS_PER_ZOOM))
 
 
 def exact_quantiles(
-    df: DataFrame,
-    values: Mapping[Name, Column],
-    probabilities: Sequence[float],
-    bracket_rows: int = BRACKET_ROWS,
+    df: DataFrame, values: Mapping[Name, Column], probabilities: Sequence[float]
 ) -> dict[Name, list[float] | None]:
-    """The exact quantiles of each expression of finite doubles, or None if it is always null."""
-    brackets = _find_brackets(df, values, probabilities, bracket_rows)
-    quantiles = {name: [bracket.low for bracket in brackets[name]] for name in values}
-    # Few-valued columns are usually settled by now, and need no further scan.
-    unsettled = [name for name in values if any(b.low != b.high for b in brackets[name])]
-    if unsettled:
-        exact = [_bracketed_percentile(values[n], brackets[n], probabilities) for n in unsettled]
-        quantiles.update(zip(unsettled, df.agg(*exact).first(), strict=True))
-    return quantiles
+    """The exact quantiles of each expression of finite numbers, or None if it is always null.
+
+    All expressions share each scan. Few-valued columns take one scan, and most others two or three.
+    """
+    histograms = dict(zip(values, _first_histograms(df, list(values.values())), strict=True))
+    positions = {
+        name: [p * (int(histogram.counts.sum()) - 1) for p in probabilities]
+        for name, histogram in histograms.items()
+        if len(histogram.counts)
+    }
+    found = {
+        (name, whole): histograms[name].bin_at(whole)
+        for name, wanted in positions.items()
+        for position in wanted
+        for whole in (math.floor(position), math.ceil(position))
+    }
+    while mixed := list({(name, b): None for (name, _), b in found.items() if b.low < b.high}):
+        finer = dict(zip(mixed, _zoom(df, [(values[name], b) for name, b in mixed]), strict=True))
+        for (name, whole), b in found.items():
+            if (name, b) in finer:
+                found[name, whole] = finer[name, b].bin_at(whole, b.below)
+
+    def interpolate(name: Name, position: float) -> float:
+        lower, upper = found[name, math.floor(position)].low, found[name, math.ceil(position)].low
+        share = position % 1
+        return lower if lower == upper else (1 - share) * lower + share * upper
+
+    return {name: [interpolate(name, at) for at in positions.get(name, ())] or None for name in values}
 
 
 def ranked_values(df: DataFrame, by: Sequence[str], value: str, **aggregates: Column) -> DataFrame:

@@ -1,14 +1,17 @@
 """Moving between wide tables, long tables and one-row-per-column reports."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from functools import reduce
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import named
 from tabwright.operators.stage import FEATURES
 
+Name = TypeVar("Name", bound=Hashable)
+
 
 def to_long(
     df: DataFrame, values: Mapping[str, Column], keep: Sequence[Column | str] = ()
@@ -21,6 +24,25 @@ def to_long(
     return df.select(*keep, F.inline(F.array(*cells)))
 
 
+def indexed_values(df: DataFrame, values: Sequence[Column]) -> DataFrame:
+    """One row per input row and numeric expression: its ``index`` from 0 and its ``value``."""
+    numbers = F.array(*values).cast("array<double>")
+    return df.select(F.posexplode_outer(numbers).alias("index", "value"))
+
+
+def column_figures(
+    df: DataFrame, values: Mapping[Name, Column], **aggregates: Column
+) -> dict[Name, Row]:
+    """Collect the same aggregates of ``value`` for many numeric expressions, in one scan.
+
+    The plan is equally small for any number of them. A table without rows gives only nulls.
+    """
+    grouped = indexed_values(df, list(values.values())).groupBy("index")
+    found = dict(grouped.agg(F.struct(*named(aggregates))).collect())
+    nulls = Row(**dict.fromkeys(aggregates))
+    return {name: found.get(index, nulls) for index, name in enumerate(values)}
+
+
 def features_to_long(df: DataFrame, names: Sequence[str], key: str, *keep: str) -> DataFrame:
     """One row per input row and feature: its ``position`` from 1, ``feature`` and ``value``."""
     cells = df.select(key, F.posexplode_outer(FEATURES).alias("index", "value"), *keep)

@@ -114,16 +114,16 @@ def matchup_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def creature_win_ranking(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The creatures with the most wins over all requested pairs, ties included."""
+    outcome = F.col("outcome")
     results = [
-        F.struct(F.col(f"{side}_id").alias(KEY), (F.col("outcome") == side).alias("won"))
-        for side in ("left", "right")
+        F.struct(F.col(f"{side}_id").alias(KEY), recode(outcome, {side: 1, other: 0}).alias("won"))
+        for side, other in (("left", "right"), ("right", "left"))
     ]
     records = materialize(
         matchup_winners(spark, data_dir)
-        .where(F.col("outcome").isin("left", "right"))
         .select(F.inline(F.array(*results)))
         .groupBy(KEY)
-        .agg(F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses"))
+        .agg(F.sum("won").alias("wins"), F.sum(1 - F.col("won")).alias("losses"))
         .where(F.col("wins") > 0)
     )
     win_rate = (F.col("wins") / (F.col("wins") + F.col("losses"))).alias("win_rate")

@@ -14,14 +14,26 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The JVM does not compile methods above 8,000 bytes, which Spark generates for wide projections.
+# With this limit, Spark splits such stages up instead of leaving them to the bytecode interpreter.
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+METHOD_LIMIT = "8000"
+
+
+def prepare_for_wide_tables(spark: SparkSession) -> SparkSession:
+    """Set the method limit, unless the session has chosen one. It affects speed, never results."""
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(METHOD_LIMIT_SETTING, METHOD_LIMIT)
+    return spark
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    return prepare_for_wide_tables(builder.getOrCreate())
 
 
-def local_session(name: str, cores: int = 8, memory: str = "12g") -> SparkSession:
+def local_session(name: str, cores: int = 8, memory: str = "6g") -> SparkSession:
     """Start a session on this machine, with one shuffle partition per core."""
     settings = {
         "spark.master": f"local[{cores}]",

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions.columns import snake_case
+from tabwright.session import prepare_for_wide_tables
 from tabwright.sources.csv import read_csv
 
 
@@ -15,7 +16,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a Parquet table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return prepare_for_wide_tables(spark).read.parquet(table_path(data_dir, name))
 
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:
@@ -37,7 +38,7 @@ def read_source(
     CSV headers are put into snake case and then through ``aliases``, so ``MonthlyCharges`` is read
     as ``monthly_charges``. A CSV without the ``key`` column gets each record's position as its key.
     """
-    path = str(path)
+    prepare_for_wide_tables(spark)
     if not _holds_csv(spark, path):
         return spark.read.parquet(path)
 

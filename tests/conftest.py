@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tabwright.session import local_session
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = local_session("tabwright tests", cores=min(os.cpu_count() or 2, 8), memory="6g")
+    session = local_session("tabwright tests", cores=min(os.cpu_count() or 2, 8))
     yield session
     session.stop()
 
@@ -26,3 +27,11 @@ def tiny_dir() -> str:
 def small_dir() -> str:
     """Tables of a few thousand rows, enough to judge the quality of models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small tables built here, full of the values that break careless code."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
