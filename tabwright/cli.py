@@ -9,20 +9,21 @@ from pyspark.sql.types import FractionalType
 
 from tabwright.functions.columns import columns_of
 from tabwright.functions.text import format_metric
-from tabwright.operators.stage import save_model
 from tabwright.plans.cells.jobs import run_cell_screening, run_cell_screening_archive
-from tabwright.plans.churn.feed import fit_churn_model, start_churn_risk, start_contract_totals
+from tabwright.plans.churn import feed
 from tabwright.plans.churn.jobs import run_churn_modelling, run_churn_tuning
 from tabwright.plans.churn.subscribers import load_subscribers
 from tabwright.plans.creatures import run_creature_roster
 from tabwright.plans.scores import start_score_monitor
 from tabwright.plans.wine.structure import run_wine_structure
 from tabwright.session import build_session
+from tabwright.sources.runs import RunFolder
 
 
 def train_churn_model(spark: SparkSession, source: str, output: str) -> None:
-    """Fit the model that scores the subscriber feed, and save it with its encoding."""
-    save_model(fit_churn_model(load_subscribers(spark, source)), output)
+    """Fit the model that scores the subscriber feed, and save it as <output>/models/churn."""
+    model = feed.fit_churn_model(load_subscribers(spark, source))
+    RunFolder(spark, output).write_model(feed.CHURN_MODEL, model)
 
 
 BATCH_JOBS: dict[str, Callable] = {
@@ -35,8 +36,8 @@ BATCH_JOBS: dict[str, Callable] = {
     "creature-roster": run_creature_roster,
 }
 STREAMS: dict[str, Callable] = {
-    "contract-totals": start_contract_totals,
-    "churn-risk": start_churn_risk,
+    "contract-totals": feed.start_contract_totals,
+    "churn-risk": feed.start_churn_risk,
     "score-monitor": start_score_monitor,
 }
 
@@ -52,8 +53,8 @@ def _parser() -> argparse.ArgumentParser:
         if name in STREAMS:
             interval = "keep running with this trigger, such as '1 minute'; else catch up and stop"
             command.add_argument("--interval", help=interval)
-        if job is start_churn_risk:
-            command.add_argument("--model-path", required=True, help="output of churn-model")
+        if job is feed.start_churn_risk:
+            command.add_argument("--model-path", required=True, help="the model that churn-model saved")
     return parser
 
 

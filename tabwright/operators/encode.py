@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.execution import collect_bounded, materialize, run_concurrently, small_table
 from tabwright.functions.categories import indicator
-from tabwright.functions.columns import column
+from tabwright.functions.columns import by_name, column
 from tabwright.operators.joins import lookup
 from tabwright.operators.ordering import number_rows
 from tabwright.operators.prepare import (
@@ -25,10 +26,12 @@ from tabwright.operators.stage import FEATURES, Learner, Stage
 # Levels that fit into a plan as constants, over all columns together.
 MAX_LEVELS = 2_000
 
+Scaled = Literal["none", "numbers", "all"]
+
 
 def distinct_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ``column_name`` and distinct non-null ``value``."""
-    return to_long(df, {name: column(name) for name in columns}).distinct().dropna()
+    return to_long(df, by_name(columns)).distinct().dropna()
 
 
 def _sorted_by_column(levels: Sequence[tuple], columns: Sequence[str]) -> dict[str, list[str]]:
@@ -144,38 +147,27 @@ class Encoding(Stage):
 
 @dataclass
 class FeatureEncoder(Learner):
-    """Median-filled numbers scaled by their population sd, followed by unscaled dummies."""
-
-    numeric: Sequence[str]
-    categories: Sequence[str]
-
-    def _fit(self, df: DataFrame) -> Encoding:
-        def fit_numbers() -> tuple[Fill, Scale]:
-            medians = MedianImputer(self.numeric).fit(df)
-            return medians, Standardizer(self.numeric).fit(medians.transform(df))
+    """Median-filled numbers followed by dummies.
 
-        (fill, scale), dummies = run_concurrently(
-            df.sparkSession, fit_numbers, lambda: OneHotEncoder(self.categories).fit(df)
-        )
-        return Encoding(self.numeric, fill, dummies, scale)
-
-
-@dataclass
-class ScaledFeatureEncoder(Learner):
-    """Median-filled numbers and dummies of mode-filled categories, all scaled by sample sd."""
+    ``scaled`` says which features are standardised: the 'numbers', by population sd; 'all', dummies
+    too, by sample sd; or 'none'. With a ``mode_key``, which orders the rows to break ties, missing
+    categories take their column's mode.
+    """
 
     numeric: Sequence[str]
     categories: Sequence[str]
-    key: str
+    scaled: Scaled = "numbers"
+    mode_key: str | None = None
 
     def _fit(self, df: DataFrame) -> Encoding:
         medians, modes, dummies = run_concurrently(
             df.sparkSession,
             lambda: MedianImputer(self.numeric).fit(df),
-            lambda: ModeImputer(self.categories, self.key).fit(df),
+            lambda: ModeImputer(self.categories if self.mode_key else [], self.mode_key).fit(df),
             lambda: OneHotEncoder(self.categories).fit(df),
         )
         fill = Fill(medians.values | modes.values)
-        scaler = Standardizer([*self.numeric, *dummies.columns], sample_sd=True)
+        slots = {"none": [], "numbers": self.numeric, "all": [*self.numeric, *dummies.columns]}
+        scaler = Standardizer(slots[self.scaled], sample_sd=self.scaled == "all")
         scale = scaler.fit(dummies.transform(fill.transform(df)))
         return Encoding(self.numeric, fill, dummies, scale)

@@ -89,6 +89,13 @@ def number_rows(df: DataFrame, by: Sequence[str], key: str) -> DataFrame:
     return number_sliced_rows(sliced, by, [key])
 
 
+def number_in_file_order(scan: DataFrame) -> DataFrame:
+    """Add ``row_no`` to a file scan, counting through its files in the order of their paths."""
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    sliced = scan.withColumns({SLICE: split, "_read_order": F.monotonically_increasing_id()})
+    return number_sliced_rows(sliced, [], ["_read_order"]).drop("_read_order", "group_size")
+
+
 def first_per_group(df: DataFrame, by: Sequence[str], key: str, n: int) -> DataFrame:
     """The ``n`` rows of each group with the lowest keys.
 

@@ -37,6 +37,8 @@ def column_figures(
 
     The plan is equally small for any number of them. A table without rows gives only nulls.
     """
+    if not values:
+        return {}
     grouped = indexed_values(df, list(values.values())).groupBy("index")
     found = dict(grouped.agg(F.struct(*named(aggregates))).collect())
     nulls = Row(**dict.fromkeys(aggregates))

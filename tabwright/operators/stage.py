@@ -39,9 +39,10 @@ class Stage(Model, MLWritable, MLReadable):
         return _StageReader(cls)
 
 
-def save_model(model: MLWritable, path: str) -> None:
-    """Save a stage, a ``PipelineModel`` or an MLlib model, replacing an earlier copy."""
-    model.write().overwrite().save(path)
+def save_model(model: MLWritable, path: str, replace: bool = False) -> None:
+    """Save a stage, a ``PipelineModel`` or an MLlib model. The path must be new unless ``replace``."""
+    writer = model.write()
+    (writer.overwrite() if replace else writer).save(path)
 
 
 def load_model(spark: SparkSession, path: str) -> Any:

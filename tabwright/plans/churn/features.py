@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from tabwright.execution import run_concurrently, scratch_folder
 from tabwright.functions.arrays import double_array
+from tabwright.functions.columns import column
 from tabwright.operators.correlation import covariance
-from tabwright.operators.encode import Encoding, FeatureEncoder, ScaledFeatureEncoder, ordinal_codes
+from tabwright.operators.encode import Encoding, FeatureEncoder, Scaled, ordinal_codes
 from tabwright.operators.metrics import roc_auc
+from tabwright.operators.ordering import slice_cuts
 from tabwright.operators.pca import PCA, principal_components
 from tabwright.operators.prepare import MedianImputer, ModeImputer
 from tabwright.operators.pruning import near_zero_variance
-from tabwright.operators.reshape import features_to_long
+from tabwright.operators.reshape import features_to_long, indexed_values
 from tabwright.operators.sampling import ceiling_quota, stratified_folds, stratified_split
 from tabwright.operators.selection import KeepFeatures
-from tabwright.operators.stage import save_model
 from tabwright.plans.churn.subscribers import (
     KEY,
     LABEL,
@@ -27,20 +28,21 @@ from tabwright.plans.churn.subscribers import (
     churn_clean,
     numeric_columns,
 )
+from tabwright.sources.runs import RunFolder
 
 TUNING_SEED = 123
 MAX_REPORTED_COMPONENTS = 10
 KEPT_VARIANCE = 0.9
 
 
-def plain_encoding(subscribers: DataFrame) -> Encoding:
-    encoder = FeatureEncoder(numeric_columns(subscribers), category_columns(subscribers))
-    return encoder.fit(subscribers)
+def plain_encoding(subscribers: DataFrame, scaled: Scaled = "numbers") -> Encoding:
+    columns = numeric_columns(subscribers), category_columns(subscribers)
+    return FeatureEncoder(*columns, scaled).fit(subscribers)
 
 
-def scaled_encoding(subscribers: DataFrame) -> Encoding:
-    encoder = ScaledFeatureEncoder(numeric_columns(subscribers), category_columns(subscribers), KEY)
-    return encoder.fit(subscribers)
+def scaled_encoding(subscribers: DataFrame, scaled: Scaled = "all") -> Encoding:
+    columns = numeric_columns(subscribers), category_columns(subscribers)
+    return FeatureEncoder(*columns, scaled, mode_key=KEY).fit(subscribers)
 
 
 def holdout_split(subscribers: DataFrame) -> DataFrame:
@@ -114,10 +116,13 @@ def churn_scaled_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone separates churners from the others: a baseline for the models."""
     subscribers = churn_clean(spark, data_dir)
-    encoding = plain_encoding(subscribers).unscaled()
+    encoding = plain_encoding(subscribers, scaled="none")
     labelled = encoding.transform(subscribers.dropna(subset=LABEL))
     values = features_to_long(labelled, encoding.names, KEY, LABEL)
-    areas = roc_auc(values.withColumnsRenamed({LABEL: "label", "value": "score"}), ["position"])
+    scores = values.withColumnsRenamed({LABEL: "label", "value": "score"})
+    # A dummy has only two values, so the numeric columns alone decide how to slice.
+    numbers = indexed_values(subscribers, [column(name) for name in encoding.numeric])
+    areas = roc_auc(scores, ["position"], cuts=slice_cuts(numbers, F.col("value")))
     strength = F.greatest("roc_auc", 1 - F.col("roc_auc")).alias("strength")
     features = encoding.catalog(spark).join(areas, "position", "left")
     return features.select("position", "feature", "roc_auc", strength)
@@ -126,7 +131,7 @@ def churn_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_near_zero_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features of the scaled encoding are too nearly constant to be worth reducing."""
     subscribers = churn_clean(spark, data_dir)
-    return nearly_constant(subscribers, scaled_encoding(subscribers))
+    return nearly_constant(subscribers, scaled_encoding(subscribers, scaled="none"))
 
 
 def churn_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +145,8 @@ def churn_pca_90(spark: SparkSession, data_dir: str, output: str | None = None)
     """Scores on the fewest components that explain 90% of the variance. Saves the fitted model."""
     subscribers = churn_clean(spark, data_dir)
     reduction = fit_reduction(subscribers, scaled_encoding(subscribers))
-    save_model(reduction, output or scratch_folder(spark, "subscriber-components"))
+    run = RunFolder(spark, output or scratch_folder(spark, "subscriber-components"))
+    run.write_model("components", reduction)
     encoding, kept, components = reduction.stages
     cumulative = double_array(share or 0.0 for _, share in components.explained)
     return components.long_scores(kept.transform(encoding.transform(subscribers))).select(

@@ -61,8 +61,8 @@ def churn_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the cleaned subscribers as headered CSV files, and return what those files hold."""
-    output = output or scratch_folder(spark, "subscriber-export")
+    """Write the cleaned rows as headered CSV to ``<output>/subscribers``, and read them back."""
+    path = f"{output or scratch_folder(spark, 'export')}/subscribers"
     subscribers = churn_clean(spark, data_dir)
-    write_csv(subscribers, output)
-    return read_back(spark, output, subscribers.schema)
+    write_csv(subscribers, path, "overwrite")
+    return read_back(spark, path, subscribers.schema)

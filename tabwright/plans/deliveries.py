@@ -32,10 +32,10 @@ def csv_file_validation(spark: SparkSession, data_dir: str, output: str | None =
     """
     deliveries = _deliveries(spark, data_dir)
     run = RunFolder(spark, output or scratch_folder(spark, "delivery-check"))
-    run.write_table("quarantine", deliveries.rejected_lines())
+    rejected = run.write_table("quarantine", deliveries.rejected_lines())
     label = recode(F.col("folder"), LABEL_COLUMNS)
     has_label = F.when(label.isNotNull(), F.array_contains("header", label).eqNullSafe(True))
-    return deliveries.summary().withColumn("has_label", has_label).drop("header")
+    return deliveries.summary(rejected).withColumn("has_label", has_label).drop("header")
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Headered, comma-separated UTF-8 files, with types inferred from all of their values."""
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 from tabwright.functions.categories import first_match
 from tabwright.functions.columns import column
 from tabwright.functions.text import DECIMAL_PATTERN, MISSING_TOKENS, null_tokens, to_number
-from tabwright.operators.ordering import SLICE, number_sliced_rows
+from tabwright.operators.ordering import number_in_file_order
 
 DIALECT = {"header": True, "quote": '"', "escape": '"'}
 CSV_MISSING_TOKENS = (*MISSING_TOKENS, "NaN")
@@ -75,20 +76,16 @@ def read_csv(
     typed = [_parse(value, kinds[name]).alias(name) for name, value in values.items()]
     if position is None or position in values:
         return raw.select(*typed)
+    return number_in_file_order(raw).select(F.col("row_no").alias(position), *typed)
 
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    in_file_order = raw.withColumns({SLICE: split, "_read_order": F.monotonically_increasing_id()})
-    numbered = number_sliced_rows(in_file_order, [], ["_read_order"])
-    return numbered.select(F.col("row_no").alias(position), *typed)
 
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of headered files, replacing earlier output. ``read_back`` loses nothing."""
-    df.write.mode("overwrite").csv(
-        path, **DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of headered files from which ``read_back`` recovers every value."""
+    df.write.csv(path, mode, **DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote, failing on any record that does not fit the schema."""
-    return spark.read.csv(path, schema, **DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST")
+    # An empty field is null under any null token. An unused token keeps a quoted "" as empty text.
+    exact = {"multiLine": True, "lineSep": "\n", "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
+    return spark.read.csv(path, schema, **DIALECT, **exact)

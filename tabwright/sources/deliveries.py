@@ -7,13 +7,15 @@ so one huge file is processed as evenly as many small ones.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.execution import materialize
 from tabwright.functions.columns import named
-from tabwright.functions.text import null_tokens, to_number
+from tabwright.functions.numeric import finite
+from tabwright.functions.text import null_tokens
 from tabwright.operators.joins import lookup
+from tabwright.operators.ordering import number_in_file_order
 from tabwright.operators.profile import total
 from tabwright.sources.csv import CSV_MISSING_TOKENS, inferred_type
 
@@ -24,6 +26,15 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Turn the files in the subfolders of ``path`` into a table of lines."""
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    parts = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
+    origin = {"folder": F.element_at(parts, -2), "file_name": F.element_at(parts, -1)}
+    numbered = number_in_file_order(text.withColumns(origin))
+    return numbered.select(F.col("row_no").alias("line_id"), *FILE, F.col("value").alias("line_text"))
+
+
 def split_fields(line: Column) -> Column:
     """The unquoted values of a CSV line, or null if its quoting is malformed."""
 
@@ -50,9 +61,10 @@ class Deliveries:
         first = F.min(F.when(has_text, F.struct("line_id", text.alias("text"))))
         self.files = materialize(
             lines.groupBy(*FILE)
-            .agg(first.alias("first"))
+            .agg(first.alias("first"), F.count_if(has_text).alias("n_lines"))
             .select(
                 *FILE,
+                "n_lines",
                 F.col("first.line_id").alias("header_id"),
                 split_fields(F.col("first.text")).alias("header"),
             )
@@ -80,18 +92,19 @@ class Deliveries:
         """The lines that are not records, each with its file and the reason."""
         return self._checked().dropna(subset="reason").select(*FILE, "line_id", "line_text", "reason")
 
-    def summary(self) -> DataFrame:
-        """One row per file: its ``header``, ``n_columns``, ``n_records`` and ``n_rejected``."""
-        counts = (
-            self._checked()
-            .groupBy(*FILE)
-            .agg(
-                F.count_if(F.col("reason").isNull()).alias("n_records"),
-                F.count("reason").alias("n_rejected"),
-            )
+    def summary(self, rejected: DataFrame) -> DataFrame:
+        """One row per file: its ``header``, ``n_columns``, ``n_records`` and ``n_rejected``.
+
+        Given a stored copy of ``rejected_lines``, this needs no second look at the lines.
+        """
+        counts = rejected.groupBy(*FILE).agg(F.count("*").alias("n_rejected"))
+        files = self.files.withColumn("n_columns", F.array_size("header"))
+        n_records = F.greatest(F.col("n_lines") - 1, F.lit(0)) - F.col("n_rejected")
+        return (
+            files.join(counts, FILE, "left")
+            .fillna(0)
+            .select(*FILE, "header", "n_columns", n_records.alias("n_records"), "n_rejected")
         )
-        files = self.files.select(*FILE, "header", F.array_size("header").alias("n_columns"))
-        return files.join(counts, FILE, "left").fillna(0)
 
     def files_without(self, name: str) -> DataFrame:
         """The files whose header lacks a column."""
@@ -137,12 +150,10 @@ class Deliveries:
 
     def promote_numbers(self) -> DataFrame:
         """Per column, whether it holds only digits and points and, if so, its count and total."""
-        value = F.col("value")
+        plain = F.col("value").rlike(r"\A[0-9.]*+\z")
+        number = F.when(plain, finite(F.col("value").try_cast("double")))
         columns = self._per_column(
-            ("", "NA"),
-            promoted=F.bool_and(~value.rlike("[^0-9.]")),
-            n_numbers=F.count(to_number(value)),
-            total=total(to_number(value)),
+            ("", "NA"), promoted=F.bool_and(plain), n_numbers=F.count(number), total=total(number)
         ).fillna({"promoted": True, "n_numbers": 0, "total": 0.0})
         return columns.withColumns(
             {name: F.when(F.col("promoted"), F.col(name)) for name in ("n_numbers", "total")}

@@ -26,7 +26,7 @@ class RunFolder:
 
     def write_report(self, name: str, df: DataFrame) -> None:
         """Write headered CSV, in a single file unless the report is large."""
-        write_csv(df.hint("rebalance"), f"{self.path}/reports/{name}")
+        write_csv(df.hint("rebalance"), f"{self.path}/reports/{name}", "overwrite")
 
     def write_reports(self, df: DataFrame, reports: Mapping[str, Report]) -> None:
         """Compute several reports on one table side by side, and write them."""
@@ -38,7 +38,7 @@ class RunFolder:
         return self.table(name)
 
     def write_model(self, name: str, model: MLWritable) -> None:
-        save_model(model, f"{self.path}/models/{name}")
+        save_model(model, self.model_path(name), replace=True)
 
     def save(self, tables: Mapping[str, DataFrame], models: Mapping[str, MLWritable]) -> None:
         """Write a snapshot, from which work can go on without the source or a new fit."""
@@ -49,4 +49,7 @@ class RunFolder:
         return self.spark.read.parquet(f"{self.path}/tables/{name}")
 
     def model(self, name: str) -> Any:
-        return load_model(self.spark, f"{self.path}/models/{name}")
+        return load_model(self.spark, self.model_path(name))
+
+    def model_path(self, name: str) -> str:
+        return f"{self.path}/models/{name}"

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tabwright.execution import cached
 from tabwright.streaming.files import exists, hadoop_path
@@ -34,6 +35,11 @@ class UpsertTable:
     def path(self) -> str:
         return f"{self.folder}/table"
 
+    def create(self, spark: SparkSession, schema: StructType) -> None:
+        """Make an empty table, which can be read at once, unless there already is a table."""
+        if not exists(spark, self.path):
+            spark.createDataFrame([], schema).limit(0).write.parquet(f"{self.path}/{BUCKET}=0")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
         return spark.read.parquet(self.path).drop(BUCKET)
@@ -44,9 +50,7 @@ class UpsertTable:
         It runs every ``interval``, such as '1 minute', or else until the waiting input is used up.
         """
         spark = changes.sparkSession
-        if not exists(spark, self.path):
-            empty = spark.createDataFrame([], changes.schema).limit(0)
-            empty.write.parquet(f"{self.path}/{BUCKET}=0")
+        self.create(spark, changes.schema)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             changes.writeStream.foreachBatch(self.merge)

@@ -42,12 +42,12 @@ def planted(spark):
 def test_models_find_the_signal_and_reload_unchanged(spark, planted, tmp_path, name):
     train, test = planted.where("id < 600"), planted.where("id >= 600")
     model = LEARNERS[name].fit(train)
-    save_model(model, str(tmp_path))
+    save_model(model, f"{tmp_path}/model")
     columns = ("label", "probability", "predicted")
     got = matrix_of(model.transform(test), "id", *columns)
     assert pairwise_auc(got[:, 0], got[:, 1]) > 0.88
     assert np.mean(got[:, 0] == got[:, 2]) > 0.8
-    reloaded = load_model(spark, str(tmp_path))
+    reloaded = load_model(spark, f"{tmp_path}/model")
     assert (matrix_of(reloaded.transform(test), "id", *columns) == got).all()
 
 

@@ -1,7 +1,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tabwright.operators.clustering import KMeans, with_cluster_size
 from tabwright.operators.correlation import Covariance, covariance, element_correlations
@@ -42,8 +41,8 @@ def test_components_match_a_singular_value_decomposition(spark, tmp_path, rescal
     random = np.random.default_rng(6)
     values = random.normal(size=(400, 4)) @ random.normal(size=(4, 4)) + 50
     df = feature_table(spark, values)
-    save_model(PCA(list("abcd"), count=3, rescale=rescale).fit(df), str(tmp_path))
-    model = load_model(spark, str(tmp_path))
+    save_model(PCA(list("abcd"), count=3, rescale=rescale).fit(df), f"{tmp_path}/model")
+    model = load_model(spark, f"{tmp_path}/model")
     centred = (values - values.mean(axis=0)) / (values.std(axis=0) if rescale else 1)
     shares, components = eigen_decomposition(centred)
     np.testing.assert_allclose([own for own, _ in model.explained], shares, atol=1e-10)

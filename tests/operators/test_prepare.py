@@ -51,17 +51,17 @@ def test_a_pipeline_applies_its_figures_to_new_rows_after_reloading(spark, tmp_p
     ratios = Ratios.of_neighbours(train.columns)
     steps = [MedianImputer(train.columns), ratios, Standardizer(["c d"], sample_sd=True)]
     model = Pipeline(stages=[*steps, Assemble(train.columns + ratios.names)]).fit(train)
-    save_model(model, str(tmp_path))
+    save_model(model, f"{tmp_path}/model")
     new = small_table(spark, [(None, 8), (5, 0)], schema)
-    reloaded = PipelineModel.load(str(tmp_path))
+    reloaded = PipelineModel.load(f"{tmp_path}/model")
     assert rows_of(reloaded.transform(new), "features") == [([2, 3, 0.25],), ([5, -1, 0],)]
 
 
 def test_unseen_levels_encode_as_zeros_and_inputs_are_left_alone(spark, tmp_path):
     schema = "n double, c string"
     train = small_table(spark, [(1, "b"), (3, "B"), (None, "A"), (2, None)], schema)
-    save_model(FeatureEncoder(["n"], ["c"]).fit(train), str(tmp_path))
-    encoding = load_model(spark, str(tmp_path))
+    save_model(FeatureEncoder(["n"], ["c"]).fit(train), f"{tmp_path}/model")
+    encoding = load_model(spark, f"{tmp_path}/model")
     assert encoding.names == ["n", "c_B", "c_b"]
     encoded = encoding.transform(small_table(spark, [(None, "new"), (2, "b")], schema))
     assert rows_of(encoded) == [(None, "new", [0, 0, 0]), (2, "b", [0, 0, 1])]
