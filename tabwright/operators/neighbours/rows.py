@@ -1,7 +1,8 @@
 """Neighbour lists for the rows of a table.
 
 Rows with equal vectors are folded into one point before any distance is computed, so a large group
-of copies costs no more than a single row. Keys are unique integers and vectors are finite.
+of copies costs no more than a single row. Keys are unique integers, and vectors are finite and all
+of one length, at least 1.
 """
 
 from collections.abc import Sequence
