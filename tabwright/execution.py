@@ -75,10 +75,13 @@ def task_count(spark: SparkSession) -> int:
 def partitions_for(spark: SparkSession, rows: int, min_rows: int, max_rows: int) -> int:
     """One partition per core, unless partitions would then hold too few or too many rows.
 
-    For stages whose cost is computation and not bytes, which adaptive execution would coalesce.
+    This is for stages whose cost is computation and not bytes, which adaptive execution would
+    coalesce. Many partitions come in whole waves, so that no core idles during the last one.
     """
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows))
-    return max(2, worthwhile, math.ceil(rows / max_rows))
+    cores = spark.sparkContext.defaultParallelism
+    if rows > cores * max_rows:
+        return cores * math.ceil(rows / (cores * max_rows))
+    return max(2, min(cores, math.ceil(rows / min_rows)))
 
 
 def map_concurrently(

@@ -2,12 +2,14 @@
 
 import re
 from collections.abc import Collection, Iterable, Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
+@lru_cache(maxsize=4_096)
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots, spaces or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

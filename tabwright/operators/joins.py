@@ -22,6 +22,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Mark a join side whose size Spark would underestimate, such as one with long arrays."""
+    return df.hint("merge")
+
+
 def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``details`` by broadcast if it measures small enough, and else with salt."""
     if fits_broadcast(details):
@@ -44,7 +49,7 @@ def salted_join(
         .collect()
     )
     if not frequent:
-        return facts.join(details, list(keys), "left")
+        return facts.join(never_broadcast(details), list(keys), "left")
 
     most_salts = 4 * task_count(spark)
     salt_counts = [(key, min(math.ceil(n / rows_per_salt), most_salts)) for key, n in frequent]
@@ -57,5 +62,5 @@ def salted_join(
     # The salt comes from the row's content, so a retried task sends each row to the same place.
     dealt = with_salt_count(facts).withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copied = with_salt_count(details).withColumn("_salt", every_salt)
-    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], "left").drop("_salt")
+    copied = with_salt_count(details).withColumn("_salt", every_salt).drop("_salts")
+    return dealt.drop("_salts").join(never_broadcast(copied), [*keys, "_salt"], "left").drop("_salt")

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tabwright.execution import partitions_for
 from tabwright.operators.arrow import as_matrix
+from tabwright.operators.joins import never_broadcast
 from tabwright.operators.neighbours import distances
 from tabwright.operators.neighbours.cells import Cells
 
@@ -55,7 +56,9 @@ class _Layout:
     tasks: int
 
     @classmethod
-    def fit(cls, queries: DataFrame, corpus: DataFrame, block_points: int) -> "_Layout | None":
+    def fit(
+        cls, queries: DataFrame, corpus: DataFrame, block_points: int, blocks_per_task: int
+    ) -> "_Layout | None":
         """Balance the cells over both sides. There is no layout if both are empty."""
         vectors = corpus.select("vector")
         if queries is not corpus:
@@ -64,7 +67,7 @@ class _Layout:
         if n == 0:
             return None
         spark = vectors.sparkSession
-        tasks = partitions_for(spark, n, MIN_TASK_POINTS, BLOCKS_PER_TASK * block_points)
+        tasks = partitions_for(spark, n, MIN_TASK_POINTS, blocks_per_task * block_points)
         cells = Cells.fit(vectors, n, max(tasks, math.ceil(n / block_points)))
         return cls(cells, math.ceil(n / (cells.count * block_points)), tasks)
 
@@ -110,8 +113,7 @@ def _map_blocks(blocks: DataFrame, kernel: BlockKernel, schema: StructType | str
 
 
 def _pair_up(queries: DataFrame, corpus: DataFrame, how: str = "inner") -> DataFrame:
-    # Spark underestimates the size of rows that hold whole blocks, and might broadcast them.
-    return queries.join(corpus.hint("merge"), "block", how)
+    return queries.join(never_broadcast(corpus), "block", how)
 
 
 def near_points(queries: DataFrame, corpus: DataFrame, k: int, search: Search = EXACT) -> DataFrame:
@@ -122,7 +124,7 @@ def near_points(queries: DataFrame, corpus: DataFrame, k: int, search: Search =
     """
     neighbour = corpus.drop("vector").schema.toNullable()
     schema = StructType.fromDDL("point long, distance double").add("neighbour", neighbour)
-    layout = _Layout.fit(queries, corpus, max(search.block_points, 4 * k))
+    layout = _Layout.fit(queries, corpus, max(search.block_points, 4 * k), BLOCKS_PER_TASK)
     if layout is None:
         candidates = queries.sparkSession.createDataFrame([], schema)
         return _keep_nearest(candidates, k, search.tolerance)
@@ -164,14 +166,15 @@ def _keep_nearest(candidates: DataFrame, k: int, tolerance: float) -> DataFrame:
 
 
 def weight_within(
-    queries: DataFrame, corpus: DataFrame, n_radii: int, block_points: int = BLOCK_POINTS
+    queries: DataFrame, corpus: DataFrame, n_radii: int, search: Search = EXACT
 ) -> DataFrame:
     """For each of a query's ``n_radii`` ``radii``, the corpus ``weight`` strictly inside it.
 
     Returns the query's ``point`` and the totals as the array ``inside``. Neither side may be empty,
     and a query that is out of reach of the whole corpus may be left out.
     """
-    layout = _Layout.fit(queries, corpus, block_points)
+    # Wide balls reach most cells, so each query is copied less often if blocks fill whole tasks.
+    layout = _Layout.fit(queries, corpus, BLOCKS_PER_TASK * search.block_points, blocks_per_task=1)
     cells = layout.cells
 
     def plan_visits(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

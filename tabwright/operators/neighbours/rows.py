@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabwright.execution import materialize, run_concurrently
 from tabwright.functions.columns import named
-from tabwright.operators.joins import salted_join
+from tabwright.operators.joins import never_broadcast, salted_join
 from tabwright.operators.neighbours.points import EXACT, Search, near_points
 from tabwright.operators.ordering import first_per_group
 
@@ -27,8 +27,8 @@ def distinct_points(df: DataFrame, key: str, vector: str, **aggregates: Column)
 
 def spread_to_rows(df: DataFrame, vector: str, points: DataFrame, results: DataFrame) -> DataFrame:
     """Give each row of ``df`` the result of its point. ``results`` has one row per ``point``."""
-    by_vector = points.select("point", F.col("vector").alias(vector)).join(results, "point")
-    return salted_join(df, by_vector.drop("point"), [vector])
+    vectors = points.select("point", F.col("vector").alias(vector))
+    return salted_join(df, vectors.join(never_broadcast(results), "point").drop("point"), [vector])
 
 
 def _first_copies(df: DataFrame, key: str, vector: str, k: int, carry: Sequence[str]) -> DataFrame:

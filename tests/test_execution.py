@@ -34,7 +34,7 @@ def test_collect_bounded_fails_instead_of_truncating(spark):
 
 def test_partitions_grow_with_the_rows(spark):
     assert execution.partitions_for(spark, 10, 100, 1_000) == 2
-    assert execution.partitions_for(spark, 10**9, 100, 1_000) == 10**6
+    assert 0 <= execution.partitions_for(spark, 10**9, 100, 1_000) - 10**6 < 8
 
 
 def test_concurrent_work_keeps_order_and_reports_failures(spark):
