@@ -13,7 +13,11 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,19 @@ LEAF = "leaf"
 _OUTPUT = "_output"
 
 
+class _ForestModel(RandomForestRegressionModel):
+    # PySpark evaluates cached properties while it lists a model's parameters, and so builds a Python
+    # object for every tree. That can take longer than the fit; a plain property is left alone.
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _ForestRegressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 @dataclass
 class TreeModel(Stage):
     """A fitted tree or ensemble. A single tree also adds ``leaf``, numbered from left to right."""
@@ -91,7 +108,7 @@ class RandomForest(Learner):
     seed: int = 42
 
     def _fit(self, df: DataFrame) -> TreeModel:
-        learner = RandomForestRegressor(
+        learner = _ForestRegressor(
             predictionCol=_OUTPUT,
             numTrees=self.trees,
             featureSubsetStrategy=str(self.split_features or "sqrt"),

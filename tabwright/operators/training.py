@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabwright.execution import materialize, partitions_for
 from tabwright.operators.stage import FEATURES
@@ -15,18 +14,16 @@ MAX_PARTITION_ROWS = 250_000
 
 
 def for_training(df: DataFrame, key: str, keep: Sequence[str] = (), fits: int = 1) -> DataFrame:
-    """Checkpoint the key, the features and ``keep`` in an order that depends only on their values.
+    """Checkpoint the key, the features and ``keep``, in an order that depends only on the keys.
 
     MLlib draws its random numbers per partition, so this makes a seeded fit independent of how the
-    input files are laid out. It also keeps the preparation out of the plan of every iteration, and
-    puts similar rows side by side, which then update the same tree nodes in the processor's cache.
+    input files are laid out. It also keeps the preparation out of the plan of every iteration.
     If several ``fits`` will run at once, each needs fewer partitions to keep the cores busy.
     """
     rows = df.select(key, *keep, FEATURES)
     sizes = min(fits * MIN_PARTITION_ROWS, MAX_PARTITION_ROWS), MAX_PARTITION_ROWS
     count = partitions_for(df.sparkSession, rows.count(), *sizes)
-    signs = F.transform(FEATURES, lambda value: value > 0)
-    return materialize(rows.repartition(count, key).sortWithinPartitions(signs, key))
+    return materialize(rows.repartition(count, key).sortWithinPartitions(key))
 
 
 def with_vector(df: DataFrame) -> DataFrame:
