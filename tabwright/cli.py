@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
             interval = "keep running with this trigger, such as '1 minute'; else catch up and stop"
             command.add_argument("--interval", help=interval)
         if job is feed.start_churn_risk:
-            command.add_argument("--model-path", required=True, help="the model that churn-model saved")
+            command.add_argument("--model-path", required=True, help="saved by churn-model")
     return parser
 
 

@@ -28,6 +28,7 @@ def as_factor(value: Column, levels: Sequence, labels: Sequence | None = None) -
     return recode(value, dict(zip(levels, labels or levels, strict=True)))
 
 
-def indicator(value: Column, level: str) -> Column:
-    """1.0 where the value equals the level, and 0.0 elsewhere, null included."""
-    return value.eqNullSafe(level).cast("double")
+def indicator(value: Column, level: str, if_null: bool = False) -> Column:
+    """1.0 where the value equals the level, or is null and ``if_null`` is set; else 0.0."""
+    matches = value.eqNullSafe(level)
+    return (matches | value.isNull() if if_null else matches).cast("double")

@@ -31,8 +31,8 @@ _OUTPUT = "_output"
 
 
 class _ForestModel(RandomForestRegressionModel):
-    # PySpark evaluates cached properties while it lists a model's parameters, and so builds a Python
-    # object for every tree. That can take longer than the fit; a plain property is left alone.
+    # PySpark evaluates cached properties while it lists a model's parameters, and so wraps every
+    # tree in a Python object. That can take longer than the fit; a plain property is left alone.
     @property
     def trees(self) -> list:
         return super().trees
@@ -98,7 +98,10 @@ class DecisionTree(Learner):
 
 @dataclass
 class RandomForest(Learner):
-    """Gini trees on bootstrap samples. A split sees ``split_features``, or the square root of all."""
+    """Gini trees on bootstrap samples.
+
+    Each split chooses among ``split_features`` features, by default the square root of all.
+    """
 
     label: str
     trees: int = 100

@@ -1,10 +1,13 @@
 """Turning mixed numeric and category columns into model features."""
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.execution import collect_bounded, materialize, run_concurrently, small_table
@@ -12,14 +15,8 @@ from tabwright.functions.categories import indicator
 from tabwright.functions.columns import by_name, column
 from tabwright.operators.joins import lookup
 from tabwright.operators.ordering import number_rows
-from tabwright.operators.prepare import (
-    Assemble,
-    Fill,
-    MedianImputer,
-    ModeImputer,
-    Scale,
-    Standardizer,
-)
+from tabwright.operators.prepare import Assemble, Fill, MedianImputer, Scale, Standardizer
+from tabwright.operators.profile import level_counts
 from tabwright.operators.reshape import to_long
 from tabwright.operators.stage import FEATURES, Learner, Stage
 
@@ -34,8 +31,8 @@ def distinct_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return to_long(df, by_name(columns)).distinct().dropna()
 
 
-def _sorted_by_column(levels: Sequence[tuple], columns: Sequence[str]) -> dict[str, list[str]]:
-    return {c: sorted(value for name, value in levels if name == c) for c in columns}
+def _sorted_by_column(levels: Sequence[Row], columns: Sequence[str]) -> dict[str, list[str]]:
+    return {c: sorted(row.value for row in levels if row.column_name == c) for c in columns}
 
 
 def ordinal_codes(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> DataFrame:
@@ -69,12 +66,17 @@ def _join_codes(df: DataFrame, columns: Sequence[str], levels: DataFrame) -> Dat
 
 @dataclass
 class Dummies(Stage):
-    """Adds a 0/1 column for each ``(column, level)``. Null and other levels give all zeros.
+    """Adds a 0/1 column for each ``(column, level)``. Any other level gives all zeros.
 
-    Levels come from data and may differ only in case, so the columns are numbered, not named.
+    So does null, unless the column has one of the ``modes``. Levels come from data and may differ
+    only in case, so the new columns are numbered, not named. ``counts`` says how many of the
+    ``n_rows`` learned rows had each level.
     """
 
     levels: Sequence[Sequence[str]]
+    modes: dict[str, str]
+    counts: Sequence[int]
+    n_rows: int
 
     @property
     def columns(self) -> list[str]:
@@ -84,25 +86,49 @@ class Dummies(Stage):
     def names(self) -> list[str]:
         return [f"{source}_{level}" for source, level in self.levels]
 
+    def standardization(self) -> Scale:
+        """The mean and sample sd of each dummy, which follow from its count without a scan."""
+        n, ones = self.n_rows, dict(zip(self.columns, self.counts, strict=True))
+        return Scale(
+            means={name: k / n for name, k in ones.items()},
+            sds={name: math.sqrt(k * (n - k) / (n * (n - 1))) for name, k in ones.items()},
+        )
+
     def _transform(self, df: DataFrame) -> DataFrame:
-        dummies = [indicator(column(source), level) for source, level in self.levels]
-        return df.withColumns(dict(zip(self.columns, dummies, strict=True)))
+        def dummy(source: str, level: str) -> Column:
+            return indicator(column(source), level, if_null=self.modes.get(source) == level)
+
+        return df.withColumns(dict(zip(self.columns, starmap(dummy, self.levels), strict=True)))
 
 
 @dataclass
 class OneHotEncoder(Learner):
-    """Learns one dummy per level of each column, in code point order and without the first."""
+    """Learns one dummy per level of each column, in code point order and without the first.
+
+    With a ``mode_key``, null counts as the most frequent level; a tie goes to the lowest key.
+    """
 
     columns: Sequence[str]
+    mode_key: str | None = None
     max_levels: int = MAX_LEVELS
 
     def _fit(self, df: DataFrame) -> Dummies:
         if not self.columns:
-            return Dummies([])
+            return Dummies([], {}, [], 0)
         what = f"levels in the category columns {list(self.columns)}"
-        found = collect_bounded(distinct_levels(df, self.columns), self.max_levels, what)
-        levels = _sorted_by_column(found, self.columns)
-        return Dummies([(name, level) for name in self.columns for level in levels[name][1:]])
+        rows = collect_bounded(level_counts(df, self.columns, self.mode_key), self.max_levels, what)
+        present = [row for row in rows if row.value is not None]
+        modes = {}
+        if self.mode_key:
+            for row in sorted(present, key=lambda row: (-row.n, row.first_seen)):
+                modes.setdefault(row.column_name, row.value)
+        counts = Counter()
+        for name, value, n, _ in rows:
+            counts[name, modes.get(name) if value is None else value] += n
+        ordered = _sorted_by_column(present, self.columns)
+        levels = [(name, level) for name in self.columns for level in ordered[name][1:]]
+        n_rows = counts.total() // len(self.columns)
+        return Dummies(levels, modes, [counts[level] for level in levels], n_rows)
 
 
 @dataclass
@@ -160,14 +186,17 @@ class FeatureEncoder(Learner):
     mode_key: str | None = None
 
     def _fit(self, df: DataFrame) -> Encoding:
-        medians, modes, dummies = run_concurrently(
-            df.sparkSession,
-            lambda: MedianImputer(self.numeric).fit(df),
-            lambda: ModeImputer(self.categories if self.mode_key else [], self.mode_key).fit(df),
-            lambda: OneHotEncoder(self.categories).fit(df),
+        def fit_numbers() -> tuple[Fill, Scale]:
+            medians = MedianImputer(self.numeric).fit(df)
+            columns = [] if self.scaled == "none" else self.numeric
+            scaler = Standardizer(columns, sample_sd=self.scaled == "all")
+            return medians, scaler.fit(medians.transform(df))
+
+        one_hot = OneHotEncoder(self.categories, self.mode_key)
+        (fill, scale), dummies = run_concurrently(
+            df.sparkSession, fit_numbers, lambda: one_hot.fit(df)
         )
-        fill = Fill(medians.values | modes.values)
-        slots = {"none": [], "numbers": self.numeric, "all": [*self.numeric, *dummies.columns]}
-        scaler = Standardizer(slots[self.scaled], sample_sd=self.scaled == "all")
-        scale = scaler.fit(dummies.transform(fill.transform(df)))
+        if self.scaled == "all":
+            of_dummies = dummies.standardization()
+            scale = Scale(scale.means | of_dummies.means, scale.sds | of_dummies.sds)
         return Encoding(self.numeric, fill, dummies, scale)

@@ -60,7 +60,9 @@ def salted_join(
         return df.select("*", key_hash).join(hot_keys, "_key_hash", "left").drop("_key_hash")
 
     # The salt comes from the row's content, so a retried task sends each row to the same place.
+    # Rows that are equal throughout share a salt, and are left to Spark's adaptive skew join.
     dealt = with_salt_count(facts).withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     copied = with_salt_count(details).withColumn("_salt", every_salt).drop("_salts")
-    return dealt.drop("_salts").join(never_broadcast(copied), [*keys, "_salt"], "left").drop("_salt")
+    joined = dealt.drop("_salts").join(never_broadcast(copied), [*keys, "_salt"], "left")
+    return joined.drop("_salt")

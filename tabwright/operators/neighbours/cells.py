@@ -13,7 +13,7 @@ from tabwright.operators.arrow import as_matrix
 
 MAX_DEPTH = 16
 SAMPLES_PER_CELL = 64
-MAX_SAMPLES = 1_000_000
+MAX_SAMPLED_VALUES = 16_000_000
 # Relative allowance for the rounding of rotated coordinates.
 ROUNDING = 1e-12
 
@@ -35,10 +35,11 @@ class Cells:
     def fit(cls, points: DataFrame, n_points: int, n_cells: int) -> "Cells":
         """Cut a non-empty table of distinct ``vector`` values into at least ``n_cells`` cells."""
         depth = min(math.ceil(math.log2(n_cells)), MAX_DEPTH)
-        share = min(SAMPLES_PER_CELL * 2**depth, MAX_SAMPLES) / n_points
+        affordable = F.try_divide(F.lit(MAX_SAMPLED_VALUES), F.size("vector"))
+        share = F.least(F.lit(SAMPLES_PER_CELL * 2**depth), affordable) / n_points
         drawn = F.abs(F.xxhash64("vector") / 2.0**63) <= share
         sample = as_matrix(points.where(drawn).select("vector").toArrow()["vector"])
-        return cls.from_sample(np.unique(sample, axis=0), depth)
+        return cls.from_sample(np.unique(sample, axis=0), depth if sample.size else 0)
 
     @classmethod
     def from_sample(cls, sample: np.ndarray, depth: int) -> "Cells":

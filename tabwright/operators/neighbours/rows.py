@@ -2,7 +2,7 @@
 
 Rows with equal vectors are folded into one point before any distance is computed, so a large group
 of copies costs no more than a single row. Keys are unique integers, and vectors are finite and all
-of one length, at least 1.
+of one length.
 """
 
 from collections.abc import Sequence
@@ -79,7 +79,7 @@ def with_neighbours(
 def with_own_neighbours(
     df: DataFrame, key: str, vector: str, k: int, carry: Sequence[str] = (), search: Search = EXACT
 ) -> DataFrame:
-    """Like ``with_neighbours`` within one table. A row is no neighbour of itself; its copies are."""
+    """``with_neighbours`` within one table. A row is no neighbour of itself; its copies are."""
     points = _first_copies(df, key, vector, k + 1, carry)
     listed = spread_to_rows(df, vector, points, _nearest_members(points, points, k + 1, search))
     others = F.filter(NEIGHBOURS, lambda neighbour: neighbour["key"] != F.col(key))

@@ -45,7 +45,7 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<amount>_so_far`` (this row included) and ``<amount>_total`` within each group.
 
-    ``sliced`` needs a ``SLICE`` column that never falls along ``order``. Null is a group of its own.
+    ``sliced`` needs a ``SLICE`` column that never falls along ``order``. Null is a group too.
     """
     # A struct key matches nulls, and lets the join reuse the partitioning of the window.
     rows = sliced.withColumn("_part", F.struct(*by, SLICE))

@@ -18,13 +18,13 @@ QUARTILE_NAMES = ("q25", "median", "q75")
 DISTINCT_SKETCH_BITS = 15
 
 
-def level_counts(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+def level_counts(df: DataFrame, columns: Sequence[str], key: str | None) -> DataFrame:
     """Rows (``n``) and lowest key (``first_seen``) per ``column_name`` and ``value``, as text."""
     fractional = columns_of(df, FractionalType)
     # Adding 0 turns -0.0 into 0.0, so that the two are spelled alike.
     texts = {c: (column(c) + 0 if c in fractional else column(c)).cast("string") for c in columns}
     return (
-        to_long(df, texts, keep=[column(key).alias("key")])
+        to_long(df, texts, keep=[(column(key) if key else F.lit(0)).alias("key")])
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("n"), F.min("key").alias("first_seen"))
     )
@@ -69,7 +69,7 @@ def overview(df: DataFrame, key: str) -> DataFrame:
 
 def _ranks(figures: Mapping[str, float | None]) -> dict[str, int]:
     """Number the columns from 1 by a descending figure, nulls last and ties in table order."""
-    ordered = sorted(figures, key=lambda name: math.inf if figures[name] is None else -figures[name])
+    ordered = sorted(figures, key=lambda c: math.inf if figures[c] is None else -figures[c])
     return {name: rank for rank, name in enumerate(ordered, start=1)}
 
 
@@ -113,7 +113,8 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "missing_count": missing,
         "missing_pct": F.try_divide(100.0 * missing, "n_rows"),
     }
-    return small_table(df.sparkSession, rows, schema).fillna(0, ["n_rows", "n"]).withColumns(derived)
+    report = small_table(df.sparkSession, rows, schema).fillna(0, ["n_rows", "n"])
+    return report.withColumns(derived)
 
 
 def approx_describe(df: DataFrame, columns: Sequence[str], rank_error: float = 2e-4) -> DataFrame:

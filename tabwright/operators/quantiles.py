@@ -101,7 +101,8 @@ def exact_quantiles(
         share = position % 1
         return lower if lower == upper else (1 - share) * lower + share * upper
 
-    return {name: [interpolate(name, at) for at in positions.get(name, ())] or None for name in values}
+    quantiles = {name: [interpolate(name, at) for at in positions[name]] for name in positions}
+    return {name: quantiles.get(name) for name in values}
 
 
 def ranked_values(df: DataFrame, by: Sequence[str], value: str, **aggregates: Column) -> DataFrame:

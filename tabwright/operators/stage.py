@@ -40,7 +40,7 @@ class Stage(Model, MLWritable, MLReadable):
 
 
 def save_model(model: MLWritable, path: str, replace: bool = False) -> None:
-    """Save a stage, a ``PipelineModel`` or an MLlib model. The path must be new unless ``replace``."""
+    """Save a stage, a ``PipelineModel`` or an MLlib model, to a new path unless ``replace``."""
     writer = model.write()
     (writer.overwrite() if replace else writer).save(path)
 

@@ -46,7 +46,8 @@ def naive_bayes(smoothed: bool, rows: str = _TEST_ROWS) -> str:
 
 _DISTANCES = """
     WITH points AS (
-        SELECT row_id, malignant, split, list(value ORDER BY name) AS vector FROM sides GROUP BY ALL)
+        SELECT row_id, malignant, split, list(value ORDER BY name) AS vector
+        FROM sides GROUP BY ALL)
     SELECT q.row_id, q.malignant, t.malignant AS vote,
            list_distance(q.vector, t.vector) AS distance,
            row_number() OVER (PARTITION BY q.row_id ORDER BY round(distance, 9), t.row_id) AS place

@@ -34,7 +34,7 @@ catalog AS (
 
 
 def encoded(keep: str, numbers: str, categories: str, scaled: bool) -> str:
-    """The catalog applied to unpivoted numbers, which are filled and maybe scaled, and categories."""
+    """The catalog applied to unpivoted numbers, filled and maybe scaled, and categories."""
     filled = "coalesce(value, fill_value)"
     number = f"CASE WHEN sd > 0 THEN ({filled} - mean) / sd ELSE 0 END" if scaled else filled
     return f"""
@@ -80,7 +80,8 @@ SELECT position, feature, roc_auc, greatest(roc_auc, 1 - roc_auc) AS strength
 FROM catalog LEFT JOIN ({with_auc("scored", "position", "count(*) AS n")}) USING (position)"""
 
 CHURN_NEAR_ZERO_VARIANCE = f"""{WITH_CATALOG},
-counts AS (SELECT position, feature, value, count(*) AS n FROM ({_MODE_FILLED_FEATURES}) GROUP BY ALL)
+counts AS (
+    SELECT position, feature, value, count(*) AS n FROM ({_MODE_FILLED_FEATURES}) GROUP BY ALL)
 SELECT position, feature, count(*) AS n_distinct, 100 * count(*) / sum(n) AS percent_unique,
        max(n) / list(n ORDER BY n DESC)[2] AS freq_ratio,
        n_distinct = 1 OR freq_ratio > 19 AND percent_unique <= 10 AS dropped

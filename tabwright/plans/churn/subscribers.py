@@ -15,7 +15,14 @@ KEY = "row_id"
 FEED_KEY = "feed_id"
 CUSTOMER = "customer_id"
 LABEL = "churn"
-NUMERIC = ("senior_citizen", "tenure", "monthly_charges", "total_charges", "data_gb", "support_calls")
+NUMERIC = (
+    "senior_citizen",
+    "tenure",
+    "monthly_charges",
+    "total_charges",
+    "data_gb",
+    "support_calls",
+)
 CATEGORIES = (
     "contract",
     "internet_service",
@@ -49,7 +56,8 @@ def clean_records(raw: DataFrame) -> DataFrame:
 
 def load_subscribers(spark: SparkSession, source: str) -> DataFrame:
     """Read and clean the subscriber table or its headered CSV."""
-    types = dict.fromkeys((CUSTOMER, LABEL, *CATEGORIES), "string") | dict.fromkeys(NUMERIC, "double")
+    texts = (CUSTOMER, LABEL, *CATEGORIES)
+    types = dict.fromkeys(texts, "string") | dict.fromkeys(NUMERIC, "double")
     raw = read_source(spark, source, KEY, types)
     require_columns(raw, [KEY, LABEL])
     return clean_records(raw)

@@ -13,6 +13,7 @@ from tabwright.functions.numeric import ceil_divide, net_amount, scale_by_catego
 from tabwright.functions.text import format_label, join_names
 from tabwright.operators.joins import lookup
 from tabwright.operators.ordering import number_rows, top_with_ties
+from tabwright.operators.profile import total
 from tabwright.sources.runs import RunFolder
 from tabwright.sources.tables import read_source, read_table, table_path
 
@@ -156,7 +157,7 @@ def run_creature_roster(spark: SparkSession, source: str, output: str) -> DataFr
     roster = (
         creatures.groupBy("type_1")
         .count()
-        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n_creatures"), F.count("*").alias("n_types"))
+        .agg(total("count").alias("n_creatures"), F.count("*").alias("n_types"))
         .withColumn("fire_examples", join_names(fire["name"]))
         .withColumn("opening", _first_rows(creatures, max(SHOWCASE_PLACES.values())))
     )

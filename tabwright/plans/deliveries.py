@@ -71,7 +71,8 @@ def cell_csv_load(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def churn_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscriber files as one typed table, cleaned like the subscriber table itself."""
-    columns = [subscribers.CUSTOMER, *subscribers.NUMERIC, *subscribers.CATEGORIES, subscribers.LABEL]
+    features = [*subscribers.NUMERIC, *subscribers.CATEGORIES]
+    columns = [subscribers.CUSTOMER, *features, subscribers.LABEL]
     records = _deliveries(spark, data_dir, "churn").records(columns)
     # Inside a struct, a record's origin is safe from the cleaning of numbers and text.
     packed = records.select(F.struct("line_id", "file_name").alias("origin"), *columns)

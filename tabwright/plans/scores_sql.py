@@ -63,7 +63,8 @@ sorted AS (
     SELECT model, list(score ORDER BY score) AS scores, unnest(range(11)) * (count(*) - 1) AS tenths
     FROM cases GROUP BY model),
 edges AS (
-    SELECT DISTINCT model, scores[tenths // 10 + 1] AS below, scores[(tenths + 9) // 10 + 1] AS above,
+    SELECT DISTINCT model, scores[tenths // 10 + 1] AS below,
+           scores[(tenths + 9) // 10 + 1] AS above,
            CASE WHEN below < above THEN tenths % 10 ELSE 0 END AS part,
            below + part / 10 * (above - below) AS edge
     FROM sorted),

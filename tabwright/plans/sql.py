@@ -77,7 +77,8 @@ def ceiling_split(table: str, label: str, seed: int, parts: int) -> str:
 
 def five_folds(table: str, label: str) -> str:
     return f"""
-    SELECT row_id, {label}, ((place - 1) % 5 + 1)::INT AS fold FROM ({shuffled(table, label, 42)})"""
+    SELECT row_id, {label}, ((place - 1) % 5 + 1)::INT AS fold
+    FROM ({shuffled(table, label, 42)})"""
 
 
 def histograms(long: str, name_as: str) -> str:

@@ -81,7 +81,8 @@ def read_csv(
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of headered files from which ``read_back`` recovers every value."""
-    df.write.csv(path, mode, **DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.csv(path, mode, **DIALECT, **keep_padding)
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

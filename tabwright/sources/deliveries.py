@@ -1,8 +1,8 @@
 """Checking and loading many delivered CSV files, each with a header of its own.
 
-The input is a table of lines: ``folder``, ``file_name``, ``line_text`` and a ``line_id`` that orders
-them. Lines are never grouped by file. Each is joined to its file's header and split where it lies,
-so one huge file is processed as evenly as many small ones.
+The input is a table of lines: ``folder``, ``file_name``, ``line_text`` and a ``line_id`` that
+orders them. Lines are never grouped by file. Each is joined to its file's header and split where it
+lies, so one huge file is processed as evenly as many small ones.
 """
 
 from collections.abc import Sequence
@@ -32,7 +32,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     parts = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
     origin = {"folder": F.element_at(parts, -2), "file_name": F.element_at(parts, -1)}
     numbered = number_in_file_order(text.withColumns(origin))
-    return numbered.select(F.col("row_no").alias("line_id"), *FILE, F.col("value").alias("line_text"))
+    return numbered.select("row_no", *FILE, "value").toDF("line_id", *FILE, "line_text")
 
 
 def split_fields(line: Column) -> Column:
@@ -80,7 +80,7 @@ class Deliveries:
             .when(F.col("fields").isNull(), "malformed quoting")
             .when(F.array_size("fields") != F.col("width"), "wrong number of fields")
         )
-        # The explode keeps Spark from pushing filters below the split and splitting each line again.
+        # The explode keeps Spark from pushing filters below the split, and so from repeating it.
         return (
             lookup(self._lines, files, FILE)
             .where(~F.col("line_id").eqNullSafe(F.col("header_id")))
@@ -90,7 +90,8 @@ class Deliveries:
 
     def rejected_lines(self) -> DataFrame:
         """The lines that are not records, each with its file and the reason."""
-        return self._checked().dropna(subset="reason").select(*FILE, "line_id", "line_text", "reason")
+        rejected = self._checked().dropna(subset="reason")
+        return rejected.select(*FILE, "line_id", "line_text", "reason")
 
     def summary(self, rejected: DataFrame) -> DataFrame:
         """One row per file: its ``header``, ``n_columns``, ``n_records`` and ``n_rejected``.

@@ -30,7 +30,11 @@ class RunFolder:
 
     def write_reports(self, df: DataFrame, reports: Mapping[str, Report]) -> None:
         """Compute several reports on one table side by side, and write them."""
-        map_concurrently(self.spark, lambda name: self.write_report(name, reports[name](df)), reports)
+
+        def write(name: str) -> None:
+            self.write_report(name, reports[name](df))
+
+        map_concurrently(self.spark, write, reports)
 
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a table and return the written copy, which later steps should read instead."""

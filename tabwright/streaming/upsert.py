@@ -86,8 +86,9 @@ class UpsertTable:
                 rows = changes.unionByName(stored.where(F.col(BUCKET).isin(touched)))
                 self._latest(rows).write.mode("overwrite").parquet(staged)
 
-        publisher = spark.read.schema(changes.schema).parquet(staged).hint("rebalance", BUCKET).write
-        publisher.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", BUCKET)
+        partitions = spark.read.schema(changes.schema).parquet(staged).hint("rebalance", BUCKET)
+        writer = partitions.write.partitionBy(BUCKET).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
         if not already_staged:
             for own_path in (marker, staged):
                 file_system, location = hadoop_path(spark, own_path)

@@ -39,7 +39,7 @@ class _Draw:
 
 def _subscriber_fields(draw: _Draw, unseen: list[str]) -> dict:
     customers = ["BULK"] * 20 + ["bulk", " BULK\t", None, "NA", *(f"C{n}" for n in range(36))]
-    charges = ["12.5", " 7 ", "1e3", "-.5", "5.", "+3", "1e999", "12d", "NaN", "1,2", " ", "3\n", "."]
+    charges = ["12.5", " 7 ", "3\n", " ", *"1e3 -.5 5. +3 1e999 12d NaN 1,2 .".split()]
     payments = ['say "hi", go', "a\nb", "a\r\nb", "a\rb", "back\\", '\\"', "#1", "`x`.y", '"', "%s"]
     return {
         "customer_id": draw(customers),
@@ -147,21 +147,21 @@ def _scored_cases() -> pa.Table:
 def _export_lines() -> pa.Table:
     long_field = '"' + 'a"",' * 5_000 + '"'
     files = {
-        ("cells", "twice named.csv"): ["", "\r", "mitoses,class_code,mitoses\r", "1,2,9\r", " 3 ,4.0,"],
+        ("cells", "twice.csv"): ["", "\r", "mitoses,class_code,mitoses\r", "1,2,9\r", " 3 ,4.0,"],
         ("cells", "no class.csv"): ["mitoses,Class_code", "1,2"],
-        ("cells", "odd values.csv"): ["class_code,bare_nuclei", "3,1e999", '"","1d"', "NaN,.5", "2"],
+        ("cells", "odd.csv"): ["class_code,bare_nuclei", "3,1e999", '"","1d"', "NaN,.5", "2"],
         ("cells", "bad header.csv"): ['"class_code,mitoses', "2,1", '"'],
         ("cells", "blank.csv"): ["", "\r"],
         ("churn", " NA "): ["churn,contract,tenure", ' Yes ,"a,""b""",7', "churn,contract,tenure"],
-        ("churn", "quotes.csv"): ["contract,churn", f"{long_field},No", 'a"b,No', '"a"b,No', '" ",'],
+        ("churn", "q.csv"): ["contract,churn", f"{long_field},No", 'a"b,No', '"a"b,No', '" ",'],
         ("churn", "returns.csv"): ["tenure,contract", "1,x\r\r", "\r\r", "1,2,3", ","],
         ("wine", "header only.csv"): ['"quality",,ph'],
-        ("wine", "numbers.csv"): ["ph,a,b,c,d,e", "1.2.3,TRUE,+1,1,NA,1", ".,false,-2,1e1,N/A,true"],
+        ("wine", "types.csv"): ["ph,a,b,c,d,e", "1.2.3,TRUE,+1,1,NA,1", ".,false,-2,1e1,N/A,true"],
         ("wine", "wide.csv"): ["ph,density", f"{'9' * 400},{'1' * 19}", "2.5,1"],
         ("other", "one column.csv"): [" ", '""', "7"],
     }
     rows = [
-        {"line_id": place * 100 + number - 150, "folder": folder, "file_name": name, "line_text": text}
+        dict(line_id=place * 100 + number - 150, folder=folder, file_name=name, line_text=text)
         for number, ((folder, name), lines) in enumerate(files.items())
         for place, text in enumerate(lines)
     ]

@@ -31,7 +31,7 @@ def test_clean_text_trims_before_looking_for_missing_tokens(evaluate):
 
 
 def test_to_number_takes_only_finite_decimals(evaluate):
-    numbers = {"1.5": 1.5, " -2 ": -2.0, ".5": 0.5, "5.": 5.0, "+1E2": 100.0, "1" * 20: 1.1111111111111111e19}
+    numbers = {value: float(value) for value in ("1.5", " -2 ", ".5", "5.", "+1E2", "1" * 20)}
     others = ["?", "NaN", "inf", "12d", "1,200.50", "0x10", "1e999", ".", "1e", "٣", "", None]
     assert evaluate(text.to_number, list(numbers), "string") == list(numbers.values())
     assert evaluate(text.to_number, others, "string") == [None] * len(others)
@@ -43,7 +43,8 @@ def test_percent_label_rounds_exact_halves_up(evaluate):
 
 
 def test_formatting_handles_nulls(evaluate):
-    assert evaluate(lambda v: text.format_label("<%s>", v), ["5%", None], "string") == ["<5%>", "<nan>"]
+    labels = evaluate(lambda v: text.format_label("<%s>", v), ["5%", None], "string")
+    assert labels == ["<5%>", "<nan>"]
     assert evaluate(text.format_metric, [0.5, None], "double") == ["0.500", None]
     assert evaluate(text.join_names, [["a", None, "b"], []], "array<string>") == ["a, , b", ""]
 
@@ -99,7 +100,12 @@ def test_column_names_may_hold_dots_and_backticks(spark):
 
 @pytest.mark.parametrize(
     ("header", "name"),
-    [("MonthlyCharges", "monthly_charges"), ("customerID", "customer_id"), ("Type 1", "type_1"), ("pH", "ph")],
+    [
+        ("MonthlyCharges", "monthly_charges"),
+        ("customerID", "customer_id"),
+        ("Type 1", "type_1"),
+        ("pH", "ph"),
+    ],
 )
 def test_snake_case(header, name):
     assert snake_case(header) == name

@@ -63,7 +63,8 @@ def assert_same_table(got: pa.Table, expected: pa.Table, tolerance: float = 1e-9
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in expected.schema]
     assert got.num_rows == expected.num_rows, (got.num_rows, expected.num_rows)
     for ours, theirs in zip(_ordered_rows(got), _ordered_rows(expected), strict=True):
-        assert all(_same(a, b, tolerance) for a, b in zip(ours, theirs, strict=True)), (ours, theirs)
+        pairs = zip(ours, theirs, strict=True)
+        assert all(_same(a, b, tolerance) for a, b in pairs), (ours, theirs)
 
 
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str, tolerance: float = 1e-9) -> None:
@@ -92,7 +93,8 @@ def brute_trustworthiness(original: np.ndarray, embedded: np.ndarray, k: int = 1
     """Trustworthiness by its definition, for rows in key order."""
     n, penalty = len(original), 0
     for i in range(n):
-        on_map, in_data = (np.linalg.norm(space - space[i], axis=1) for space in (embedded, original))
+        on_map = np.linalg.norm(embedded - embedded[i], axis=1)
+        in_data = np.linalg.norm(original - original[i], axis=1)
         on_map[i] = in_data[i] = np.inf
         for j in np.argsort(on_map.round(9), kind="stable")[:k]:
             penalty += max(0, 1 + np.count_nonzero(in_data < in_data[j] - 1e-9) - k)

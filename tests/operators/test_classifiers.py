@@ -35,7 +35,8 @@ def planted(spark):
     random = np.random.default_rng(18)
     features = random.normal(size=(900, 4)) * [1, 1, 0, 1]
     labels = features @ [0, 3, 0, 1.5] + random.normal(size=900) > 0
-    return for_training(feature_table(spark, features, label=labels.astype("int32")), "id", ["label"])
+    rows = feature_table(spark, features, label=labels.astype("int32"))
+    return for_training(rows, "id", ["label"])
 
 
 @pytest.mark.parametrize("name", LEARNERS)

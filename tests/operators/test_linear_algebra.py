@@ -66,4 +66,5 @@ def test_kmeans_recovers_separate_groups_of_unequal_size(spark):
     points = np.array([[0, 0], [30, 0], [0, 30]])[groups] + random.normal(size=(380, 2))
     df = feature_table(spark, points, group=groups)
     clustered = with_cluster_size(KMeans("id", k=3).fit(df).transform(df))
-    assert rows_of(clustered.select("group", "cluster_size").distinct()) == [(0, 300), (1, 60), (2, 20)]
+    sizes = clustered.select("group", "cluster_size").distinct()
+    assert rows_of(sizes) == [(0, 300), (1, 60), (2, 20)]

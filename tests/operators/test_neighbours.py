@@ -12,8 +12,9 @@ SHAPES = {
     "cloud": RANDOM.normal(size=(600, 5)),
     "lattice with ties": RANDOM.integers(4, size=(600, 3)) * 0.1,
     "a third are copies": np.vstack([np.ones((200, 2)), RANDOM.normal(size=(400, 2))]),
-    "far apart": np.vstack([RANDOM.normal(size=(150, 3)) * 1e-3, RANDOM.normal(size=(150, 3)) + 1e9]),
+    "far apart": np.vstack([RANDOM.normal(0, 1e-3, (150, 3)), RANDOM.normal(1e9, 1, (150, 3))]),
     "fewer than k": RANDOM.normal(size=(3, 2)),
+    "no dimensions": np.zeros((9, 0)),
     "one row": np.zeros((1, 2)),
     "no rows": np.zeros((0, 2)),
 }
@@ -35,7 +36,8 @@ def test_exact_neighbours_equal_brute_force(spark, shape):
 
 def test_search_stays_exact_when_cells_have_to_be_sharded(spark, monkeypatch):
     monkeypatch.setattr(cells, "MAX_DEPTH", 1)
-    graph = neighbour_graph(feature_table(spark, SHAPES["cloud"]), "id", "features", 6, SMALL_BLOCKS)
+    df = feature_table(spark, SHAPES["cloud"])
+    graph = neighbour_graph(df, "id", "features", 6, SMALL_BLOCKS)
     assert rows_of(graph) == brute_graph(SHAPES["cloud"], 6)
 
 
@@ -50,7 +52,8 @@ def test_queries_far_from_the_corpus_find_their_neighbours(spark):
 def test_approximate_search_keeps_its_recall_with_many_cells(spark):
     points, k = np.random.default_rng(9).normal(size=(4_000, 11)), 15
     search = Search(reach=APPROXIMATE.reach, block_points=64)
-    edges = np.array(rows_of(neighbour_graph(feature_table(spark, points), "id", "features", k, search)))
+    graph = neighbour_graph(feature_table(spark, points), "id", "features", k, search)
+    edges = np.array(rows_of(graph))
     keys, others = edges[:, 0].astype(int), edges[:, 2].astype(int)
     exact = all_distances(points, points)
     assert len(set(zip(keys, others, strict=True))) == len(points) * k
@@ -61,7 +64,8 @@ def test_approximate_search_keeps_its_recall_with_many_cells(spark):
 def test_distances_of_close_points_far_from_the_origin_are_accurate():
     points = SHAPES["far apart"]
     got = np.vstack([squares for _, squares in distances.squared_strips(points, points)])
-    np.testing.assert_allclose(got, all_distances(points, points) ** 2, rtol=distances.RELATIVE_ERROR)
+    expected = all_distances(points, points) ** 2
+    np.testing.assert_allclose(got, expected, rtol=distances.RELATIVE_ERROR)
 
 
 def test_cells_are_even_and_small_balls_reach_few_of_them():

@@ -46,4 +46,5 @@ def test_group_quantiles_with_a_hot_group_and_nulls(spark):
     table = pa.table({"group": groups, "x": values})
     ranked = ranked_values(spark.createDataFrame(table), ["group"], "x")
     got = ranked.groupBy("group").agg(group_quantile(3, 4).alias("q")).orderBy("group").toPandas()
-    np.testing.assert_allclose(got["q"], table.to_pandas().groupby("group")["x"].quantile(0.75), atol=1e-12)
+    expected = table.to_pandas().groupby("group")["x"].quantile(0.75)
+    np.testing.assert_allclose(got["q"], expected, atol=1e-12)

@@ -32,7 +32,8 @@ def test_row_wise_queries_need_no_shuffle_and_no_python(plan_of, query):
 
 
 def test_scans_read_only_the_columns_and_rows_that_are_needed(plan_of):
-    assert "struct<monthly_charges:double,contract:string>" in plan_of(profile.churn_contract_totals)
+    two_columns = "struct<monthly_charges:double,contract:string>"
+    assert two_columns in plan_of(profile.churn_contract_totals)
     assert "In(label, [0,1])" in plan_of(scores.score_calibration_uniform)
     assert "EqualTo(folder,wine)" in plan_of(deliveries.wine_csv_load)
 

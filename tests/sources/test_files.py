@@ -41,7 +41,8 @@ def test_positions_follow_the_files_however_they_are_split(spark, tmp_path):
 
 
 def test_written_files_read_back_without_loss(spark, tmp_path):
-    texts = ["", None, " pad ", '"', '""', "a,b", "\\", "a\nb", "a\r\nb", "\r", "#", "a\0b", "é" * 9_000]
+    quoting = ['"', '""', "a,b", "\\", "a\nb", "a\r\nb", "\r", "#", "a\0b"]
+    texts = ["", None, " pad ", *quoting, "é" * 9_000]
     rows = [(text, 0.1 * index) for index, text in enumerate(texts)]
     df, path = small_table(spark, rows, "text string, number double"), f"{tmp_path}/out"
     write_csv(df, path)
@@ -52,7 +53,8 @@ def test_written_files_read_back_without_loss(spark, tmp_path):
 
 def test_a_subscriber_export_may_have_camel_case_and_further_columns(spark, tmp_path):
     header = "customerID,gender,tenure,StreamingTV,Lines,MonthlyCharges,TotalCharges,Churn\n"
-    subscribers = load_subscribers(spark, write(tmp_path / "a.csv", f"{header}01,F,0,No,2,9.5, ,Yes\n"))
+    path = write(tmp_path / "a.csv", f"{header}01,F,0,No,2,9.5, ,Yes\n")
+    subscribers = load_subscribers(spark, path)
     assert rows_of(subscribers) == [(1, "01", "F", 0, "No", 2, 9.5, None, 1)]
     assert numeric_columns(subscribers) == ["tenure", "lines", "monthly_charges", "total_charges"]
     assert category_columns(subscribers) == ["gender", "streaming_tv"]
@@ -67,7 +69,8 @@ def test_files_on_disk_load_by_their_own_headers(spark, tmp_path):
     write(tmp_path / "in box" / "a+1 %.csv", "x,y\r\n1,2\r\n")
     write(tmp_path / "in box" / "b.csv", 'y\n"3"\n4,5\n')
     deliveries = Deliveries(read_lines(spark, str(tmp_path)))
-    assert rows_of(deliveries.records(["x", "y"])) == [(2, "a+1 %.csv", "1", "2"), (4, "b.csv", None, "3")]
+    expected = [(2, "a+1 %.csv", "1", "2"), (4, "b.csv", None, "3")]
+    assert rows_of(deliveries.records(["x", "y"])) == expected
     assert rows_of(deliveries.rejected_lines(), "folder", "line_text") == [("in box", "4,5")]
 
 
