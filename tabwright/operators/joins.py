@@ -17,9 +17,10 @@ SALTED_KEYS = 10_000
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether a table is small enough to be copied to every executor."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    rows, size = df.limit(BROADCAST_ROWS + 1).agg(F.count("*"), F.sum(row_bytes)).first()
-    return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
+    if df.count() > BROADCAST_ROWS:
+        return False
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
 
 
 def never_broadcast(df: DataFrame) -> DataFrame:

@@ -7,16 +7,17 @@ size. Windows run inside a slice, and the totals of the earlier slices are added
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.execution import task_count
-from tabwright.functions.arrays import double_array
 from tabwright.functions.categories import first_match
 
 SLICE = "_slice"
 SLICES_PER_TASK = 4
+SAMPLES_PER_SLICE = 100
 
 
 def slice_count(df: DataFrame) -> int:
@@ -25,11 +26,16 @@ def slice_count(df: DataFrame) -> int:
 
 
 def slice_cuts(df: DataFrame, position: Column) -> list[float]:
-    """Values that cut a numeric expression into slices of about equal row counts. One scan."""
-    slices = slice_count(df)
-    shares = double_array(index / slices for index in range(1, slices))
-    cuts = df.agg(F.percentile_approx(position.cast("double"), shares, 10 * slices)).first()[0]
-    return sorted({cut + 0.0 for cut in cuts or () if math.isfinite(cut)})
+    """Values that cut a numeric expression into slices of about equal row counts.
+
+    As in Spark's range partitioning they come from a sample, whose size depends on the number of
+    slices and not on the table. They affect the balance of the work, never its result.
+    """
+    values, slices = df.select(position.cast("double")), slice_count(df)
+    share = min(SAMPLES_PER_SLICE * slices / max(values.count(), 1), 1.0)
+    sample = np.sort(values.sample(share, seed=0).toArrow()[0].to_numpy())
+    step = max(len(sample) // slices, 1)
+    return np.unique(sample[np.isfinite(sample)][step::step] + 0.0).tolist()
 
 
 def with_slices(df: DataFrame, position: Column, cuts: Sequence[float]) -> DataFrame:

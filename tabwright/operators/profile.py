@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType
 
-from tabwright.execution import run_concurrently, small_table
+from tabwright.execution import run_concurrently, small_table, task_count
 from tabwright.functions.arrays import axes
 from tabwright.functions.columns import by_name, column, columns_of, named
 from tabwright.operators.quantiles import QUARTILES, exact_quantiles
@@ -132,7 +132,9 @@ def approx_describe(df: DataFrame, columns: Sequence[str], rank_error: float = 2
         }
 
     quartiles = axes(F.col("quartiles"), QUARTILE_NAMES)
-    return per_column(df, columns, figures).select(
+    # One task merges the sketches of all others, so their number must not grow with the table.
+    sketched = per_column(df.coalesce(task_count(df.sparkSession)), columns, figures)
+    return sketched.select(
         "column_name", "n", "min_value", "max_value", *quartiles, "n_distinct"
     )
 

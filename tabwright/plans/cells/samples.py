@@ -64,7 +64,8 @@ def grade_columns(samples: DataFrame) -> list[str]:
 
 def clean_samples(raw: DataFrame) -> DataFrame:
     """The key, ``malignant`` as 0, 1 or null, and the grades as finite doubles or null."""
-    grades = grade_columns(raw)
+    known = {*GRADES, *grade_columns(raw)}
+    grades = [name for name in raw.columns if name in known]
     label = as_factor(recoded_class(), levels=(0, 1)).alias(LABEL)
     return coerce_numbers(raw.select(KEY, label, *grades), grades)
 

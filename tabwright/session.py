@@ -14,16 +14,19 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The JVM does not compile methods above 8,000 bytes, which Spark generates for wide projections.
-# With this limit, Spark splits such stages up instead of leaving them to the bytecode interpreter.
-METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-METHOD_LIMIT = "8000"
+
+def set_default(spark: SparkSession, setting: str, value: str) -> None:
+    """Give a setting this value, unless the session has chosen one."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
 
 
 def prepare_for_wide_tables(spark: SparkSession) -> SparkSession:
-    """Set the method limit, unless the session has chosen one. It affects speed, never results."""
-    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(METHOD_LIMIT_SETTING, METHOD_LIMIT)
+    """Have Spark split up generated methods that are too long for the JVM to compile.
+
+    Wide projections exceed that limit, and would otherwise run in the bytecode interpreter.
+    """
+    set_default(spark, "spark.sql.codegen.hugeMethodLimit", "8000")
     return spark
 
 

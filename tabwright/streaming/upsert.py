@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabwright.execution import cached
+from tabwright.session import set_default
 from tabwright.streaming.files import exists, hadoop_path
 
 BUCKET = "bucket"
@@ -52,19 +53,14 @@ class UpsertTable:
         spark = changes.sparkSession
         self.create(spark, changes.schema)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
+        set_default(spark, STATE_STORE_SETTING, DISK_STATE_STORE)
+        return (
             changes.writeStream.foreachBatch(self.merge)
             .outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
+            .start()
         )
-        if spark.conf.get(STATE_STORE_SETTING, None):
-            return writer.start()
-        spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(STATE_STORE_SETTING)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. Applying it again, even after a crash halfway, gives the same table.

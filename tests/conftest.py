@@ -25,7 +25,7 @@ def tiny_dir() -> str:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    """Tables of a few thousand rows, enough to judge the quality of models."""
+    """Tables of a few thousand rows, enough to measure the quality of models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
