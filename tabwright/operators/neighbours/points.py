@@ -121,6 +121,9 @@ def near_points(queries: DataFrame, corpus: DataFrame, k: int, search: Search =
 
     Returns the query's ``point``, the ``distance``, the corpus row without its vector as the struct
     ``neighbour``, and ``nearer``, the weight of the points that are nearer and do not tie with it.
+
+    A query first looks at its own block, whose ``k``-th nearest point bounds its search radius. It
+    then visits the cells within that radius, and the finds of all visits are merged.
     """
     neighbour = corpus.drop("vector").schema.toNullable()
     schema = StructType.fromDDL("point long, distance double").add("neighbour", neighbour)

@@ -58,6 +58,7 @@ def running_totals(
     in_slice = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = rows.withColumns({f"{name}_so_far": F.sum(name).over(in_slice) for name in amounts})
 
+    # This window has one row per slice, so it stays small even without groups.
     group = Window.partitionBy(*(F.col("_part")[name] for name in by))
     slices = group.orderBy(F.col("_part")[SLICE])
     all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

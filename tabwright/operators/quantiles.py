@@ -58,7 +58,7 @@ def _histograms(cells: DataFrame, count: int, *bin_keys: Column) -> list[_Histog
 
 def _first_histograms(df: DataFrame, values: Sequence[Column]) -> list[_Histogram]:
     magnitude = F.floor(BINS_PER_MAGNITUDE * F.log(F.abs("value")))
-    cells = indexed_values(df, values).where(F.col("value").isNotNull())
+    cells = indexed_values(df, values).where(F.abs("value") < math.inf)
     return _histograms(cells, len(values), magnitude, F.col("value") > 0)
 
 
@@ -71,10 +71,23 @@ def _zoom(df: DataFrame, ranges: Sequence[tuple[Column, _Bin]]) -> list[_Histogr
     return _histograms(cells, len(values), F.floor((value - low) / (high - low) * BINS_PER_ZOOM))
 
 
+def _pin_down(
+    df: DataFrame, values: Mapping[Name, Column], bins: dict[tuple[Name, int], _Bin]
+) -> dict[tuple[Name, int], float]:
+    """The value at each ``(name, position)``, by zooming into its bin until only one is left."""
+    while mixed := list({(name, b): None for (name, _), b in bins.items() if b.low < b.high}):
+        finer = dict(zip(mixed, _zoom(df, [(values[name], b) for name, b in mixed]), strict=True))
+        bins = {
+            (name, position): finer[name, b].bin_at(position, b.below) if b.low < b.high else b
+            for (name, position), b in bins.items()
+        }
+    return {target: b.low for target, b in bins.items()}
+
+
 def exact_quantiles(
     df: DataFrame, values: Mapping[Name, Column], probabilities: Sequence[float]
 ) -> dict[Name, list[float] | None]:
-    """The exact quantiles of each expression of finite numbers, or None if it is always null.
+    """The exact quantiles of each expression's finite values, or None if it has none.
 
     All expressions share each scan. Few-valued columns take one scan, and most others two or three.
     """
@@ -84,20 +97,16 @@ def exact_quantiles(
         for name, histogram in histograms.items()
         if len(histogram.counts)
     }
-    found = {
+    bins = {
         (name, whole): histograms[name].bin_at(whole)
         for name, wanted in positions.items()
         for position in wanted
         for whole in (math.floor(position), math.ceil(position))
     }
-    while mixed := list({(name, b): None for (name, _), b in found.items() if b.low < b.high}):
-        finer = dict(zip(mixed, _zoom(df, [(values[name], b) for name, b in mixed]), strict=True))
-        for (name, whole), b in found.items():
-            if (name, b) in finer:
-                found[name, whole] = finer[name, b].bin_at(whole, b.below)
+    found = _pin_down(df, values, bins)
 
     def interpolate(name: Name, position: float) -> float:
-        lower, upper = found[name, math.floor(position)].low, found[name, math.ceil(position)].low
+        lower, upper = found[name, math.floor(position)], found[name, math.ceil(position)]
         share = position % 1
         return lower if lower == upper else (1 - share) * lower + share * upper
 

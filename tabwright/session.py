@@ -33,7 +33,11 @@ def prepare_for_wide_tables(spark: SparkSession) -> SparkSession:
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return prepare_for_wide_tables(builder.getOrCreate())
+    spark = builder.getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        cores = spark.sparkContext.defaultParallelism
+        set_default(spark, "spark.sql.shuffle.partitions", str(cores))
+    return prepare_for_wide_tables(spark)
 
 
 def local_session(name: str, cores: int = 8, memory: str = "6g") -> SparkSession:
@@ -41,7 +45,6 @@ def local_session(name: str, cores: int = 8, memory: str = "6g") -> SparkSession
     settings = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": str(cores),
         "spark.log.level": "ERROR",
     }
     return build_session(name, settings)

@@ -11,8 +11,9 @@ from tabwright.operators.quantiles import QUARTILES, exact_quantiles, group_quan
 PROBABILITIES = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
 
 
-def test_quartiles_interpolate(spark):
-    df = small_table(spark, [(v, None) for v in (4.0, 1.0, None, 3.0, 2.0)], "a double, b double")
+def test_quartiles_interpolate_between_finite_values(spark):
+    values = (4.0, 1.0, None, 3.0, np.nan, 2.0, np.inf)
+    df = small_table(spark, [(v, None) for v in values], "a double, b double")
     assert exact_quantiles(df, by_name("ab"), QUARTILES) == {"a": [1.75, 2.5, 3.25], "b": None}
 
 
