@@ -29,6 +29,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs).select(row_key().alias("key"), "text")
 
 
+def training_texts(docs: DataFrame, is_training: Column) -> DataFrame:
+    """``key``, ``training`` and ``text``. A null condition counts as false."""
+    training = F.coalesce(is_training, F.lit(False)).alias("training")
+    return docs.select(row_key().alias("key"), training, F.coalesce("text", F.lit("")).alias("text"))
+
+
 def _match_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     listed = materialize(keys.select("key"))
     side = F.broadcast(listed) if fits_broadcast(listed) else never_broadcast(listed)

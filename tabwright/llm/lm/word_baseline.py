@@ -1,0 +1,121 @@
+"""The add-one unigram score of whole words, against which a model's scores can be read.
+
+Counts are exact for a vocabulary of any size. The most frequent words, which would be the hot keys of
+a join, are looked up inside the tasks, and only the rare remainder is joined.
+"""
+
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tabwright.execution import collect_bounded, materialize
+from tabwright.llm import arrays
+from tabwright.llm.corpus import BATCH_BYTES, ROW_KEY_TYPE, training_texts
+from tabwright.llm.words import LOWER_WORDS, index_words, sliced
+from tabwright.operators.joins import salted_join
+
+# Tasks are sent at most so many words of at most so many bytes: 44 MiB with their counts.
+FREQUENT_WORDS = 1 << 20
+_FREQUENT_WORD_BYTES = 32
+
+# The end of a text is counted as the empty word.
+_END = b""
+_LEVELS_PER_DOUBLING = 8
+_PARTS = (
+    f"key {ROW_KEY_TYPE}, word binary, n_rows long, n_tokens long, n_known long, log_counts double"
+)
+
+
+class _Counts(NamedTuple):
+    """The ``table`` of all words, its ``frequent`` part, and the numbers of tokens and of words."""
+
+    table: DataFrame
+    frequent: pa.Table
+    tokens: int
+    words: int
+
+
+def word_baseline(
+    docs: DataFrame, is_training: Column, frequent_words: int = FREQUENT_WORDS
+) -> DataFrame:
+    """Score texts by the sum of log10((c + 1) / (N + V + 1)) over their words and an end token.
+
+    Words are separated by ASCII white space, with A-Z in lower case. c is a token's count, N the
+    number of tokens and V that of distinct ones, all in the rows for which ``is_training`` is true.
+    Returns one row per distinct ``key``, with ``n_tokens``, ``n_known`` (those with c above 0),
+    ``train_tokens`` (N) and ``base_score``. A null text is the end token alone.
+    """
+    texts = training_texts(docs, is_training)
+    counts = _count_words(texts.where("training").select("text"), frequent_words)
+    parts = materialize(_look_up_frequent(texts.drop("training"), counts.frequent))
+
+    is_rare_word = F.col("word").isNotNull()
+    rare = salted_join(parts.where(is_rare_word).select("key", "word"), counts.table, ["word"])
+    known = rare.dropna(subset="n").select("key", F.lit(0), F.lit(0), F.lit(1), F.log10(rare["n"] + 1))
+    sums = parts.where(~is_rare_word).drop("word").union(known).groupBy("key").sum()
+    n_tokens, n_known = (
+        F.expr(f"`sum({name})` div `sum(n_rows)`").alias(name) for name in ("n_tokens", "n_known")
+    )
+    log_total = math.log10(counts.tokens + counts.words + 1)
+    return sums.select(
+        "key",
+        n_tokens,
+        n_known,
+        F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        (F.col("sum(log_counts)") / F.col("sum(n_rows)") - n_tokens * log_total).alias("base_score"),
+    )
+
+
+def _count_words(texts: DataFrame, frequent_words: int) -> _Counts:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, BATCH_BYTES):
+            index = index_words(batch["text"], LOWER_WORDS)
+            yield pa.record_batch({"word": index.words, "n": np.bincount(index.codes)})
+            yield pa.record_batch({"word": [_END], "n": [len(batch)]})
+
+    counted = texts.mapInArrow(count, "word binary, n long")
+    table = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
+
+    # A histogram of the counts shows how far down the frequent words reach, without sorting them.
+    level = F.floor(F.log2("n") * _LEVELS_PER_DOUBLING)
+    histogram = table.groupBy(level).agg(F.count("*"), F.sum("n"))
+    lowest, words, tokens = math.inf, 0, 0
+    for row in sorted(collect_bounded(histogram, 64 * _LEVELS_PER_DOUBLING, "levels"), reverse=True):
+        words, tokens = words + row[1], tokens + row[2]
+        if words <= frequent_words:
+            lowest = row[0]
+    frequent = table.where((level >= lowest) & (F.length("word") <= _FREQUENT_WORD_BYTES))
+    return _Counts(table, frequent.toArrow().combine_chunks(), tokens, words)
+
+
+def _look_up_frequent(texts: DataFrame, frequent: pa.Table) -> DataFrame:
+    """One row per text with the sums over its frequent words, and one per other ``word``."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, BATCH_BYTES):
+            index = index_words(batch["text"], LOWER_WORDS)
+            words = pa.concat_arrays([index.words, pa.array([_END])])
+            codes = np.insert(index.codes, index.offsets[1:], len(index.words))
+            offsets = index.offsets + np.arange(len(index.offsets))
+            counts = pc.fill_null(frequent["n"].take(pc.index_in(words, frequent["word"])), 0)
+            logs = np.log10(counts.to_numpy() + 1)[codes]
+            rare = np.flatnonzero(logs == 0)
+            sums = {
+                "n_rows": pa.repeat(1, len(batch)),
+                "n_tokens": pa.array(np.diff(offsets)),
+                "n_known": pa.array(arrays.sums(logs > 0, offsets)),
+                "log_counts": pa.array(arrays.sums(logs, offsets)),
+            }
+            no_word = pa.nulls(len(batch), pa.binary())
+            yield pa.record_batch({"key": batch["key"], "word": no_word, **sums})
+            keys = batch["key"].take(arrays.owner_at(offsets, rare))
+            no_sums = {name: pa.nulls(len(rare), column.type) for name, column in sums.items()}
+            yield pa.record_batch({"key": keys, "word": words.take(codes[rare]), **no_sums})
+
+    return texts.mapInArrow(look_up, _PARTS)

@@ -101,21 +101,14 @@ class WordIndex(NamedTuple):
     codes: np.ndarray
     offsets: np.ndarray
 
-    @classmethod
-    def from_parts(cls, parts: Iterable[tuple[pa.Array, np.ndarray]]) -> "WordIndex":
-        """Index the words of consecutive slices, each given with the offsets of its texts."""
-        words, offsets = zip(*parts, strict=True)
-        encoded = pa.concat_arrays(words).dictionary_encode()
-        counts = np.concatenate([np.diff(part) for part in offsets])
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), arrays.offsets_of(counts))
-
-
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Cut a column of texts as ``sliced`` cuts batches."""
-    return (batch["text"] for batch in sliced([pa.record_batch({"text": texts})]))
-
 
 def index_words(texts: pa.Array, rule: bytes = PLAIN_WORDS) -> WordIndex:
     """Index the words of one or more texts."""
-    parts = (Words(part, rule) for part in text_slices(texts))
-    return WordIndex.from_parts((words.strings(), words.offsets) for words in parts)
+    strings, counts = [], []
+    for batch in sliced([pa.record_batch({"text": texts})]):
+        words = Words(batch["text"], rule)
+        strings.append(words.strings())
+        counts.append(np.diff(words.offsets))
+    encoded = pa.chunked_array(strings).dictionary_encode().combine_chunks()
+    offsets = arrays.offsets_of(np.concatenate(counts))
+    return WordIndex(encoded.dictionary, encoded.indices.to_numpy(), offsets)
