@@ -8,13 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.decontamination import find_overlaps
+from tabwright.llm.embedding_dedup import embedding_duplicate_groups
+from tabwright.llm.lm.scoring import score_documents
+from tabwright.llm.lm.word_baseline import word_baseline
+from tabwright.llm.near_dedup import near_duplicate_groups
 from tabwright.llm.packing import cut_pieces, pack_pieces
+from tabwright.llm.quality import score_quality
 from tabwright.llm.repeats.substrings import remove_repeated_words
 from tabwright.llm.repeats.suffixes import remove_repeated_bytes
+from tabwright.llm.secret_scan import LEARNED, RULES, find_secrets
 from tabwright.llm.subwords import tokenizer_file
+from tabwright.llm.token_counts import count_tokens
+from tabwright.operators.joins import never_broadcast
 from tabwright.sources.tables import read_table
 
 SUBWORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 DOCUMENT_END_ID = 1
 
 
@@ -26,6 +35,11 @@ def _sha256(value: Column | str, name: str) -> Column:
     return F.sha2(value, 256).alias(name)
 
 
+def _held_out(folds: int) -> Column:
+    """Whether a document is in the fold that nothing is learned from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens."""
     docs = _documents(spark, data_dir)
@@ -63,3 +77,68 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         _sha256("kept", "kept_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under the attention model and under word counts.
+
+    Both learn from six sevenths of the documents.
+    """
+    docs, is_training = _documents(spark, data_dir), ~_held_out(7)
+    baseline = word_baseline(docs, is_training)
+    scored = score_documents(docs, is_training, tokenizer_file(SUBWORD_TOKENIZER))
+    return scored.join(never_broadcast(baseline), "key").select(
+        "doc_id",
+        _held_out(7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each document in bytes, and in pieces of its best-scoring split."""
+    return count_tokens(_documents(spark, data_dir), tokenizer_file(PIECE_VOCABULARY))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, by five-word shingles at a similarity of 0.85."""
+    return near_duplicate_groups(_documents(spark, data_dir), similarity=0.85).drop("key")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the group of each embedding within its label, at a cosine of 0.93."""
+    return embedding_duplicate_groups(read_table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document, learned from three quarters of the labels."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(4))
+    return score_quality(_documents(spark, data_dir), labels).select(
+        "doc_id",
+        _held_out(4).alias("held_out"),
+        "score",
+        F.col("accepted").cast("int").alias("predicted"),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of each document: counts and a digest for the rules, and all spans as text."""
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("spans", lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    return find_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(count, RULES),
+        _sha256(listed(F.filter("spans", lambda span: span.kind != LEARNED)), "base_sha256"),
+        listed("spans").alias("spans"),
+    )

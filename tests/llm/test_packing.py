@@ -14,7 +14,6 @@ from tokenizers import Tokenizer
 from tabwright.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_packs
 from tabwright.llm.queries import SUBWORD_TOKENIZER, packed_pieces
 from tabwright.llm.subwords import tokenizer_file
-from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, numbered, patchwork, stored_documents
 
 
