@@ -1,5 +1,6 @@
 """Expressions over ``array<double>`` columns, the form that feature vectors take."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -12,6 +13,13 @@ def double_array(values: Iterable[float]) -> Column:
     return (F.split(F.lit(text), ",") if text else F.array()).cast("array<double>")
 
 
+def string_array(values: Sequence[str]) -> Column:
+    """A constant array of texts, passed as one text like ``double_array``."""
+    separator = uuid.uuid4().hex
+    texts = F.split(F.lit(separator.join(values)), separator) if values else F.array()
+    return texts.cast("array<string>")
+
+
 def axes(vector: Column, names: Sequence[str]) -> list[Column]:
     """The leading elements as named columns, null where the array is too short."""
     return [F.get(vector, index).alias(name) for index, name in enumerate(names)]

@@ -26,9 +26,3 @@ def recode(value: Column, mapping: Mapping, keep_others: bool = False) -> Column
 def as_factor(value: Column, levels: Sequence, labels: Sequence | None = None) -> Column:
     """Keep only the given levels, renamed to ``labels`` if there are any. Others become null."""
     return recode(value, dict(zip(levels, labels or levels, strict=True)))
-
-
-def indicator(value: Column, level: str, if_null: bool = False) -> Column:
-    """1.0 where the value equals the level, or is null and ``if_null`` is set; else 0.0."""
-    matches = value.eqNullSafe(level)
-    return (matches | value.isNull() if if_null else matches).cast("double")

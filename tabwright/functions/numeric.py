@@ -35,6 +35,20 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def steady_mean(value: Column | str) -> Column:
+    """Aggregate: the mean, which for a constant is exactly that constant."""
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
+
+
+def steady_variance(value: Column | str, sample: bool = False) -> Column:
+    """Aggregate: the variance, which for a constant is exactly 0.
+
+    Merging the moments of several partitions would otherwise leave a trace of rounding.
+    """
+    variance = F.var_samp(value) if sample else F.var_pop(value)
+    return F.when(variance.isNull() | (F.min(value) < F.max(value)), variance).otherwise(0.0)
+
+
 def z_score(value: Column, mean: float, sd: float) -> Column:
     """Centre and scale a value. A column without spread becomes 0."""
     return (value - mean) / sd if sd else F.lit(0.0)

@@ -45,6 +45,22 @@ def to_number(text: Column) -> Column:
     )
 
 
+def looks_unsigned(text: Column) -> Column:
+    """Whether the text is 'NA' or holds nothing but digits and points."""
+    return text.rlike(r"\A(?:NA|[0-9.]*+)\z")
+
+
+def to_whole_number(text: Column, kind: str = "int") -> Column:
+    """The number that the text spells if it is whole and fits the integer type, else null."""
+    number = to_number(text)
+    return F.when(number % 1 == 0, number.try_cast(kind))
+
+
+def to_boolean(text: Column) -> Column:
+    """Whether the trimmed text is 'true' or 'false' in any case; null if it is neither."""
+    return F.when(trim(text).rlike(r"\A(?i:true|false)\z"), F.lower(trim(text)) == "true")
+
+
 def format_label(template: str, *values: Column, missing: str = "nan") -> Column:
     """Fill the ``%s`` places of a template, writing nulls as ``missing``."""
     texts = [F.coalesce(value.cast("string"), F.lit(missing)) for value in values]

@@ -3,15 +3,15 @@
 import math
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import starmap
+from dataclasses import dataclass, replace
+from itertools import groupby
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.execution import collect_bounded, materialize, run_concurrently, small_table
-from tabwright.functions.categories import indicator
+from tabwright.functions.arrays import double_array, string_array
 from tabwright.functions.columns import by_name, column
 from tabwright.operators.joins import lookup
 from tabwright.operators.ordering import number_rows
@@ -20,7 +20,7 @@ from tabwright.operators.profile import level_counts
 from tabwright.operators.reshape import to_long
 from tabwright.operators.stage import FEATURES, Learner, Stage
 
-# Levels that fit into a plan as constants, over all columns together.
+# Ordinal codes for more levels than this, over all columns together, are joined.
 MAX_LEVELS = 2_000
 
 Scaled = Literal["none", "numbers", "all"]
@@ -43,80 +43,112 @@ def ordinal_codes(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_L
     levels = distinct_levels(df, columns)
     few = levels.limit(max_levels + 1).collect()
     if len(few) > max_levels:
-        return _join_codes(df, columns, levels)
+        return Codes(columns, number_levels(levels, ["column_name"]), None).transform(df)
     codes = {
-        name: F.array_position(F.lit(ordered).cast("array<string>"), column(name)).cast("int")
+        name: F.array_position(string_array(ordered), column(name)).cast("int")
         for name, ordered in _sorted_by_column(few, columns).items()
     }
     return df.withColumns(codes)
 
 
-def _join_codes(df: DataFrame, columns: Sequence[str], levels: DataFrame) -> DataFrame:
-    ordered = levels.orderBy("value").withColumn("order", F.monotonically_increasing_id())
-    numbered = materialize(number_rows(materialize(ordered), ["column_name"], "order"))
-    coded = df
-    for name in columns:
-        codes = numbered.where(F.col("column_name") == name).select(
-            F.col("value").alias("_level"), F.col("row_no").cast("int").alias("_code")
-        )
-        joined = lookup(coded.withColumn("_level", column(name)), codes, ["_level"])
-        coded = joined.withColumn(name, F.col("_code")).drop("_level", "_code")
-    return coded
+def number_levels(levels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each group's distinct texts in ``value`` a ``code`` from 1, in code point order."""
+    ordered = levels.orderBy("value", *by).withColumn("order", F.monotonically_increasing_id())
+    numbered = number_rows(materialize(ordered), by, "order")
+    return materialize(numbered.select(*by, "value", F.col("row_no").cast("int").alias("code")))
+
+
+@dataclass
+class Codes(Stage):
+    """Replaces each text by its code in ``levels``, and null or unseen text by ``default``."""
+
+    columns: Sequence[str]
+    levels: DataFrame | None
+    default: int | None
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        for name in self.columns:
+            codes = self.levels.where(F.col("column_name") == name).select("value", "code")
+            rows = df.withColumn("_level", column(name))
+            joined = lookup(rows, codes.toDF("_level", "_code"), ["_level"])
+            coded = joined.withColumn(name, F.coalesce("_code", F.lit(self.default)))
+            df = coded.drop("_level", "_code")
+        return df
+
+
+@dataclass
+class OrdinalEncoder(Learner):
+    """Learns the codes of ``ordinal_codes`` for use in a model. Null and unseen text become 0."""
+
+    columns: Sequence[str]
+
+    def _fit(self, df: DataFrame) -> Codes:
+        if not self.columns:
+            return Codes([], None, 0)
+        levels = number_levels(distinct_levels(df, self.columns), ["column_name"])
+        return Codes(self.columns, levels, 0)
 
 
 @dataclass
 class Dummies(Stage):
-    """Adds a 0/1 column for each ``(column, level)``. Any other level gives all zeros.
+    """Appends a 0/1 feature for each ``(column, level)``. Any other level gives all zeros.
 
-    So does null, unless the column has one of the ``modes``. Levels come from data and may differ
-    only in case, so the new columns are numbered, not named. ``counts`` says how many of the
-    ``n_rows`` learned rows had each level.
+    So does null, unless the column has one of the ``modes``. ``counts`` says how many of the
+    ``n_rows`` learned rows had each level, from which ``standardized`` features follow without a
+    scan. A level is looked up by its index, so the plan does not grow with the number of levels.
     """
 
     levels: Sequence[Sequence[str]]
     modes: dict[str, str]
     counts: Sequence[int]
     n_rows: int
-
-    @property
-    def columns(self) -> list[str]:
-        return [f"_dummy_{index}" for index in range(len(self.levels))]
+    standardized: bool = False
 
     @property
     def names(self) -> list[str]:
         return [f"{source}_{level}" for source, level in self.levels]
 
-    def standardization(self) -> Scale:
-        """The mean and sample sd of each dummy, which follow from its count without a scan."""
-        n, ones = self.n_rows, dict(zip(self.columns, self.counts, strict=True))
-        return Scale(
-            means={name: k / n for name, k in ones.items()},
-            sds={name: math.sqrt(k * (n - k) / (n * (n - 1))) for name, k in ones.items()},
-        )
+    def moments(self) -> list[tuple[float, float] | tuple[None, None]]:
+        """The mean and sample sd by which each dummy is standardised, if it is."""
+        if not self.standardized:
+            return [(None, None)] * len(self.levels)
+        n = self.n_rows
+        return [(k / n, math.sqrt(k * (n - k) / (n * (n - 1)))) for k in self.counts]
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        def dummy(source: str, level: str) -> Column:
-            return indicator(column(source), level, if_null=self.modes.get(source) == level)
+        parts = [F.col(FEATURES) if FEATURES in df.columns else double_array([])]
+        dummies = zip(self.levels, self.moments(), strict=True)
+        for source, group in groupby(dummies, key=lambda dummy: dummy[0][0]):
+            scales = {level: (mean or 0, sd or 1) for (_, level), (mean, sd) in group}
+            parts.append(self._features_of(source, scales))
+        return df.withColumn(FEATURES, F.concat(*parts))
 
-        return df.withColumns(dict(zip(self.columns, starmap(dummy, self.levels), strict=True)))
+    def _features_of(self, source: str, scales: dict[str, tuple[float, float]]) -> Column:
+        off, on = (double_array((bit - mean) / sd for mean, sd in scales.values()) for bit in (0, 1))
+        level = F.coalesce(column(source), F.lit(self.modes.get(source)))
+        place = F.array_position(string_array(list(scales)), level).cast("int")
+        before, after = F.slice(off, 1, place - 1), F.slice(off, place + 1, len(scales))
+        return F.when(place > 0, F.concat(before, F.slice(on, place, 1), after)).otherwise(off)
 
 
 @dataclass
 class OneHotEncoder(Learner):
     """Learns one dummy per level of each column, in code point order and without the first.
 
-    With a ``mode_key``, null counts as the most frequent level; a tie goes to the lowest key.
+    With a ``mode_key``, null counts as the most frequent level; a tie goes to the lowest key. With
+    ``max_levels``, more levels are an error, which keeps identifiers from becoming features.
     """
 
     columns: Sequence[str]
     mode_key: str | None = None
-    max_levels: int = MAX_LEVELS
+    max_levels: int | None = None
 
     def _fit(self, df: DataFrame) -> Dummies:
         if not self.columns:
             return Dummies([], {}, [], 0)
         what = f"levels in the category columns {list(self.columns)}"
-        rows = collect_bounded(level_counts(df, self.columns, self.mode_key), self.max_levels, what)
+        found = level_counts(df, self.columns, self.mode_key)
+        rows = collect_bounded(found, self.max_levels, what) if self.max_levels else found.collect()
         present = [row for row in rows if row.value is not None]
         modes = {}
         if self.mode_key:
@@ -146,17 +178,16 @@ class Encoding(Stage):
 
     def unscaled(self) -> "Encoding":
         """The same features before they are standardised."""
-        return Encoding(self.numeric, self.fill, self.dummies, Scale({}, {}))
+        plain = replace(self.dummies, standardized=False)
+        return Encoding(self.numeric, self.fill, plain, Scale({}, {}))
 
     def catalog(self, spark: SparkSession) -> DataFrame:
         """One row per feature, with everything that was learned about it."""
-        origins = [(name, None) for name in self.numeric] + list(self.dummies.levels)
-        slots = [*self.numeric, *self.dummies.columns]
         learned = (self.fill.values, self.scale.means, self.scale.sds)
-        rows = [
-            (index + 1, name, *origins[index], *(figures.get(slots[index]) for figures in learned))
-            for index, name in enumerate(self.names)
-        ]
+        facts = [(name, None, *(figures.get(name) for figures in learned)) for name in self.numeric]
+        dummies = zip(self.dummies.levels, self.dummies.moments(), strict=True)
+        facts += [(*origin, None, *moments) for origin, moments in dummies]
+        rows = [(index + 1, name, *facts[index]) for index, name in enumerate(self.names)]
         schema = (
             "position int, feature string, source_column string, level string, "
             "fill_value double, mean double, sd double"
@@ -165,9 +196,8 @@ class Encoding(Stage):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         rows = df.withColumn("_original", F.struct("*"))
-        assemble = Assemble([*self.numeric, *self.dummies.columns])
-        for stage in (self.fill, self.dummies, self.scale, assemble):
-            rows = stage.transform(rows)
+        rows = self.scale.transform(self.fill.transform(rows))
+        rows = self.dummies.transform(Assemble(self.numeric).transform(rows))
         return rows.select("_original.*", FEATURES)
 
 
@@ -196,7 +226,5 @@ class FeatureEncoder(Learner):
         (fill, scale), dummies = run_concurrently(
             df.sparkSession, fit_numbers, lambda: one_hot.fit(df)
         )
-        if self.scaled == "all":
-            of_dummies = dummies.standardization()
-            scale = Scale(scale.means | of_dummies.means, scale.sds | of_dummies.sds)
+        dummies = replace(dummies, standardized=self.scaled == "all")
         return Encoding(self.numeric, fill, dummies, scale)

@@ -3,7 +3,7 @@
 Learners are fitted on one table and return a stage that applies the same figures to any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tabwright.functions.columns import by_name, column, columns_of, require_columns
-from tabwright.functions.numeric import clip, finite, safe_ratio, z_score
-from tabwright.functions.text import clean_text, to_number
+from tabwright.functions.numeric import (
+    clip,
+    finite,
+    safe_ratio,
+    steady_mean,
+    steady_variance,
+    z_score,
+)
+from tabwright.functions.text import clean_text, looks_unsigned, to_number
 from tabwright.operators.distributions import fences
 from tabwright.operators.profile import level_counts, most_frequent
 from tabwright.operators.quantiles import exact_quantiles
@@ -27,6 +34,15 @@ def coerce_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: (to_number if c in text else finite)(column(c)) for c in columns})
 
 
+def promote_numeric(df: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
+    """Cast each text column to double if all its values look like unsigned numbers. One scan."""
+    texts = columns_of(df, StringType, exclude)
+    if not texts:
+        return df
+    verdicts = df.agg(*(F.bool_and(looks_unsigned(column(name))) for name in texts)).first()
+    return coerce_numbers(df, [c for c, fits in zip(texts, verdicts, strict=True) if fits is not False])
+
+
 def clean_strings(df: DataFrame) -> DataFrame:
     """Trim every text column and turn the usual spellings of a missing value into null."""
     return df.withColumns({c: clean_text(column(c)) for c in columns_of(df, StringType)})
@@ -114,8 +130,8 @@ class Standardizer(Learner):
     sample_sd: bool = False
 
     def _fit(self, df: DataFrame) -> Scale:
-        sd = F.stddev_samp("value") if self.sample_sd else F.stddev_pop("value")
-        figures = column_figures(df, by_name(self.columns), mean=F.avg("value"), sd=sd)
+        sd = F.sqrt(steady_variance("value", self.sample_sd))
+        figures = column_figures(df, by_name(self.columns), mean=steady_mean("value"), sd=sd)
         return Scale(
             means={name: row.mean or 0.0 for name, row in figures.items()},
             sds={name: row.sd or 0.0 for name, row in figures.items()},

@@ -7,15 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType
 
-from tabwright.execution import run_concurrently, small_table, task_count
+from tabwright.execution import run_concurrently, small_table
 from tabwright.functions.arrays import axes
 from tabwright.functions.columns import by_name, column, columns_of, named
+from tabwright.functions.numeric import steady_mean, steady_variance
 from tabwright.operators.quantiles import QUARTILES, exact_quantiles
 from tabwright.operators.reshape import column_figures, per_column, to_long
 
 QUARTILE_NAMES = ("q25", "median", "q75")
 # A distinct-count sketch with 2^15 registers has a standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
+# A quantile sketch of this size errs by less than 0.02% of the ranks.
+QUANTILE_SKETCH_SIZE = 16_384
+SKETCHES_PER_MERGE = 512
 
 
 def level_counts(df: DataFrame, columns: Sequence[str], key: str | None) -> DataFrame:
@@ -90,8 +94,8 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     aggregates = {
         "n_rows": F.count("*"),
         "n": F.count("value"),
-        "mean": F.avg("value"),
-        "variance": F.var_samp("value"),
+        "mean": steady_mean("value"),
+        "variance": steady_variance("value", sample=True),
         "min_value": F.min("value"),
         "max_value": F.max("value"),
     }
@@ -117,31 +121,46 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return report.withColumns(derived)
 
 
-def approx_describe(df: DataFrame, columns: Sequence[str], rank_error: float = 2e-4) -> DataFrame:
-    """Exact count and range with estimated quartiles and distinct counts, in a single scan."""
+def approx_describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact count and range with estimated quartiles and distinct counts, in a single scan.
 
-    def figures(name: str) -> dict[str, Column]:
+    Sketches are merged in two levels, so that no task has to merge those of all partitions.
+    """
+
+    def sketch(name: str) -> Column:
         value = column(name)
         hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        return F.struct(
+            F.count(value).alias("n"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+            F.kll_sketch_agg_double(value.cast("double"), QUANTILE_SKETCH_SIZE).alias("ranks"),
+            F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS).alias("distinct"),
+        ).alias(name)
+
+    def figures(name: str) -> dict[str, Column]:
+        part = column(name)
+        ranks = F.kll_merge_agg_double(part["ranks"], QUANTILE_SKETCH_SIZE)
+        quartiles = F.kll_sketch_get_quantile_double(ranks, F.lit(list(QUARTILES)))
         return {
-            "n": F.count(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-            "quartiles": F.percentile_approx(value, QUARTILES, round(1 / rank_error)),
-            "n_distinct": F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)),
+            "n": total(part["n"]),
+            "min_value": F.min(part["low"]),
+            "max_value": F.max(part["high"]),
+            "quartiles": F.when(total(part["n"]) > 0, quartiles),
+            "n_distinct": F.hll_sketch_estimate(F.hll_union_agg(part["distinct"])),
         }
 
+    neighbours = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+    parts = df.withColumn("_neighbours", neighbours).groupBy("_neighbours").agg(*map(sketch, columns))
     quartiles = axes(F.col("quartiles"), QUARTILE_NAMES)
-    # One task merges the sketches of all others, so their number must not grow with the table.
-    sketched = per_column(df.coalesce(task_count(df.sparkSession)), columns, figures)
-    return sketched.select(
+    return per_column(parts, columns, figures).select(
         "column_name", "n", "min_value", "max_value", *quartiles, "n_distinct"
     )
 
 
 def top_variance_columns(df: DataFrame, columns: Sequence[str], k: int = 3) -> list[str]:
     """Names of the ``k`` columns with the highest sample variance, ties in table order."""
-    figures = column_figures(df, by_name(columns), variance=F.var_samp("value"))
+    figures = column_figures(df, by_name(columns), variance=steady_variance("value", sample=True))
     return list(_ranks({name: row.variance for name, row in figures.items()}))[:k]
 
 

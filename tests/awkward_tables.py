@@ -179,6 +179,13 @@ def _embeddings() -> pa.Table:
     return pa.table({"vec_id": draw.keys(), "embedding": vectors, "label": draw.ints([0, None])})
 
 
+def write_in_files(table: pa.Table, folder: Path, count: int) -> None:
+    """Write a table as several files, which Spark reads as so many partitions."""
+    folder.mkdir(parents=True)
+    for number, rows in enumerate(np.array_split(np.arange(len(table)), count)):
+        pq.write_table(table.take(rows), folder / f"part-{number}.parquet")
+
+
 def write_awkward_tables(folder: Path) -> None:
     creatures, matchups = _creatures_and_matchups()
     tables = {
@@ -193,4 +200,4 @@ def write_awkward_tables(folder: Path) -> None:
         "embeddings": _embeddings(),
     }
     for name, table in tables.items():
-        pq.write_table(table, folder / f"{name}.parquet")
+        write_in_files(table, folder / f"{name}.parquet", 3)

@@ -10,6 +10,12 @@ from tabwright.session import local_session
 from tests.awkward_tables import write_awkward_tables
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = local_session("tabwright tests", cores=min(os.cpu_count() or 2, 8))
@@ -20,13 +26,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """Tables of a few hundred rows."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Tables of a few thousand rows, enough to measure the quality of models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

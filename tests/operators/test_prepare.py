@@ -11,6 +11,7 @@ from tabwright.operators.prepare import (
     Ratios,
     Standardizer,
     Winsorizer,
+    promote_numeric,
 )
 from tabwright.operators.stage import load_model, save_model
 from tests.helpers import rows_of
@@ -72,6 +73,20 @@ def test_one_hot_refuses_a_column_of_identifiers(spark):
         OneHotEncoder(["x"], max_levels=5).fit(table_of(spark, "abcdef", "string"))
 
 
+def test_a_column_with_thousands_of_levels_encodes(spark):
+    df = spark.range(5_000).selectExpr("id", "format_string('%04d', id) AS x")
+    encoded = FeatureEncoder([], ["x"]).fit(df).transform(df)
+    hot = encoded.selectExpr("id", "array_position(features, 1)", "size(array_remove(features, 0))")
+    assert rows_of(hot) == [(level, level, min(level, 1)) for level in range(5_000)]
+
+
+def test_only_columns_of_unsigned_numbers_are_promoted(spark):
+    rows = [("1.5", "1", "7"), ("NA", "-2", "8"), ("1.2.3", "3", "9"), (None, "4", "")]
+    promoted = promote_numeric(small_table(spark, rows, "a string, b string, c string"), ["c"])
+    assert promoted.dtypes == [("a", "double"), ("b", "string"), ("c", "string")]
+    assert [row.a for row in promoted.collect()] == [1.5, None, None, None]
+
+
 def test_ordinal_codes_are_the_same_for_few_and_for_many_levels(spark):
     level = F.when(F.col("id") % 7 > 0, F.md5((F.col("id") % 90).cast("string")))
     df = spark.range(300).withColumns({"a": level, "b": F.substring(level, 1, 1)})
