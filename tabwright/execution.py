@@ -22,6 +22,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+PARTITION_STEP = 8
 
 _folder_lock = threading.Lock()
 
@@ -72,16 +73,15 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def partitions_for(spark: SparkSession, rows: int, min_rows: int, max_rows: int) -> int:
-    """One partition per core, unless partitions would then hold too few or too many rows.
+def partitions_for(rows: int, min_rows: int, max_rows: int) -> int:
+    """A few partitions, or as many more as keep them below ``max_rows``.
 
     This is for stages whose cost is computation and not bytes, which adaptive execution would
-    coalesce. Many partitions come in whole waves, so that no core idles during the last one.
+    coalesce. The count follows from the data alone, so seeded results are the same on any cluster.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if rows > cores * max_rows:
-        return cores * math.ceil(rows / (cores * max_rows))
-    return max(2, min(cores, math.ceil(rows / min_rows)))
+    if rows > PARTITION_STEP * max_rows:
+        return PARTITION_STEP * math.ceil(rows / (PARTITION_STEP * max_rows))
+    return max(2, min(PARTITION_STEP, math.ceil(rows / min_rows)))
 
 
 def map_concurrently(

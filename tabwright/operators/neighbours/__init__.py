@@ -1,5 +1,5 @@
 """Nearest-neighbour joins by Euclidean distance.
 
-``cells`` cuts space into regions of similar population, ``points`` joins distinct points region by
-region, and ``rows`` turns that into neighbour lists for tables with repeated vectors.
+``cells`` and ``space`` cut space into cells of similar population, ``points`` joins distinct points
+cell by cell, and ``rows`` turns that into neighbour lists for tables with repeated vectors.
 """

@@ -1,29 +1,17 @@
 """A partitioning key for vectors: range partitioning in several dimensions."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tabwright.operators.arrow import as_matrix
-
-MAX_DEPTH = 16
-SAMPLES_PER_CELL = 64
-MAX_SAMPLED_VALUES = 16_000_000
 # Relative allowance for the rounding of rotated coordinates.
 ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Space halved ``depth`` times along principal axes. Node ``i`` has children ``2i``, ``2i+1``.
-
-    The cuts come from a bounded sample. They affect the balance of the work, never its result.
-    """
+    """Space halved ``depth`` times along principal axes. Node ``i`` has children ``2i``, ``2i+1``."""
 
     depth: int
     centre: np.ndarray
@@ -31,16 +19,6 @@ class Cells:
     axes: np.ndarray
     cuts: np.ndarray
 
-    @classmethod
-    def fit(cls, points: DataFrame, n_points: int, n_cells: int) -> "Cells":
-        """Cut a non-empty table of distinct ``vector`` values into at least ``n_cells`` cells."""
-        depth = min(math.ceil(math.log2(n_cells)), MAX_DEPTH)
-        affordable = F.try_divide(F.lit(MAX_SAMPLED_VALUES), F.size("vector"))
-        share = F.least(F.lit(SAMPLES_PER_CELL * 2**depth), affordable) / n_points
-        drawn = F.abs(F.xxhash64("vector") / 2.0**63) <= share
-        sample = as_matrix(points.where(drawn).select("vector").toArrow()["vector"])
-        return cls.from_sample(np.unique(sample, axis=0), depth if sample.size else 0)
-
     @classmethod
     def from_sample(cls, sample: np.ndarray, depth: int) -> "Cells":
         """Cut each region at the median of the axis along which its sample is spread most."""
@@ -71,16 +49,6 @@ class Cells:
             nodes = 2 * nodes + (rotated[rows, self.axes[nodes]] > self.cuts[nodes])
         return nodes - self.count
 
-    def cell_of(self, vector: str) -> Column:
-        """``locate`` as a column expression."""
-
-        @F.arrow_udf("int")
-        def cell(vectors: pa.Array) -> pa.Array:
-            return pa.array(self.locate(as_matrix(vectors)), pa.int32())
-
-        # Spark would otherwise run the function a second time for a null filter before joins.
-        return F.coalesce(cell(vector), F.lit(0))
-
     def within_reach(
         self, vectors: np.ndarray, radii: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:

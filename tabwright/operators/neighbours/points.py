@@ -2,7 +2,7 @@
 
 Both sides are grouped into blocks of bounded size by the cell that each point lies in. A query is
 sent only to the cells that its search radius overlaps, and an equi-join on the cell pairs it with
-the corpus blocks there. Every input has a unique bigint ``point`` and an array ``vector``, and is
+the corpus block there. Every input has a unique bigint ``point`` and an array ``vector``, and is
 read several times, so it should be checkpointed.
 """
 
@@ -20,11 +20,11 @@ from tabwright.execution import partitions_for
 from tabwright.operators.arrow import as_matrix
 from tabwright.operators.joins import never_broadcast
 from tabwright.operators.neighbours import distances
-from tabwright.operators.neighbours.cells import Cells
+from tabwright.operators.neighbours.space import Radii, Space, visits_within
 
 BLOCK_POINTS = 4_096
 MIN_TASK_POINTS = 250
-BLOCKS_PER_TASK = 8
+TASK_POINTS = 32_768
 
 BlockKernel = Callable[..., Iterator[pa.RecordBatch]]
 
@@ -35,7 +35,8 @@ class Search:
 
     Distances within ``tolerance`` tie. With ``reach`` 1 the search is exact. With less, a query
     visits only the cells within that share of its radius; the distances it finds are still true,
-    and at most ``1 / reach`` times those of the exact neighbours.
+    and at most ``1 / reach`` times those of the exact neighbours. Where distances rule out few
+    cells, as in many dimensions, larger blocks mean that each query is copied less often.
     """
 
     tolerance: float = 1e-9
@@ -49,55 +50,39 @@ APPROXIMATE = Search(reach=0.4)
 
 @dataclass(frozen=True)
 class _Layout:
-    """Cells, the blocks (shards) per cell and the number of tasks of one join."""
+    """The cells and the number of tasks of one join."""
 
-    cells: Cells
-    shards: int
+    space: Space
     tasks: int
 
     @classmethod
-    def fit(
-        cls, queries: DataFrame, corpus: DataFrame, block_points: int, blocks_per_task: int
-    ) -> "_Layout | None":
+    def fit(cls, queries: DataFrame, corpus: DataFrame, block_points: int) -> "_Layout | None":
         """Balance the cells over both sides. There is no layout if both are empty."""
-        vectors = corpus.select("vector")
+        points = corpus.select("point", "vector")
         if queries is not corpus:
-            vectors = vectors.union(queries.select("vector"))
-        n = vectors.count()
+            points = points.union(queries.select("point", "vector"))
+        n = points.count()
         if n == 0:
             return None
-        spark = vectors.sparkSession
-        tasks = partitions_for(spark, n, MIN_TASK_POINTS, blocks_per_task * block_points)
-        cells = Cells.fit(vectors, n, max(tasks, math.ceil(n / block_points)))
-        return cls(cells, math.ceil(n / (cells.count * block_points)), tasks)
+        tasks = partitions_for(n, MIN_TASK_POINTS, max(TASK_POINTS, block_points))
+        return cls(Space.fit(points, n, max(tasks, math.ceil(n / block_points))), tasks)
 
     def blocks(self, points: DataFrame, name: str) -> DataFrame:
-        """One row per ``block``, with its points as an array of structs."""
-        shard = F.pmod(F.hash("point"), F.lit(self.shards))
+        """One row per ``cell``, with its points as an array of structs."""
         return (
-            points.withColumn("block", self.cells.cell_of("vector") * self.shards + shard)
-            .repartitionById(self.tasks, "block")
-            .groupBy("block")
+            self.space.assign(points)
+            .repartitionById(self.tasks, "cell")
+            .groupBy("cell")
             .agg(F.collect_list(F.struct(*points.columns)).alias(name))
         )
 
-    def deliver(self, visits: DataFrame) -> DataFrame:
-        """Send the queries that visit a cell to each of its blocks."""
-        first = F.col("cell") * self.shards
-        block = F.explode(F.sequence(first, first + self.shards - 1)).alias("block")
-        return visits.select(block, "queries").repartitionById(self.tasks, "block")
-
-
-def _visits(cells: Cells, queries: pa.RecordBatch, radii: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per cell within reach: the ``cell`` and the ``queries`` that have to visit it."""
-    structs = queries.to_struct_array()
-    for cell, rows in cells.within_reach(as_matrix(queries["vector"]), radii):
-        visitors = pa.ListArray.from_arrays([0, len(rows)], structs.take(rows))
-        yield pa.record_batch({"cell": pa.array([cell], pa.int32()), "queries": visitors})
+    def deliver(self, visits: DataFrame, radii: Radii) -> DataFrame:
+        """Send the queries that visit a region on to the cells in it that their balls overlap."""
+        return self.space.forward(visits, radii).repartitionById(self.tasks, "cell")
 
 
 def _visit_schema(radius_field: str) -> str:
-    return f"cell int, queries array<struct<point long, vector array<double>, {radius_field}>>"
+    return f"cell int, points array<struct<point long, vector array<double>, {radius_field}>>"
 
 
 def _map_blocks(blocks: DataFrame, kernel: BlockKernel, schema: StructType | str) -> DataFrame:
@@ -109,11 +94,11 @@ def _map_blocks(blocks: DataFrame, kernel: BlockKernel, schema: StructType | str
                 sides = (side.slice(row, 1).flatten() for side in batch.columns)
                 yield from kernel(*map(pa.RecordBatch.from_struct_array, sides))
 
-    return blocks.drop("block").mapInArrow(run, schema)
+    return blocks.drop("cell").mapInArrow(run, schema)
 
 
 def _pair_up(queries: DataFrame, corpus: DataFrame, how: str = "inner") -> DataFrame:
-    return queries.join(never_broadcast(corpus), "block", how)
+    return queries.join(never_broadcast(corpus), "cell", how)
 
 
 def near_points(queries: DataFrame, corpus: DataFrame, k: int, search: Search = EXACT) -> DataFrame:
@@ -127,18 +112,20 @@ def near_points(queries: DataFrame, corpus: DataFrame, k: int, search: Search =
     """
     neighbour = corpus.drop("vector").schema.toNullable()
     schema = StructType.fromDDL("point long, distance double").add("neighbour", neighbour)
-    layout = _Layout.fit(queries, corpus, max(search.block_points, 4 * k), BLOCKS_PER_TASK)
+    layout = _Layout.fit(queries, corpus, max(search.block_points, 4 * k))
     if layout is None:
         candidates = queries.sparkSession.createDataFrame([], schema)
         return _keep_nearest(candidates, k, search.tolerance)
-    cells = layout.cells
+    regions = layout.space.regions
+
+    def reach(block: pa.RecordBatch) -> np.ndarray:
+        return search.reach * block["radius"].to_numpy() + search.tolerance
 
     def plan_visits(block: pa.RecordBatch, home: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         vectors = as_matrix(block["vector"])
         nearby = as_matrix(home["vector"]) if home.num_rows else vectors[:0]
         radii = distances.kth_distance(vectors, nearby, k)
-        bounded = block.append_column("radius", pa.array(radii))
-        return _visits(cells, bounded, search.reach * radii + search.tolerance)
+        return visits_within(regions, block.append_column("radius", pa.array(radii)), reach)
 
     def visit(block: pa.RecordBatch, points: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sides = as_matrix(block["vector"]), as_matrix(points["vector"])
@@ -151,7 +138,7 @@ def near_points(queries: DataFrame, corpus: DataFrame, k: int, search: Search =
     query_blocks = layout.blocks(queries.select("point", "vector"), "queries")
     at_home = _pair_up(query_blocks, corpus_blocks, "left")
     visits = _map_blocks(at_home, plan_visits, _visit_schema("radius double"))
-    candidates = _map_blocks(_pair_up(layout.deliver(visits), corpus_blocks), visit, schema)
+    candidates = _map_blocks(_pair_up(layout.deliver(visits, reach), corpus_blocks), visit, schema)
     return _keep_nearest(candidates, k, search.tolerance)
 
 
@@ -177,11 +164,14 @@ def weight_within(
     and a query that is out of reach of the whole corpus may be left out.
     """
     # Wide balls reach most cells, so each query is copied less often if blocks fill whole tasks.
-    layout = _Layout.fit(queries, corpus, BLOCKS_PER_TASK * search.block_points, blocks_per_task=1)
-    cells = layout.cells
+    layout = _Layout.fit(queries, corpus, TASK_POINTS // BLOCK_POINTS * search.block_points)
+    regions = layout.space.regions
+
+    def reach(block: pa.RecordBatch) -> np.ndarray:
+        return as_matrix(block["radii"]).max(axis=1, initial=0)
 
     def plan_visits(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        return _visits(cells, block, as_matrix(block["radii"]).max(axis=1, initial=0))
+        return visits_within(regions, block, reach)
 
     def visit(block: pa.RecordBatch, points: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sides = as_matrix(block["vector"]), as_matrix(points["vector"])
@@ -192,7 +182,7 @@ def weight_within(
 
     query_blocks = layout.blocks(queries.select("point", "vector", "radii"), "queries")
     visits = _map_blocks(query_blocks, plan_visits, _visit_schema("radii array<double>"))
-    pairs = _pair_up(layout.deliver(visits), layout.blocks(corpus, "corpus"))
+    pairs = _pair_up(layout.deliver(visits, reach), layout.blocks(corpus, "corpus"))
     totals = F.array(*(F.sum(F.col("inside")[index]) for index in range(n_radii)))
     partial = _map_blocks(pairs, visit, "point long, inside array<long>")
     return partial.groupBy("point").agg(totals.alias("inside"))

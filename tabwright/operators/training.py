@@ -4,13 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabwright.execution import materialize, partitions_for
+from tabwright.execution import cached, materialize, partitions_for
 from tabwright.operators.stage import FEATURES
 
 VECTOR = "_vector"
 MIN_PARTITION_ROWS = 4_000
-MAX_PARTITION_ROWS = 250_000
+# A partition holds up to 128 MiB of doubles, counting a few more per row than it has features.
+MAX_PARTITION_VALUES = 16 * 1024**2
+ROW_OVERHEAD_VALUES = 8
 
 
 def for_training(df: DataFrame, key: str, keep: Sequence[str] = (), fits: int = 1) -> DataFrame:
@@ -20,10 +23,11 @@ def for_training(df: DataFrame, key: str, keep: Sequence[str] = (), fits: int =
     input files are laid out. It also keeps the preparation out of the plan of every iteration.
     If several ``fits`` will run at once, each needs fewer partitions to keep the cores busy.
     """
-    rows = df.select(key, *keep, FEATURES)
-    sizes = min(fits * MIN_PARTITION_ROWS, MAX_PARTITION_ROWS), MAX_PARTITION_ROWS
-    count = partitions_for(df.sparkSession, rows.count(), *sizes)
-    return materialize(rows.repartition(count, key).sortWithinPartitions(key))
+    with cached(df.select(key, *keep, FEATURES)) as rows:
+        n_rows, width = rows.agg(F.count("*"), F.max(F.size(FEATURES))).first()
+        most = MAX_PARTITION_VALUES // ((width or 0) + ROW_OVERHEAD_VALUES)
+        count = partitions_for(n_rows, min(fits * MIN_PARTITION_ROWS, most), most)
+        return materialize(rows.repartition(count, key).sortWithinPartitions(key))
 
 
 def with_vector(df: DataFrame) -> DataFrame:

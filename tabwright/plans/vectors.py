@@ -11,6 +11,8 @@ from tabwright.sources.tables import read_table
 
 WIDTH = 64
 NEIGHBOURS = 12
+# In 64 dimensions a query visits nearly every block, so blocks are made large: 32 MiB.
+SEARCH = Search(tolerance=1e-12, block_points=65_536)
 
 
 def vector_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,4 +28,4 @@ def vector_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
         .where((F.array_size("embedding") == WIDTH) & complete)
         .select("vec_id", F.col("embedding").cast("array<double>"))
     )
-    return neighbour_graph(vectors, "vec_id", "embedding", NEIGHBOURS, Search(tolerance=1e-12))
+    return neighbour_graph(vectors, "vec_id", "embedding", NEIGHBOURS, SEARCH)

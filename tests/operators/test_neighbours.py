@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tabwright.operators.neighbours import cells, distances
+from tabwright.operators.neighbours import cells, distances, space
 from tabwright.operators.neighbours.points import APPROXIMATE, Search
 from tabwright.operators.neighbours.rows import neighbour_graph, with_neighbours
 from tests.helpers import all_distances, feature_table, rows_of
@@ -34,8 +34,15 @@ def test_exact_neighbours_equal_brute_force(spark, shape):
     assert rows_of(graph) == brute_graph(SHAPES[shape], 6)
 
 
-def test_search_stays_exact_when_cells_have_to_be_sharded(spark, monkeypatch):
-    monkeypatch.setattr(cells, "MAX_DEPTH", 1)
+def test_cells_stay_small_when_they_are_cut_in_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(space, "LEVEL_DEPTH", 2)
+    points = feature_table(spark, RANDOM.lognormal(size=(20_000, 3))).toDF("point", "vector")
+    sizes = space.Space.fit(points, 20_000, 32).assign(points).groupBy("cell").count().collect()
+    assert len(sizes) == 32 and max(size for _, size in sizes) < 1.7 * 20_000 / 32
+
+
+def test_search_stays_exact_when_cells_are_cut_in_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(space, "LEVEL_DEPTH", 2)
     df = feature_table(spark, SHAPES["cloud"])
     graph = neighbour_graph(df, "id", "features", 6, SMALL_BLOCKS)
     assert rows_of(graph) == brute_graph(SHAPES["cloud"], 6)

@@ -32,9 +32,9 @@ def test_collect_bounded_fails_instead_of_truncating(spark):
         execution.collect_bounded(spark.range(4), 3, "rows")
 
 
-def test_partitions_grow_with_the_rows(spark):
-    assert execution.partitions_for(spark, 10, 100, 1_000) == 2
-    assert 0 <= execution.partitions_for(spark, 10**9, 100, 1_000) - 10**6 < 8
+def test_partitions_grow_with_the_rows():
+    assert execution.partitions_for(10, 100, 1_000) == 2
+    assert 0 <= execution.partitions_for(10**9, 100, 1_000) - 10**6 < 8
 
 
 def test_concurrent_work_keeps_order_and_reports_failures(spark):
@@ -47,3 +47,9 @@ def test_cached_tables_are_released(spark):
     with execution.cached(spark.range(5)) as df:
         assert df.is_cached
     assert not df.is_cached
+
+
+def test_a_materialized_table_and_its_source_outlive_their_shuffle(spark):
+    counts = spark.range(100).selectExpr("id % 3 AS rest").groupBy("rest").count()
+    stored = execution.materialize(counts)
+    assert sorted(stored.collect()) == sorted(counts.collect()) == [(0, 34), (1, 33), (2, 33)]
