@@ -3,12 +3,11 @@
 Trees and forests use MLlib's regressors on the 0/1 label. The variance of such a label is half its
 Gini impurity, so the splits are Gini splits and a leaf predicts its share of positives. MLlib's
 classifiers would also merge sibling leaves of the same class, which coarsens the probabilities.
-
-Depth limits bound the size of a model and the number of passes, however large the table is.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -23,10 +22,14 @@ from pyspark.sql import functions as F
 
 from tabwright.execution import shared_folder, small_table
 from tabwright.operators.classifiers.outputs import with_prediction
-from tabwright.operators.stage import Learner, Stage
+from tabwright.operators.stage import FEATURES, Learner, Stage
 from tabwright.operators.training import VECTOR, with_vector
 
 LEAF = "leaf"
+# The deepest tree that MLlib grows.
+FULL_DEPTH = 30
+FOREST_DEPTHS = (6, 9, 13, 18, 24, FULL_DEPTH)
+TRIAL_TREES = 24
 _OUTPUT = "_output"
 
 
@@ -77,10 +80,10 @@ def _fit_trees(learner: Estimator, df: DataFrame, label: str, seed: int) -> Tree
 
 @dataclass
 class DecisionTree(Learner):
-    """One unpruned Gini tree."""
+    """One fully grown Gini tree. Its size follows the table's, unless ``min_leaf_rows`` is raised."""
 
     label: str
-    max_depth: int = 12
+    max_depth: int = FULL_DEPTH
     min_leaf_rows: int = 1
     max_bins: int = 64
     seed: int = 42
@@ -101,21 +104,38 @@ class RandomForest(Learner):
     """Gini trees on bootstrap samples.
 
     Each split chooses among ``split_features`` features, by default the square root of all.
+    Without a ``max_depth``, it is chosen by ``with_depth_for``.
     """
 
     label: str
     trees: int = 100
     split_features: int | None = None
-    max_depth: int = 6
+    max_depth: int | None = None
     max_bins: int = 32
     seed: int = 42
 
+    def with_depth_for(self, df: DataFrame) -> "RandomForest":
+        """Deepen a small trial forest for as long as its Brier score on held-out rows improves."""
+        if self.max_depth is not None:
+            return self
+        # Equal rows are held out together, so that memorising them earns nothing.
+        held_out = F.pmod(F.hash(F.col(FEATURES).cast("array<float>")), F.lit(4)) == 0
+        squared_error = F.avg((F.col("probability") - F.col(self.label)) ** 2)
+        chosen, least_error = FOREST_DEPTHS[0], math.inf
+        for depth in FOREST_DEPTHS:
+            trial = replace(self, trees=TRIAL_TREES, max_depth=depth).fit(df.where(~held_out))
+            error = trial.transform(df.where(held_out)).agg(squared_error).first()[0]
+            if error is None or error >= least_error - 1e-9:
+                break
+            chosen, least_error = depth, error
+        return replace(self, max_depth=chosen)
+
     def _fit(self, df: DataFrame) -> TreeModel:
         learner = _ForestRegressor(
             predictionCol=_OUTPUT,
             numTrees=self.trees,
             featureSubsetStrategy=str(self.split_features or "sqrt"),
-            maxDepth=self.max_depth,
+            maxDepth=self.with_depth_for(df).max_depth,
             maxBins=self.max_bins,
             cacheNodeIds=True,
         )

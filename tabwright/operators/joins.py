@@ -1,7 +1,7 @@
 """Joins to a table with one row per key that stay balanced when a few keys hold most rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +30,16 @@ def never_broadcast(df: DataFrame) -> DataFrame:
 
 def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``details`` by broadcast if it measures small enough, and else with salt."""
-    if fits_broadcast(details):
-        return facts.join(F.broadcast(details), list(keys), "left")
-    return salted_join(facts, details, keys)
+    return lookup_strategy(details)(facts, details, keys)
+
+
+def lookup_strategy(details: DataFrame) -> Callable[..., DataFrame]:
+    """The join that ``lookup`` would choose, for callers who look up one table several times."""
+    return _broadcast_join if fits_broadcast(details) else salted_join
+
+
+def _broadcast_join(facts: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return facts.join(F.broadcast(details), list(keys), "left")
 
 
 def salted_join(
@@ -60,9 +67,10 @@ def salted_join(
     def with_salt_count(df: DataFrame) -> DataFrame:
         return df.select("*", key_hash).join(hot_keys, "_key_hash", "left").drop("_key_hash")
 
-    # The salt comes from the row's content, so a retried task sends each row to the same place.
-    # Rows that are equal throughout share a salt, and are left to Spark's adaptive skew join.
-    dealt = with_salt_count(facts).withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
+    # The salt comes from the row's content and its partition, so a retried task sends each row to
+    # the same place, and rows that are equal throughout are still dealt out.
+    salt = F.pmod(F.xxhash64("*", F.spark_partition_id()), salts)
+    dealt = with_salt_count(facts).withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     copied = with_salt_count(details).withColumn("_salt", every_salt).drop("_salts")
     joined = dealt.drop("_salts").join(never_broadcast(copied), [*keys, "_salt"], "left")

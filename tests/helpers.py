@@ -89,6 +89,19 @@ def pairwise_auc(labels: np.ndarray, scores: np.ndarray) -> float:
     return float(np.mean((gaps > 0) + (gaps == 0) / 2))
 
 
+def assert_roc_curve(curve, labels, scores) -> None:
+    """A pandas table of points in order must be the curve of these scores, by its definition."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    thresholds = np.append(np.nan, np.unique(scores)[::-1])
+    np.testing.assert_array_equal(curve["point"], np.arange(len(thresholds)))
+    np.testing.assert_allclose(curve["threshold"], thresholds, atol=1e-9)
+    for label, count, rate in ((0, "fp", "fpr"), (1, "tp", "tpr")):
+        reached = scores[labels == label] >= thresholds[:, None]
+        np.testing.assert_array_equal(curve[count], reached.sum(axis=1))
+        np.testing.assert_allclose(curve[rate], reached.mean(axis=1))
+    np.testing.assert_allclose(curve["roc_auc"], pairwise_auc(labels, scores))
+
+
 def brute_trustworthiness(original: np.ndarray, embedded: np.ndarray, k: int = 12) -> float:
     """Trustworthiness by its definition, for rows in key order."""
     n, penalty = len(original), 0
