@@ -17,13 +17,16 @@ from tabwright.plans.creatures import run_creature_roster
 from tabwright.plans.scores import start_score_monitor
 from tabwright.plans.wine.structure import run_wine_structure
 from tabwright.session import build_session
-from tabwright.sources.runs import RunFolder
+from tabwright.sources.runs import JobRun
+from tabwright.sources.tables import Source
 
 
-def train_churn_model(spark: SparkSession, source: str, output: str) -> None:
+def train_churn_model(spark: SparkSession, source: str | Source, output: str) -> None:
     """Fit the model that scores the subscriber feed, and save it as <output>/models/churn."""
-    model = feed.fit_churn_model(load_subscribers(spark, source))
-    RunFolder(spark, output).write_model(feed.CHURN_MODEL, model)
+    run = JobRun(spark, output)
+    subscribers = load_subscribers(spark, run.quarantining(source))
+    run.write_model(feed.CHURN_MODEL, feed.fit_churn_model(subscribers))
+    run.finish()
 
 
 BATCH_JOBS: dict[str, Callable] = {
@@ -53,6 +56,9 @@ def _parser() -> argparse.ArgumentParser:
         if name in STREAMS:
             interval = "keep running with this trigger, such as '1 minute'; else catch up and stop"
             command.add_argument("--interval", help=interval)
+        else:
+            multi_line = "quoted CSV fields may span lines; each file is then read by one task"
+            command.add_argument("--multi-line", action="store_true", help=multi_line)
         if job is feed.start_churn_risk:
             command.add_argument("--model-path", required=True, help="saved by churn-model")
     return parser
@@ -65,6 +71,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"tabwright {name}")
     if name in STREAMS:
         STREAMS[name](spark, **arguments).awaitTermination()
-    elif (result := BATCH_JOBS[name](spark, **arguments)) is not None:
+        return
+    source = Source(arguments["source"], arguments["multi_line"])
+    if (result := BATCH_JOBS[name](spark, source, arguments["output"])) is not None:
         figures = {c: format_metric(F.col(c), 4) for c in columns_of(result, FractionalType)}
         result.withColumns(figures).show(truncate=False)

@@ -1,20 +1,23 @@
 """The table of tissue samples, and the two forms of its twelve screening features."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
 
 from tabwright.functions.categories import as_factor, recode
-from tabwright.functions.columns import columns_of, require_columns
+from tabwright.functions.columns import column, columns_of, require_columns
+from tabwright.operators.encode import OrdinalEncoder
 from tabwright.operators.prepare import (
     Assemble,
     MedianImputer,
     Ratios,
     Standardizer,
     coerce_numbers,
+    promote_numeric,
 )
 from tabwright.operators.sampling import (
     Quota,
@@ -25,7 +28,7 @@ from tabwright.operators.sampling import (
 )
 from tabwright.operators.stage import FEATURES
 from tabwright.operators.training import for_training
-from tabwright.sources.tables import read_source, table_path
+from tabwright.sources.tables import Source, read_source, table_path
 
 KEY = "row_id"
 SAMPLE_NUMBER = "sample_code_number"
@@ -49,7 +52,7 @@ def recoded_class() -> Column:
     return recode(F.col(CLASS_CODE), {2: 0, 4: 1}, keep_others=True)
 
 
-def read_samples(spark: SparkSession, source: str) -> DataFrame:
+def read_samples(spark: SparkSession, source: str | Source) -> DataFrame:
     """Read the raw sample table or its headered CSV, which must have the class column."""
     types = {CLASS_CODE: "int", **dict.fromkeys(GRADES, "double")}
     raw = read_source(spark, source, KEY, types, aliases={"class": CLASS_CODE})
@@ -62,12 +65,19 @@ def grade_columns(samples: DataFrame) -> list[str]:
     return columns_of(samples, NumericType, exclude=(KEY, SAMPLE_NUMBER, CLASS_CODE, LABEL))
 
 
-def clean_samples(raw: DataFrame) -> DataFrame:
-    """The key, ``malignant`` as 0, 1 or null, and the grades as finite doubles or null."""
+def clean_samples(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The key, ``malignant`` as 0, 1 or null, the grades as finite doubles or null, and ``keep``."""
     known = {*GRADES, *grade_columns(raw)}
     grades = [name for name in raw.columns if name in known]
     label = as_factor(recoded_class(), levels=(0, 1)).alias(LABEL)
-    return coerce_numbers(raw.select(KEY, label, *grades), grades)
+    return coerce_numbers(raw.select(KEY, label, *map(column, [*grades, *keep])), grades)
+
+
+def clean_samples_with_texts(raw: DataFrame) -> DataFrame:
+    """Also use further text columns: as grades if they hold only numbers, else as categories."""
+    known = (KEY, SAMPLE_NUMBER, CLASS_CODE, LABEL, *GRADES)
+    promoted = promote_numeric(raw, exclude=known)
+    return clean_samples(promoted, keep=columns_of(promoted, StringType, exclude=known))
 
 
 def load_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +90,14 @@ def raw_ratio_steps(grades: list[str]) -> list:
     return [MedianImputer(grades), ratios, Standardizer(grades), Assemble(grades + ratios.names)]
 
 
-def z_score_steps(grades: list[str]) -> list:
-    """Fill with medians, scale the grades by sample sd, and take ratios of the z-scores."""
+def z_score_steps(grades: list[str], categories: list[str]) -> list:
+    """Fill with medians, scale the grades by sample sd, and take ratios of the z-scores.
+
+    Categories become their ordinal codes, unscaled.
+    """
     ratios, scaler = Ratios.of_neighbours(grades), Standardizer(grades, sample_sd=True)
-    return [MedianImputer(grades), scaler, ratios, Assemble(grades + ratios.names)]
+    features = Assemble(grades + categories + ratios.names)
+    return [MedianImputer(grades), scaler, ratios, OrdinalEncoder(categories), features]
 
 
 @dataclass(frozen=True)
@@ -101,7 +115,8 @@ class Prepared:
 
     @classmethod
     def with_z_scores(cls, samples: DataFrame) -> "Prepared":
-        preparation = Pipeline(stages=z_score_steps(grade_columns(samples))).fit(samples)
+        steps = z_score_steps(grade_columns(samples), columns_of(samples, StringType))
+        preparation = Pipeline(stages=steps).fit(samples)
         return cls(preparation, preparation.transform(samples), ceiling_quota)
 
     @property

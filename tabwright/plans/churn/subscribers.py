@@ -9,7 +9,7 @@ from tabwright.functions.categories import recode
 from tabwright.functions.columns import columns_of, require_columns
 from tabwright.operators.prepare import clean_strings, coerce_numbers
 from tabwright.sources.csv import read_back, write_csv
-from tabwright.sources.tables import read_source, table_path
+from tabwright.sources.tables import Source, read_source, table_path
 
 KEY = "row_id"
 FEED_KEY = "feed_id"
@@ -54,7 +54,7 @@ def clean_records(raw: DataFrame) -> DataFrame:
     return cleaned.withColumn(LABEL, recode(F.col(LABEL), {"Yes": 1, "No": 0}))
 
 
-def load_subscribers(spark: SparkSession, source: str) -> DataFrame:
+def load_subscribers(spark: SparkSession, source: str | Source) -> DataFrame:
     """Read and clean the subscriber table or its headered CSV."""
     texts = (CUSTOMER, LABEL, *CATEGORIES)
     types = dict.fromkeys(texts, "string") | dict.fromkeys(NUMERIC, "double")

@@ -11,11 +11,11 @@ from tabwright.functions.categories import recode
 from tabwright.functions.columns import require_columns
 from tabwright.functions.numeric import ceil_divide, net_amount, scale_by_category
 from tabwright.functions.text import format_label, join_names
-from tabwright.operators.joins import lookup
+from tabwright.operators.joins import lookup_strategy
 from tabwright.operators.ordering import number_rows, top_with_ties
 from tabwright.operators.profile import total
-from tabwright.sources.runs import RunFolder
-from tabwright.sources.tables import read_source, read_table, table_path
+from tabwright.sources.runs import JobRun
+from tabwright.sources.tables import Source, read_source, read_table, table_path
 
 KEY = "creature_id"
 STATS = ("hp", "attack", "defense", "speed")
@@ -72,10 +72,10 @@ def decide(pairs: DataFrame) -> DataFrame:
 
 def decide_matchups(matchups: DataFrame, creatures: DataFrame) -> DataFrame:
     """The outcome of every requested pair. One popular creature does not unbalance the joins."""
-    pairs = matchups
+    fighters = creatures.select(KEY, _fighter().alias("fighter"))
+    pairs, look_up = matchups, lookup_strategy(fighters)
     for side in ("left", "right"):
-        fighters = creatures.select(F.col(KEY).alias(f"{side}_id"), _fighter().alias(side))
-        pairs = lookup(pairs, fighters, [f"{side}_id"])
+        pairs = look_up(pairs, fighters.toDF(f"{side}_id", side), [f"{side}_id"])
     return decide(pairs).select(
         *matchups.columns,
         "left_damage",
@@ -141,15 +141,15 @@ def _first_rows(creatures: DataFrame, count: int) -> Column:
     return first.agg(F.sort_array(F.collect_list(_fighter()))).scalar()
 
 
-def run_creature_roster(spark: SparkSession, source: str, output: str) -> DataFrame:
+def run_creature_roster(spark: SparkSession, source: str | Source, output: str) -> DataFrame:
     """Write all names grouped by type, and return a one-row summary of the roster.
 
     The summary names the first five Fire creatures and decides the fourth against the seventh.
     """
     types = {"name": "string", "type_1": "string", **dict.fromkeys(STATS, "int")}
-    creatures = read_source(spark, source, KEY, types)
+    run = JobRun(spark, output)
+    creatures = read_source(spark, run.quarantining(source), KEY, types)
     require_columns(creatures, [KEY, *types])
-    run = RunFolder(spark, output)
     run.write_table("type_members", type_members(creatures))
 
     fire = _first_rows(creatures.where(F.col("type_1") == "Fire"), EXAMPLES)
@@ -165,6 +165,7 @@ def run_creature_roster(spark: SparkSession, source: str, output: str) -> DataFr
     decided = decide(materialize(roster).withColumns(sides))
     summary = decided.select("n_creatures", "n_types", "fire_examples", *names)
     run.write_report("summary", summary)
+    run.finish()
     return summary
 
 

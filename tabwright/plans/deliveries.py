@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tabwright.execution import scratch_folder
 from tabwright.functions.categories import recode
+from tabwright.functions.text import null_tokens, to_boolean, to_whole_number
 from tabwright.operators.prepare import coerce_numbers
+from tabwright.plans import creatures
 from tabwright.plans.cells import samples
 from tabwright.plans.churn import subscribers
 from tabwright.plans.wine import measures
@@ -20,7 +22,8 @@ logger = logging.getLogger(__name__)
 LABEL_COLUMNS = {"cells": samples.CLASS_CODE, "churn": subscribers.LABEL, "wine": measures.QUALITY}
 
 
-def _deliveries(spark: SparkSession, data_dir: str, folder: str | None = None) -> Deliveries:
+def read_deliveries(spark: SparkSession, data_dir: str, folder: str | None = None) -> Deliveries:
+    """The delivered files of one folder, or of all."""
     lines = read_table(spark, data_dir, "export_lines")
     return Deliveries(lines.where(F.col("folder") == folder) if folder else lines)
 
@@ -30,7 +33,7 @@ def csv_file_validation(spark: SparkSession, data_dir: str, output: str | None =
 
     The rejected lines are set aside, with their file and the reason, in the table 'quarantine'.
     """
-    deliveries = _deliveries(spark, data_dir)
+    deliveries = read_deliveries(spark, data_dir)
     run = RunFolder(spark, output or scratch_folder(spark, "delivery-check"))
     rejected = run.write_table("quarantine", deliveries.rejected_lines())
     label = recode(F.col("folder"), LABEL_COLUMNS)
@@ -40,17 +43,25 @@ def csv_file_validation(spark: SparkSession, data_dir: str, output: str | None =
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line that is not a record, with the reason, for its sender to repair."""
-    return _deliveries(spark, data_dir).rejected_lines()
+    return read_deliveries(spark, data_dir).rejected_lines()
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and types of each file's columns, inferred from all of their values."""
-    return _deliveries(spark, data_dir).infer_schemas()
+    return read_deliveries(spark, data_dir).infer_schemas()
 
 
 def csv_numeric_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns hold nothing but unsigned numbers, with the count and total of those."""
-    return _deliveries(spark, data_dir).promote_numbers()
+    return read_deliveries(spark, data_dir).promote_numbers()
+
+
+def report_refused_tissue_files(deliveries: Deliveries, run: RunFolder) -> None:
+    """List the files without the class column in the report 'refused_files'."""
+    refused = deliveries.files_without(samples.CLASS_CODE)
+    run.write_report("refused_files", refused)
+    if not refused.isEmpty():
+        logger.warning("Files without a class column were refused; see %s", run.path)
 
 
 def cell_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,12 +69,9 @@ def cell_csv_load(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Files without the class column are refused, and listed in the report 'refused_files'.
     """
-    deliveries = _deliveries(spark, data_dir, "cells")
+    deliveries = read_deliveries(spark, data_dir, "cells")
     run = RunFolder(spark, output or scratch_folder(spark, "tissue-load"))
-    refused = deliveries.files_without(samples.CLASS_CODE)
-    run.write_report("refused_files", refused)
-    if not refused.isEmpty():
-        logger.warning("Files without a class column were refused; see %s", run.path)
+    report_refused_tissue_files(deliveries, run)
     columns = [*samples.GRADES, samples.CLASS_CODE]
     records = coerce_numbers(deliveries.records(columns, required=samples.CLASS_CODE), columns)
     return records.withColumn("class_recoded", samples.recoded_class()).drop(samples.CLASS_CODE)
@@ -73,7 +81,7 @@ def churn_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscriber files as one typed table, cleaned like the subscriber table itself."""
     features = [*subscribers.NUMERIC, *subscribers.CATEGORIES]
     columns = [subscribers.CUSTOMER, *features, subscribers.LABEL]
-    records = _deliveries(spark, data_dir, "churn").records(columns)
+    records = read_deliveries(spark, data_dir, "churn").records(columns)
     # Inside a struct, a record's origin is safe from the cleaning of numbers and text.
     packed = records.select(F.struct("line_id", "file_name").alias("origin"), *columns)
     return subscribers.clean_records(packed).select("origin.*", *columns)
@@ -82,4 +90,15 @@ def churn_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def wine_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wine files as one typed table. Quality is null for files that lack it."""
     columns = [*measures.MEASURES, measures.QUALITY]
-    return coerce_numbers(_deliveries(spark, data_dir, "wine").records(columns), columns)
+    return coerce_numbers(read_deliveries(spark, data_dir, "wine").records(columns), columns)
+
+
+def creature_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster files as one typed table. A mistyped figure or flag is null; its record stays."""
+    readers = {
+        **dict.fromkeys(("name", "type_1"), lambda text: null_tokens(text, ("", "NA", "N/A", "NaN"))),
+        **dict.fromkeys(creatures.STATS, to_whole_number),
+        "legendary": to_boolean,
+    }
+    records = read_deliveries(spark, data_dir, "creatures").records(list(readers))
+    return records.withColumns({name: read(F.col(name)) for name, read in readers.items()})

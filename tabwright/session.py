@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down plans over wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM does not compile longer methods, and wide projections would run in its interpreter.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -21,15 +23,6 @@ def set_default(spark: SparkSession, setting: str, value: str) -> None:
         spark.conf.set(setting, value)
 
 
-def prepare_for_wide_tables(spark: SparkSession) -> SparkSession:
-    """Have Spark split up generated methods that are too long for the JVM to compile.
-
-    Wide projections exceed that limit, and would otherwise run in the bytecode interpreter.
-    """
-    set_default(spark, "spark.sql.codegen.hugeMethodLimit", "8000")
-    return spark
-
-
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
@@ -37,7 +30,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     if spark.sparkContext.master.startswith("local"):
         cores = spark.sparkContext.defaultParallelism
         set_default(spark, "spark.sql.shuffle.partitions", str(cores))
-    return prepare_for_wide_tables(spark)
+    return spark
 
 
 def local_session(name: str, cores: int = 8, memory: str = "6g") -> SparkSession:

@@ -1,6 +1,8 @@
 """Headered, comma-separated UTF-8 files, with types inferred from all of their values."""
 
+import csv
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +11,13 @@ from pyspark.sql.types import StructType
 
 from tabwright.functions.categories import first_match
 from tabwright.functions.columns import column
-from tabwright.functions.text import DECIMAL_PATTERN, MISSING_TOKENS, null_tokens, to_number
+from tabwright.functions.text import (
+    DECIMAL_PATTERN,
+    MISSING_TOKENS,
+    null_tokens,
+    to_number,
+    to_whole_number,
+)
 from tabwright.operators.ordering import number_in_file_order
 
 DIALECT = {"header": True, "quote": '"', "escape": '"'}
@@ -19,6 +27,39 @@ CSV_MISSING_TOKENS = (*MISSING_TOKENS, "NaN")
 _BIGINT, _DOUBLE, _BOOLEAN = 1, 2, 4
 _TYPE_NAMES = {_BIGINT: "bigint", _DOUBLE: "double", _BOOLEAN: "boolean"}
 
+# A field is wholly quoted, with inner quotes doubled, or holds neither quote nor comma.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
+# Receives the lines that are not records, with the columns of REJECTED_LINES.
+Quarantine = Callable[[DataFrame], object]
+REJECTED_LINES = "file_name string, line_text string, reason string"
+
+
+def split_fields(line: Column) -> Column:
+    """The unquoted values of a CSV line, or null if its quoting is malformed.
+
+    It is a generator of one row, which keeps Spark from pushing filters below the split and so from
+    repeating it.
+    """
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    values = F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(_LINE), F.transform(fields, unquoted)
+    )
+    return F.explode_outer(F.array(values))
+
+
+def rejection_reason(fields: Column, width: Column | int) -> Column:
+    """Why a split line is not a record of ``width`` fields; null if it is one."""
+    return F.when(fields.isNull(), "malformed quoting").when(
+        F.array_size(fields) != width, "wrong number of fields"
+    )
+
 
 def inferred_type(text: Column) -> Column:
     """Aggregate: the narrowest type that all non-null texts fit, or 'string'."""
@@ -38,13 +79,33 @@ def _parse(text: Column, kind: str) -> Column:
         return to_number(text)
     if kind in ("int", "bigint"):
         # Some tools write the integers of a column with gaps as "7.0".
-        return F.coalesce(text.try_cast(kind), to_number(text).try_cast(kind))
+        return F.coalesce(text.try_cast(kind), to_whole_number(text, kind))
     return text.try_cast(kind)
 
 
-def _has_multi_line_fields(spark: SparkSession, path: str) -> bool:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def _read_line_records(
+    spark: SparkSession, path: str, quarantine: Quarantine | None
+) -> tuple[list[str], DataFrame]:
+    """The headers, and the ``fields`` of each line that is a record."""
+    # With a separator that never occurs, Spark checks and skips the headers and leaves lines whole.
+    whole_lines = {"sep": uuid.uuid4().hex, "quote": "", "escape": "", "enforceSchema": False}
+    lines = spark.read.csv(path, header=True, **whole_lines)
+    if not lines.columns:
+        raise ValueError(f"{path} has no header")
+    headers, text = next(csv.reader(lines.columns)), column(lines.columns[0])
+    checked = lines.select("_metadata", text.alias("line_text"), split_fields(text).alias("fields"))
+    checked = checked.withColumn("reason", rejection_reason(F.col("fields"), len(headers)))
+    rejected = checked.dropna(subset="reason").select("_metadata.file_name", "line_text", "reason")
+    if quarantine:
+        quarantine(rejected)
+    elif example := rejected.first():
+        raise ValueError(f"{example.file_name}: {example.reason} in {example.line_text[:200]!r}")
+    return headers, checked.where(F.col("reason").isNull()).select("_metadata", "fields")
+
+
+def _read_multi_line_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    raw = spark.read.csv(path, **DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return raw.columns, raw.select("_metadata", F.array(*map(column, raw.columns)).alias("fields"))
 
 
 def read_csv(
@@ -54,29 +115,41 @@ def read_csv(
     missing: Sequence[str] = CSV_MISSING_TOKENS,
     position: str | None = None,
     rename: Callable[[str], str] = str,
+    multi_line: bool = False,
+    quarantine: Quarantine | None = None,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with one layout.
+    """Read a CSV file, or a folder of files with one header.
+
+    Headers go through ``rename`` and must then differ. A column has the type that ``types`` gives
+    it, with unreadable values as null, or else the narrowest type that fits. Empty fields are null,
+    and so are the ``missing`` tokens except in columns declared as strings. If the file has no
+    ``position`` column, one is added that numbers the records from 1.
 
-    Headers go through ``rename``. A column has the type that ``types`` gives it, with unreadable
-    values as null, or else the narrowest type that fits. The ``missing`` tokens are null, except in
-    columns declared as strings. If the file has no ``position`` column, one is added that numbers
-    the records from 1. Files are read in parallel splits unless a quoted field spans lines.
+    Each line is one record, and files are read in parallel splits. Lines with bad quoting or the
+    wrong number of fields go to ``quarantine``; without one, they are an error. With ``multi_line``
+    quoted fields may span lines, but a file is then one task and a bad record always an error.
     """
-    multi_line = _has_multi_line_fields(spark, path)
-    raw = spark.read.csv(path, **DIALECT, multiLine=multi_line, enforceSchema=False)
-    texts = {rename(header): column(header) for header in raw.columns}
+    headers, records = (
+        _read_multi_line_records(spark, path)
+        if multi_line
+        else _read_line_records(spark, path, quarantine)
+    )
+    names = [rename(header or f"_c{place}") for place, header in enumerate(headers)]
+    if clashes := [name for name, count in Counter(map(str.lower, names)).items() if count > 1]:
+        raise ValueError(f"Several columns of {path} would be named {clashes}")
+
     kinds = dict(types or {})
     values = {
-        name: text if kinds.get(name) == "string" else null_tokens(text, missing)
-        for name, text in texts.items()
+        name: null_tokens(F.get("fields", place), [""] if kinds.get(name) == "string" else missing)
+        for place, name in enumerate(names)
     }
     if undeclared := [name for name in values if name not in kinds]:
-        found = raw.agg(*(inferred_type(values[name]) for name in undeclared)).first()
+        found = records.agg(*(inferred_type(values[name]) for name in undeclared)).first()
         kinds.update(zip(undeclared, found, strict=True))
     typed = [_parse(value, kinds[name]).alias(name) for name, value in values.items()]
     if position is None or position in values:
-        return raw.select(*typed)
-    return number_in_file_order(raw).select(F.col("row_no").alias(position), *typed)
+        return records.select(*typed)
+    return number_in_file_order(records).select(F.col("row_no").alias(position), *typed)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

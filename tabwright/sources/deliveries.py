@@ -13,18 +13,14 @@ from pyspark.sql import functions as F
 from tabwright.execution import materialize
 from tabwright.functions.columns import named
 from tabwright.functions.numeric import finite
-from tabwright.functions.text import null_tokens
+from tabwright.functions.text import looks_unsigned, null_tokens
 from tabwright.operators.joins import lookup
 from tabwright.operators.ordering import number_in_file_order
 from tabwright.operators.profile import total
-from tabwright.sources.csv import CSV_MISSING_TOKENS, inferred_type
+from tabwright.sources.csv import CSV_MISSING_TOKENS, inferred_type, rejection_reason, split_fields
 
 FILE = ["folder", "file_name"]
 
-# A field is wholly quoted, with inner quotes doubled, or holds neither quote nor comma.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Turn the files in the subfolders of ``path`` into a table of lines."""
@@ -35,19 +31,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("row_no", *FILE, "value").toDF("line_id", *FILE, "line_text")
 
 
-def split_fields(line: Column) -> Column:
-    """The unquoted values of a CSV line, or null if its quoting is malformed."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_LINE), F.transform(fields, unquoted)
-    )
-
-
 class Deliveries:
     """Delivered files. Empty lines are ignored, and a file's first other line is its header.
 
@@ -75,16 +58,13 @@ class Deliveries:
         """The lines after the headers, with their ``fields`` and the ``reason`` to reject them."""
         width = F.array_size("header").alias("width")
         files = self.files.select(*FILE, "header_id", width, *named(per_file))
-        reason = (
-            F.when(F.col("width").isNull(), "malformed header")
-            .when(F.col("fields").isNull(), "malformed quoting")
-            .when(F.array_size("fields") != F.col("width"), "wrong number of fields")
+        reason = F.when(F.col("width").isNull(), "malformed header").otherwise(
+            rejection_reason(F.col("fields"), F.col("width"))
         )
-        # The explode keeps Spark from pushing filters below the split, and so from repeating it.
         return (
             lookup(self._lines, files, FILE)
             .where(~F.col("line_id").eqNullSafe(F.col("header_id")))
-            .withColumn("fields", F.explode_outer(F.array(split_fields(F.col("line_text")))))
+            .withColumn("fields", split_fields(F.col("line_text")))
             .withColumn("reason", reason)
         )
 
@@ -126,6 +106,25 @@ class Deliveries:
             .select("line_id", "file_name", *values)
         )
 
+    def long_records(self, label: str) -> DataFrame:
+        """One row per record and header field, of the files that have the column ``label``.
+
+        It has the field's ``position`` from 1, ``column_name`` and ``value``, and the record's label.
+        """
+        label_at = F.array_position("header", label).cast("int")
+        records = self._checked(header=F.col("header"), label_at=label_at)
+        records = records.where((F.col("label_at") > 0) & F.col("reason").isNull())
+        own_label = F.get("fields", F.col("label_at") - 1).alias(label)
+        cells = F.posexplode(F.arrays_zip("header", "fields")).alias("index", "cell")
+        return records.select(*FILE, "line_id", own_label, cells).select(
+            *FILE,
+            "line_id",
+            label,
+            (F.col("index") + 1).alias("position"),
+            F.col("cell.header").alias("column_name"),
+            F.col("cell.fields").alias("value"),
+        )
+
     def _per_column(self, missing: Sequence[str], **figures: Column) -> DataFrame:
         """Aggregate ``value`` per file and header field. Figures are null without records."""
         cells = (
@@ -151,7 +150,7 @@ class Deliveries:
 
     def promote_numbers(self) -> DataFrame:
         """Per column, whether it holds only digits and points and, if so, its count and total."""
-        plain = F.col("value").rlike(r"\A[0-9.]*+\z")
+        plain = looks_unsigned(F.col("value"))
         number = F.when(plain, finite(F.col("value").try_cast("double")))
         columns = self._per_column(
             ("", "NA"), promoted=F.bool_and(plain), n_numbers=F.count(number), total=total(number)

@@ -1,15 +1,20 @@
 """The output folder of a job: CSV reports, Parquet tables and saved models."""
 
+import logging
+import threading
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.execution import map_concurrently
+from tabwright.execution import map_concurrently, small_table
 from tabwright.operators.stage import load_model, save_model
-from tabwright.sources.csv import write_csv
+from tabwright.sources.csv import REJECTED_LINES, write_csv
+from tabwright.sources.tables import Source
+
+logger = logging.getLogger(__name__)
 
 Report = Callable[[DataFrame], DataFrame]
 
@@ -26,7 +31,7 @@ class RunFolder:
 
     def write_report(self, name: str, df: DataFrame) -> None:
         """Write headered CSV, in a single file unless the report is large."""
-        write_csv(df.hint("rebalance"), f"{self.path}/reports/{name}", "overwrite")
+        write_csv(df.hint("rebalance"), self._target(f"reports/{name}"), "overwrite")
 
     def write_reports(self, df: DataFrame, reports: Mapping[str, Report]) -> None:
         """Compute several reports on one table side by side, and write them."""
@@ -38,11 +43,11 @@ class RunFolder:
 
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a table and return the written copy, which later steps should read instead."""
-        df.write.mode("overwrite").parquet(f"{self.path}/tables/{name}")
+        df.write.mode("overwrite").parquet(self._target(f"tables/{name}"))
         return self.table(name)
 
     def write_model(self, name: str, model: MLWritable) -> None:
-        save_model(model, self.model_path(name), replace=True)
+        save_model(model, self._target(f"models/{name}"), replace=True)
 
     def save(self, tables: Mapping[str, DataFrame], models: Mapping[str, MLWritable]) -> None:
         """Write a snapshot, from which work can go on without the source or a new fit."""
@@ -57,3 +62,41 @@ class RunFolder:
 
     def model_path(self, name: str) -> str:
         return f"{self.path}/models/{name}"
+
+    def _target(self, item: str) -> str:
+        return f"{self.path}/{item}"
+
+
+@dataclass(frozen=True)
+class JobRun(RunFolder):
+    """The folder of a whole job, whose CSV ``manifest`` lists the items of one finished run.
+
+    The manifest is emptied before the first item is written and filled after the last, so a folder
+    in which a run died halfway cannot be taken for a result.
+    """
+
+    _items: set[str] = field(default_factory=set, init=False)
+    _rejected: list[DataFrame] = field(default_factory=list, init=False)
+    _lock: threading.Lock = field(default_factory=threading.Lock, init=False)
+
+    def quarantining(self, source: str | Source) -> Source:
+        """The source, with any CSV lines that are not records bound for the table 'quarantine'."""
+        return Source.of(source)._replace(quarantine=self._rejected.append)
+
+    def finish(self) -> None:
+        """Write the quarantine, even if it is empty, and then the manifest."""
+        (rejected,) = self._rejected or [small_table(self.spark, [], REJECTED_LINES)]
+        if count := self.write_table("quarantine", rejected).count():
+            logger.warning("%d lines are not records; see %s/tables/quarantine", count, self.path)
+        self._write_manifest()
+
+    def _target(self, item: str) -> str:
+        with self._lock:
+            if not self._items:
+                self._write_manifest()
+            self._items.add(item)
+        return super()._target(item)
+
+    def _write_manifest(self) -> None:
+        items = small_table(self.spark, [[item] for item in sorted(self._items)], "item string")
+        write_csv(items.coalesce(1), f"{self.path}/manifest", "overwrite")

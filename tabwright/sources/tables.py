@@ -1,12 +1,24 @@
 """Finding the input of a query or a job."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions.columns import snake_case
-from tabwright.session import prepare_for_wide_tables
-from tabwright.sources.csv import read_csv
+from tabwright.sources.csv import Quarantine, read_csv
+
+
+class Source(NamedTuple):
+    """A job's input, with the options of ``read_csv`` in case it is CSV."""
+
+    path: str
+    multi_line: bool = False
+    quarantine: Quarantine | None = None
+
+    @classmethod
+    def of(cls, source: "str | Source") -> "Source":
+        return source if isinstance(source, cls) else cls(source)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,7 +28,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a Parquet table of a data folder."""
-    return prepare_for_wide_tables(spark).read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:
@@ -28,7 +40,7 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
 
 def read_source(
     spark: SparkSession,
-    path: str,
+    source: str | Source,
     key: str,
     types: Mapping[str, str],
     aliases: Mapping[str, str] | None = None,
@@ -38,7 +50,7 @@ def read_source(
     CSV headers are put into snake case and then through ``aliases``, so ``MonthlyCharges`` is read
     as ``monthly_charges``. A CSV without the ``key`` column gets each record's position as its key.
     """
-    prepare_for_wide_tables(spark)
+    path, multi_line, quarantine = Source.of(source)
     if not _holds_csv(spark, path):
         return spark.read.parquet(path)
 
@@ -46,4 +58,5 @@ def read_source(
         name = snake_case(header)
         return (aliases or {}).get(name, name)
 
-    return read_csv(spark, path, {key: "bigint", **types}, position=key, rename=rename)
+    options = {"position": key, "rename": rename, "multi_line": multi_line, "quarantine": quarantine}
+    return read_csv(spark, path, {key: "bigint", **types}, **options)

@@ -1,18 +1,27 @@
-"""A Parquet table with one row per key, kept current by a stream."""
+"""A Parquet table with one current row per key, kept up to date by a stream."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabwright.execution import cached
+from tabwright.functions.categories import recode
 from tabwright.session import set_default
 from tabwright.streaming.files import exists, hadoop_path
 
 BUCKET = "bucket"
+PART = "part"
+CHANGES = "changes"
+SNAPSHOTS = ("snapshot_a", "snapshot_b")
+# A file of changes costs a reader about as much as this many bytes, however small it is.
+FILE_COST = 1024**2
+MIN_FILES_TO_COMPACT = 8
+
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 # Keeps state on the executors' disks, so that it may outgrow their memory.
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,10 +29,11 @@ DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """The table ``<folder>/table``. Of the rows of one ``key``, the highest ``version`` stays.
+    """The table ``<folder>/table``. Of the rows of one ``key``, the highest ``version`` counts.
 
-    Rows are stored in ``buckets`` partitions by a hash of ``bucket_by``, part of the key, and a
-    batch rewrites only the partitions it touches. Neither may change once the table exists.
+    Rows are stored in ``buckets`` partitions by a hash of ``bucket_by``, part of the key. Neither
+    may change once the table exists. A batch only appends its changes, and ``read`` resolves the
+    versions. A bucket is compacted once its changes have grown to half of its snapshot.
     """
 
     folder: str
@@ -39,56 +49,74 @@ class UpsertTable:
     def create(self, spark: SparkSession, schema: StructType) -> None:
         """Make an empty table, which can be read at once, unless there already is a table."""
         if not exists(spark, self.path):
-            spark.createDataFrame([], schema).limit(0).write.parquet(f"{self.path}/{BUCKET}=0")
+            empty = spark.createDataFrame([], schema).limit(0)
+            empty.write.parquet(f"{self.path}/{BUCKET}=0/{PART}={CHANGES}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows."""
-        return spark.read.parquet(self.path).drop(BUCKET)
-
-    def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """The current row of each key."""
+        return self._latest(spark.read.parquet(self.path).drop(BUCKET, PART))
+
+    def start(
+        self,
+        changes: DataFrame,
+        interval: str | None = None,
+        enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> StreamingQuery:
         """Upsert a stream, resuming where the last one stopped.
 
         It runs every ``interval``, such as '1 minute', or else until the waiting input is used up.
+        ``enrich`` is applied only to the latest row of each key in a batch.
         """
         spark = changes.sparkSession
-        self.create(spark, changes.schema)
+        self.create(spark, enrich(changes).schema)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         set_default(spark, STATE_STORE_SETTING, DISK_STATE_STORE)
         return (
-            changes.writeStream.foreachBatch(self.merge)
+            changes.writeStream.foreachBatch(lambda rows, _: self.merge(enrich(self._latest(rows))))
             .outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
+    def merge(self, batch: DataFrame) -> None:
         """Apply one batch. Applying it again, even after a crash halfway, gives the same table.
 
-        The new partitions are staged in full before they replace the old ones. A repeated batch
-        publishes that staged copy, because the table itself may have been left half replaced.
+        Compaction replaces the older of a bucket's two snapshots, and only then starts its changes
+        anew. Whatever is being replaced is therefore also stored in another part.
         """
         spark = batch.sparkSession
-        staged = f"{self.folder}/checkpoint/staged/{batch_id}"
-        marker = f"{staged}/_SUCCESS"
-        already_staged = exists(spark, marker)
+        due = self._due_for_compaction(spark)
+        is_due = F.col(BUCKET).isin(list(due))
         bucket = F.pmod(F.hash(*self.bucket_by), F.lit(self.buckets))
         with cached(batch.withColumn(BUCKET, bucket)) as changes:
-            touched = [row[BUCKET] for row in changes.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            if not already_staged:
-                stored = spark.read.schema(changes.schema).parquet(self.path)
-                rows = changes.unionByName(stored.where(F.col(BUCKET).isin(touched)))
-                self._latest(rows).write.mode("overwrite").parquet(staged)
-
-        partitions = spark.read.schema(changes.schema).parquet(staged).hint("rebalance", BUCKET)
-        writer = partitions.write.partitionBy(BUCKET).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        if not already_staged:
-            for own_path in (marker, staged):
-                file_system, location = hadoop_path(spark, own_path)
-                file_system.delete(location, True)
+            self._write(changes.where(~is_due), F.lit(CHANGES), "append")
+            if due:
+                stored = spark.read.parquet(self.path).where(is_due).drop(PART)
+                self._write(self._latest(stored), recode(F.col(BUCKET), due), "overwrite")
+                self._write(changes.where(is_due), F.lit(CHANGES), "overwrite")
+
+    def _due_for_compaction(self, spark: SparkSession) -> dict[int, str]:
+        """The buckets with many changes since their newer snapshot, each with its older one."""
+        file_system, pattern = hadoop_path(spark, f"{self.path}/*/*/*.parquet")
+        sizes, costs, written = Counter(), Counter(), Counter()
+        for file in file_system.globStatus(pattern):
+            bucket, part = (name.split("=")[1] for name in str(file.getPath()).split("/")[-3:-1])
+            place = int(bucket), part
+            sizes[place] += file.getLen()
+            costs[place] += max(file.getLen(), FILE_COST)
+            written[place] = max(written[place], file.getModificationTime())
+        due = {}
+        for bucket in range(self.buckets):
+            older, newer = sorted(((bucket, part) for part in SNAPSHOTS), key=written.__getitem__)
+            limit = max(sizes[newer] / 2, MIN_FILES_TO_COMPACT * FILE_COST)
+            if costs[bucket, CHANGES] >= limit and written[bucket, CHANGES] > written[newer]:
+                due[bucket] = older[1]
+        return due
+
+    def _write(self, rows: DataFrame, part: Column, mode: str) -> None:
+        writer = rows.hint("rebalance", BUCKET).withColumn(PART, part).write.mode(mode)
+        writer.partitionBy(BUCKET, PART).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*rows.columns), F.struct(*self.version))

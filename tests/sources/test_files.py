@@ -8,7 +8,7 @@ from tabwright.plans.cells.samples import clean_samples, read_samples
 from tabwright.plans.churn.subscribers import category_columns, load_subscribers, numeric_columns
 from tabwright.sources.csv import read_back, read_csv, write_csv
 from tabwright.sources.deliveries import Deliveries, read_lines
-from tabwright.sources.runs import RunFolder
+from tabwright.sources.runs import JobRun, RunFolder
 from tests.helpers import read_report, rows_of
 
 
@@ -27,10 +27,34 @@ def test_types_are_inferred_after_missing_tokens_are_removed(spark, tmp_path):
 
 def test_declared_types_win_and_quoted_fields_may_span_lines(spark, tmp_path):
     path = write(tmp_path / "a.csv", 'n,s\n7.0,NA\n?,"two\n""lines"""\n')
-    df = read_csv(spark, path, {"n": "int", "s": "string"}, position="at")
+    df = read_csv(spark, path, {"n": "int", "s": "string"}, position="at", multi_line=True)
     assert rows_of(df) == [(1, 7, "NA"), (2, None, 'two\n"lines"')]
 
 
+def test_every_line_after_an_unclosed_quote_is_loaded_or_quarantined(spark, tmp_path):
+    lines = [f'{n},"a,b"' for n in range(1_000)]
+    bad = {10: '10,"never closed', 500: "500", 999: "999,a,b"}
+    path = write(tmp_path / "a.csv", '"n","s"\n' + "\n".join(bad.get(n, s) for n, s in enumerate(lines)))
+    session, rejected = spark.newSession(), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    records = read_csv(session, path, quarantine=rejected.append)
+    assert rows_of(records) == [(n, "a,b") for n in range(1_000) if n not in bad]
+    assert rows_of(rejected[0], "line_text") == [(line,) for line in bad.values()]
+    assert records.selectExpr("spark_partition_id()").distinct().count() > 3
+    with pytest.raises(ValueError, match="malformed quoting"):
+        read_csv(spark, path)
+
+
+def test_headers_that_would_share_a_name_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="data_gb"):
+        load_subscribers(spark, write(tmp_path / "a.csv", "Data GB,data_gb,churn\n1,2,No\n"))
+
+
+def test_a_fraction_is_no_class_code(spark, tmp_path):
+    path = write(tmp_path / "a.csv", "mitoses,class\n1,2.7\n1,4.9\n1,4.0\n")
+    assert rows_of(read_samples(spark, path), "row_id", "class_code") == [(1, None), (2, None), (3, 4)]
+
+
 def test_positions_follow_the_files_however_they_are_split(spark, tmp_path):
     write(tmp_path / "1.csv", "n\n" + "".join(f"{n}\n" for n in range(1, 200)))
     write(tmp_path / "2.csv", "n\n" + "".join(f"{n}\n" for n in range(200, 3_000)))
@@ -82,3 +106,15 @@ def test_a_rerun_replaces_its_own_items_and_nothing_else(spark, tmp_path):
         run.write_table("ids", spark.range(rows))
     assert len(read_report(tmp_path, "ids")) == run.table("ids").count() == 2
     assert notes.read_text() == "keep"
+
+
+def test_the_manifest_is_empty_until_a_run_has_finished(spark, tmp_path):
+    def manifest():
+        return [item for (item,) in rows_of(read_csv(spark, f"{tmp_path}/manifest"))]
+
+    for name in ("first", "second"):
+        run = JobRun(spark, str(tmp_path))
+        run.write_report(name, spark.range(1))
+        assert manifest() == []
+        run.finish()
+        assert manifest() == [f"reports/{name}", "tables/quarantine"]

@@ -1,5 +1,6 @@
 """Streams must end with the batch result, whatever the arrival order, batches and restarts."""
 
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from tabwright.plans import scores, scores_sql
 from tabwright.plans.churn import feed, feed_sql
 from tabwright.plans.churn.subscribers import churn_clean, clean_records
 from tabwright.sources.tables import read_table
-from tabwright.streaming.upsert import UpsertTable
+from tabwright.streaming.upsert import MIN_FILES_TO_COMPACT, UpsertTable
 from tests.helpers import assert_matches_sql, rows_of
 
 
@@ -72,7 +73,7 @@ def table(spark, tmp_path):
     """An upsert table that holds version 1 of the keys 0 to 9."""
     upserts = UpsertTable(str(tmp_path), ["key"], version=["version"], bucket_by=["key"], buckets=2)
     upserts.create(spark, versions(spark, []).schema)
-    upserts.merge(versions(spark, [(key, 1) for key in range(10)]), batch_id=0)
+    upserts.merge(versions(spark, [(key, 1) for key in range(10)]))
     return upserts
 
 
@@ -82,24 +83,53 @@ def versions(spark, rows):
 
 def test_old_and_repeated_batches_change_nothing(spark, table):
     for _ in range(2):
-        table.merge(versions(spark, [(0, 2), (1, 0), (2, None)]), batch_id=1)
+        table.merge(versions(spark, [(0, 2), (1, 0), (2, None)]))
     assert rows_of(table.read(spark)) == [(0, 2), *((key, 1) for key in range(1, 10))]
-    assert not list(Path(table.folder).glob("checkpoint/staged/*"))
 
 
-def test_a_crash_while_partitions_are_replaced_loses_no_rows(spark, table, monkeypatch):
-    write = DataFrameWriter.parquet
-
-    def crash_halfway(writer, path, *arguments):
-        if path != table.path:
-            return write(writer, path, *arguments)
-        for file in Path(path).glob("*/*.parquet"):
-            file.unlink()
-        raise OSError("the old partitions are gone and the new ones are not in place")
-
-    batch = versions(spark, [(key, 2) for key in range(5)])
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(DataFrameWriter, "parquet", crash_halfway)
-        table.merge(batch, batch_id=1)
-    table.merge(batch, batch_id=1)
-    assert rows_of(table.read(spark)) == [(key, 2 if key < 5 else 1) for key in range(10)]
+def stored_files(table):
+    return {path: path.stat().st_mtime_ns for path in Path(table.path).glob("*/*/*.parquet")}
+
+
+def test_a_small_batch_leaves_the_stored_files_alone(spark, table):
+    table.merge(spark.range(200_000).selectExpr("int(id) AS key", "1 AS version"))
+    before = stored_files(table)
+    table.merge(versions(spark, [(key, 2) for key in range(50)]))
+    after = stored_files(table)
+    assert before.items() <= after.items()
+    assert sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys()) == 50
+    assert rows_of(table.read(spark).groupBy("version").count()) == [(1, 199_950), (2, 50)]
+
+
+@pytest.mark.parametrize("failing_write", [1, 2], ids=["snapshot", "changes"])
+def test_a_crash_during_any_compaction_loses_no_rows(spark, table, monkeypatch, failing_write):
+    write, crashes = DataFrameWriter.parquet, []
+
+    def merge_until_crash(batch):
+        writes = iter(range(3))
+
+        def crash_halfway(writer, path):
+            before = stored_files(table)
+            write(writer, path)
+            if next(writes) == failing_write:
+                for file in stored_files(table).keys() - before.keys():
+                    file.unlink()
+                crashes.append(path)
+                raise OSError("the old files are gone and the new ones are not in place")
+
+        with monkeypatch.context() as patch, suppress(OSError):
+            patch.setattr(DataFrameWriter, "parquet", crash_halfway)
+            table.merge(batch)
+            return True
+        return False
+
+    last = 2 * MIN_FILES_TO_COMPACT + 2
+    for version in range(2, last + 1):
+        batch = versions(spark, [(key, version) for key in (0, 1, 2, 3, 4, 100 + version)])
+        if not merge_until_crash(batch):
+            table.merge(batch)
+    assert len(crashes) >= 2 and len(stored_files(table)) <= 2 * (MIN_FILES_TO_COMPACT + 3)
+    assert rows_of(table.read(spark)) == [
+        *((key, last if key < 5 else 1) for key in range(10)),
+        *((100 + version, version) for version in range(2, last + 1)),
+    ]
