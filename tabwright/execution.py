@@ -52,9 +52,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it survives the loss of executors."""
+    """Compute ``df`` once into the shared folder, where it survives the loss of executors.
+
+    The shuffles that led to it are released at once. Spark would keep them on the executors' disks
+    until its next garbage collection, and a chain of steps would need room for all of them.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    own_plan = df.select("*")
+    stored = own_plan.checkpoint()
+    own_plan._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 @contextmanager
