@@ -80,7 +80,7 @@ def _fit_trees(learner: Estimator, df: DataFrame, label: str, seed: int) -> Tree
 
 @dataclass
 class DecisionTree(Learner):
-    """One fully grown Gini tree. Its size follows the table's, unless ``min_leaf_rows`` is raised."""
+    """One fully grown Gini tree. Raise ``min_leaf_rows`` to bound its size on large tables."""
 
     label: str
     max_depth: int = FULL_DEPTH

@@ -124,7 +124,7 @@ class Dummies(Stage):
         return df.withColumn(FEATURES, F.concat(*parts))
 
     def _features_of(self, source: str, scales: dict[str, tuple[float, float]]) -> Column:
-        off, on = (double_array((bit - mean) / sd for mean, sd in scales.values()) for bit in (0, 1))
+        off, on = (double_array((x - mean) / sd for mean, sd in scales.values()) for x in (0, 1))
         level = F.coalesce(column(source), F.lit(self.modes.get(source)))
         place = F.array_position(string_array(list(scales)), level).cast("int")
         before, after = F.slice(off, 1, place - 1), F.slice(off, place + 1, len(scales))

@@ -11,7 +11,7 @@ ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class Cells:
-    """Space halved ``depth`` times along principal axes. Node ``i`` has children ``2i``, ``2i+1``."""
+    """Space halved ``depth`` times along principal axes. Node i has children 2i and 2i + 1."""
 
     depth: int
     centre: np.ndarray

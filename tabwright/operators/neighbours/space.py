@@ -1,8 +1,8 @@
 """Cutting the space of a table's vectors into any number of cells of similar population.
 
-The first cuts, into regions, come from a collected sample of bounded size. If more cells are needed,
-executors cut each region further from a sample of its own, level by level, and those cuts stay in
-tables. Samples are drawn by a hash of ``point``, so the cells depend on the data alone.
+The first cuts, into regions, come from a collected sample of bounded size. If more cells are
+needed, executors cut each region further from a sample of its own, level by level, and those cuts
+stay in tables. Samples are drawn by a hash of ``point``, so the cells depend on the data alone.
 """
 
 import math

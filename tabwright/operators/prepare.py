@@ -40,7 +40,8 @@ def promote_numeric(df: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     if not texts:
         return df
     verdicts = df.agg(*(F.bool_and(looks_unsigned(column(name))) for name in texts)).first()
-    return coerce_numbers(df, [c for c, fits in zip(texts, verdicts, strict=True) if fits is not False])
+    promoted = [name for name, fits in zip(texts, verdicts, strict=True) if fits is not False]
+    return coerce_numbers(df, promoted)
 
 
 def clean_strings(df: DataFrame) -> DataFrame:

@@ -150,8 +150,8 @@ def approx_describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             "n_distinct": F.hll_sketch_estimate(F.hll_union_agg(part["distinct"])),
         }
 
-    neighbours = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
-    parts = df.withColumn("_neighbours", neighbours).groupBy("_neighbours").agg(*map(sketch, columns))
+    group = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+    parts = df.withColumn("_group", group).groupBy("_group").agg(*map(sketch, columns))
     quartiles = axes(F.col("quartiles"), QUARTILE_NAMES)
     return per_column(parts, columns, figures).select(
         "column_name", "n", "min_value", "max_value", *quartiles, "n_distinct"

@@ -82,7 +82,7 @@ def prepare_deliveries(deliveries: Deliveries) -> DataFrame:
 
 
 def screen_deliveries(deliveries: Deliveries, run: RunFolder) -> DataFrame:
-    """Screen every record, diagnosed or not, with the preparation and classifiers saved in a run."""
+    """Screen every record, diagnosed or not, with a run's saved preparation and classifiers."""
     preparation = run.model("preparation")
     grades = list(preparation.stages[0].values)
     records = _with_label(coerce_numbers(deliveries.records([*grades, CLASS_CODE]), grades))

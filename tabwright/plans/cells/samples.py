@@ -66,7 +66,7 @@ def grade_columns(samples: DataFrame) -> list[str]:
 
 
 def clean_samples(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The key, ``malignant`` as 0, 1 or null, the grades as finite doubles or null, and ``keep``."""
+    """The key, ``malignant`` as 0, 1 or null, grades as finite doubles or null, and ``keep``."""
     known = {*GRADES, *grade_columns(raw)}
     grades = [name for name in raw.columns if name in known]
     label = as_factor(recoded_class(), levels=(0, 1)).alias(LABEL)

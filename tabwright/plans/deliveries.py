@@ -95,8 +95,9 @@ def wine_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def creature_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster files as one typed table. A mistyped figure or flag is null; its record stays."""
+    missing = ("", "NA", "N/A", "NaN")
     readers = {
-        **dict.fromkeys(("name", "type_1"), lambda text: null_tokens(text, ("", "NA", "N/A", "NaN"))),
+        **dict.fromkeys(("name", "type_1"), lambda text: null_tokens(text, missing)),
         **dict.fromkeys(creatures.STATS, to_whole_number),
         "legendary": to_boolean,
     }

@@ -109,7 +109,8 @@ class Deliveries:
     def long_records(self, label: str) -> DataFrame:
         """One row per record and header field, of the files that have the column ``label``.
 
-        It has the field's ``position`` from 1, ``column_name`` and ``value``, and the record's label.
+        It has the field's ``position`` from 1, ``column_name`` and ``value``, and the record's
+        label.
         """
         label_at = F.array_position("header", label).cast("int")
         records = self._checked(header=F.col("header"), label_at=label_at)

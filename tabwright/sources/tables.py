@@ -50,7 +50,7 @@ def read_source(
     CSV headers are put into snake case and then through ``aliases``, so ``MonthlyCharges`` is read
     as ``monthly_charges``. A CSV without the ``key`` column gets each record's position as its key.
     """
-    path, multi_line, quarantine = Source.of(source)
+    path, multi_line, rejects = Source.of(source)
     if not _holds_csv(spark, path):
         return spark.read.parquet(path)
 
@@ -58,5 +58,7 @@ def read_source(
         name = snake_case(header)
         return (aliases or {}).get(name, name)
 
-    options = {"position": key, "rename": rename, "multi_line": multi_line, "quarantine": quarantine}
-    return read_csv(spark, path, {key: "bigint", **types}, **options)
+    types = {key: "bigint", **types}
+    return read_csv(
+        spark, path, types, position=key, rename=rename, multi_line=multi_line, quarantine=rejects
+    )

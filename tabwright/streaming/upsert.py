@@ -116,7 +116,8 @@ class UpsertTable:
 
     def _write(self, rows: DataFrame, part: Column, mode: str) -> None:
         writer = rows.hint("rebalance", BUCKET).withColumn(PART, part).write.mode(mode)
-        writer.partitionBy(BUCKET, PART).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer = writer.partitionBy(BUCKET, PART).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*rows.columns), F.struct(*self.version))

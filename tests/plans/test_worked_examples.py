@@ -19,17 +19,18 @@ def write(folder, table, /, **columns):
 def deliver(tmp_path, folder, **files):
     lines = [(name, line) for name, text in files.items() for line in text.split("\n")]
     names, texts = zip(*lines, strict=True)
-    ids, folders = range(len(lines)), [folder] * len(lines)
-    return write(tmp_path, "export_lines", line_id=ids, folder=folders, file_name=names, line_text=texts)
+    origins = {"line_id": range(len(lines)), "folder": [folder] * len(lines), "file_name": names}
+    return write(tmp_path, "export_lines", **origins, line_text=texts)
 
 
 def test_matchups(spark, tmp_path):
-    figures = {"hp": [50, 80, 9], "attack": [41, 45, 5], "defense": [20, 21, 99], "speed": [5, 5, 1]}
+    figures = dict(hp=[50, 80, 9], attack=[41, 45, 5], defense=[20, 21, 99], speed=[5, 5, 1])
     stats = {name: pa.array(values, pa.int32()) for name, values in figures.items()}
     kinds = {"name": ["a", "b", "c"], "type_1": ["Fire", "Moss", "Rock"]}
     write(tmp_path, "creatures", creature_id=[1, 2, 3], **kinds, **stats)
-    tables = write(tmp_path, "matchups", matchup_id=[1, 2, 3], left_id=[1, 2, 1], right_id=[2, 1, 3])
-    # Fire turns 41 into 61. Both a and b need two hits, so whoever stands left strikes first and wins.
+    sides = {"left_id": [1, 2, 1], "right_id": [2, 1, 3]}
+    tables = write(tmp_path, "matchups", matchup_id=[1, 2, 3], **sides)
+    # Fire turns 41 into 61. Both a and b need two hits, so the left one, who strikes first, wins.
     columns = ("matchup_id", "left_damage", "right_damage", "winner_name", "hits")
     assert rows_of(creatures.matchup_winners(spark, tables), *columns) == [
         (1, 40, 25, "a", 2),
@@ -63,7 +64,8 @@ def test_inference_and_promotion(spark, tmp_path):
 
 
 def test_roster_files(spark, tmp_path):
-    text = 'hp,name,legendary,hp,attack,x\n4.0, a ,TRUE ,9,1e1,\n2.5,"NaN",1,9,3e9,\n -5, ,fAlse,9,1d,\n1'
+    text = "hp,name,legendary,hp,attack,x\n4.0, a ,TRUE ,9,1e1,\n"
+    text += '2.5,"NaN",1,9,3e9,\n -5, ,fAlse,9,1d,\n1'
     loaded = deliveries.creature_csv_load(spark, deliver(tmp_path, "creatures", f=text))
     assert rows_of(loaded) == [
         (1, "f", " a ", None, 4, 10, None, None, True),
@@ -76,7 +78,8 @@ def test_delivered_tissue_files_are_prepared_each_on_its_own(spark, tmp_path):
     tables = deliver(
         tmp_path,
         "cells",
-        a="sample_code_number,size,dots,site,flat,class_code\n7,1,1.2.3,b,3.3,2\n7,NaN,10,,3.3,4\n7,3,30,NA,,9",
+        a="sample_code_number,size,dots,site,flat,class_code\n"
+        "7,1,1.2.3,b,3.3,2\n7,NaN,10,,3.3,4\n7,3,30,NA,,9",
         b="class_code,site,size\n4,z,5",
         c="size\n1",
     )
@@ -100,7 +103,8 @@ def test_delivered_tissue_files_are_prepared_each_on_its_own(spark, tmp_path):
 
 def test_further_text_columns_become_screening_features(spark, tmp_path):
     texts = {"depth": ["1", "NA", "3"], "site": ["b", None, "a"]}
-    write(tmp_path, "cell_samples", row_id=[1, 2, 3], mitoses=[3, 2, 1], class_code=[2, 4, 4], **texts)
+    numbers = {"row_id": [1, 2, 3], "mitoses": [3, 2, 1], "class_code": [2, 4, 4]}
+    write(tmp_path, "cell_samples", **numbers, **texts)
     raw = read_samples(spark, f"{tmp_path}/cell_samples.parquet")
     prepared = Prepared.with_z_scores(clean_samples_with_texts(raw))
     assert prepared.names == ["mitoses", "depth", "site", "ratio_mitoses_to_depth"]

@@ -32,9 +32,9 @@ def test_declared_types_win_and_quoted_fields_may_span_lines(spark, tmp_path):
 
 
 def test_every_line_after_an_unclosed_quote_is_loaded_or_quarantined(spark, tmp_path):
-    lines = [f'{n},"a,b"' for n in range(1_000)]
     bad = {10: '10,"never closed', 500: "500", 999: "999,a,b"}
-    path = write(tmp_path / "a.csv", '"n","s"\n' + "\n".join(bad.get(n, s) for n, s in enumerate(lines)))
+    lines = ['"n","s"', *(bad.get(n, f'{n},"a,b"') for n in range(1_000))]
+    path = write(tmp_path / "a.csv", "\n".join(lines))
     session, rejected = spark.newSession(), []
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     records = read_csv(session, path, quarantine=rejected.append)
@@ -52,7 +52,8 @@ def test_headers_that_would_share_a_name_are_refused(spark, tmp_path):
 
 def test_a_fraction_is_no_class_code(spark, tmp_path):
     path = write(tmp_path / "a.csv", "mitoses,class\n1,2.7\n1,4.9\n1,4.0\n")
-    assert rows_of(read_samples(spark, path), "row_id", "class_code") == [(1, None), (2, None), (3, 4)]
+    codes = rows_of(read_samples(spark, path), "row_id", "class_code")
+    assert codes == [(1, None), (2, None), (3, 4)]
 
 
 def test_positions_follow_the_files_however_they_are_split(spark, tmp_path):
