@@ -1,7 +1,8 @@
 """Subword ids from a tokenizer of the ``tokenizers`` library."""
 
 import os
-from itertools import chain
+from collections.abc import Callable, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from tabwright.llm.words import byte_lengths, index_words
 
 ID_TYPE = np.dtype("<u4")
 
-_ENCODED_BYTES = 64 * 1024
+_IdsAndCounts = tuple[list[int], Sequence[int]]
+_ENCODED_BYTES = 2 * 1024
 _SPACING_PROBE = "A  probe's\ttext,\n\nwith 12 kinds\r\nof spacing.\x0b(It\x0cends) "
 
 
@@ -34,27 +36,40 @@ class SubwordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        whole, *by_word = self._id_lists([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._drops_spacing = whole == list(chain.from_iterable(by_word))
+        whole = self._encode_apart([_SPACING_PROBE])[0]
+        self._drops_spacing = whole == self._encode_apart(_SPACING_PROBE.split())[0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one or more texts, end to end, and the offsets of the texts."""
         if not self._drops_spacing:
-            return self._encode_each(texts)
+            return _in_portions(texts, self._encode_apart)
         index = index_words(texts)
-        word_ids = arrays.pack(*self._encode_each(index.words))
+        word_ids = arrays.pack(*self.encode_words(index.words))
         ids, word_offsets = arrays.unpack(word_ids.take(index.codes), ID_TYPE)
         return ids, word_offsets[index.offsets]
 
-    def _id_lists(self, texts: list[str]) -> list[list[int]]:
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``encode`` for texts that are single words."""
+        return _in_portions(words, self._encode_together if self._drops_spacing else self._encode_apart)
+
+    def _encode_apart(self, texts: list[str]) -> _IdsAndCounts:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.empty(0, ID_TYPE)], []
-        for start, end in arrays.portions(byte_lengths(texts) + 1, _ENCODED_BYTES):
-            raw = texts[start:end].cast(pa.binary()).to_pylist()
-            encoded = self._id_lists([text.decode(errors="replace") for text in raw])
-            ids.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE))
-            counts.extend(map(len, encoded))
-        return np.concatenate(ids), arrays.offsets_of(np.array(counts, np.int64))
+        return [number for each in encodings for number in each.ids], list(map(len, encodings))
+
+    def _encode_together(self, words: list[str]) -> _IdsAndCounts:
+        """One call for many words costs half as much as a call for each."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_starts = arrays.offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        return encoding.ids, np.diff(np.searchsorted(token_starts, word_starts))
+
+
+def _in_portions(
+    texts: pa.Array, encode: Callable[[list[str]], _IdsAndCounts]
+) -> tuple[np.ndarray, np.ndarray]:
+    ids, counts = [np.empty(0, ID_TYPE)], np.empty(len(texts), np.int64)
+    for start, end in arrays.portions(byte_lengths(texts) + 1, _ENCODED_BYTES):
+        raw = texts[start:end].cast(pa.binary()).to_numpy(zero_copy_only=False)
+        some, counts[start:end] = encode([text.decode(errors="replace") for text in raw])
+        ids.append(np.array(some, ID_TYPE))
+    return np.concatenate(ids), arrays.offsets_of(counts)
