@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that
 given. They accept empty tables, nulls in any column and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tabwright.llm.quality import drop_low_quality
 from tabwright.llm.queries import DOCUMENT_END_ID, SUBWORD_TOKENIZER
 from tabwright.llm.secret_scan import redact_secrets
 from tabwright.llm.subwords import tokenizer_file
+from tabwright.session import build_session
 from tabwright.sources.tables import read_table
 
 
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
