@@ -26,9 +26,11 @@ _REMEMBERED_LENGTH = 40
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Count the pieces of each text's best-scoring split under a SentencePiece vocabulary.
 
-    The model's pieces and scores are read as a unigram model, whichever way it was trained; its
-    normalisation and byte fallback apply. Returns ``doc_id``, ``n_bytes`` and ``n_tokens`` per row,
-    whatever its id. A null or empty text has no tokens, and no start or end token is counted.
+    The model's pieces and scores are read as a unigram model, so for one that was trained by merges
+    the count is not that of its own encoder. Its normalisation and byte fallback apply.
+
+    Returns ``doc_id``, ``n_bytes`` and ``n_tokens`` per row, whatever its id. A null or empty text
+    has no tokens, and no start or end token is counted.
     """
     model = Path(model_path).read_bytes()
 
@@ -59,9 +61,9 @@ def vocabulary_of(processor: SentencePieceProcessor) -> tuple[dict[str, float],
 class PieceCounter:
     """Counts the pieces of normalised texts.
 
-    Ties are broken as in SentencePiece and ``tokenizers``: of two equally good splits of a prefix,
-    the one with the longer last piece stays. A run of characters outside the vocabulary is one
-    unknown token, or its UTF-8 bytes with ``byte_fallback``.
+    Ties are broken as by the unigram model of ``tokenizers``: of two equally good splits of a
+    prefix, the one with the longer last piece stays. A run of characters outside the vocabulary is
+    one unknown token, or its UTF-8 bytes with ``byte_fallback``.
     """
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
