@@ -109,34 +109,34 @@ def _equal_bytes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
 
 
-def contains(
+def locate(
     data: np.ndarray, suffixes: np.ndarray, other: np.ndarray, starts: np.ndarray, width: int
 ) -> np.ndarray:
-    """Whether the ``width`` bytes at each of ``starts`` in ``other`` begin any of ``suffixes``.
+    """Which of ``suffixes`` begins with the ``width`` bytes at each start in ``other``, or -1.
 
-    ``suffixes`` are sorted and at least ``width`` long. A binary search on leading bytes narrows
-    each string down to a few suffixes, and one on whole strings decides among those.
+    ``suffixes`` are sorted and at least ``width`` long, which is 8 or more. A binary search on eight
+    leading bytes narrows each string down to a few suffixes, and one on whole strings decides.
     """
-    found = np.zeros(len(starts), bool)
+    places = np.full(len(starts), -1)
     if not len(suffixes) or not len(starts):
-        return found
-    unused = np.uint64(8 * max(8 - width, 0))
-    leading, other_loads = arrays.eights(data, ">")[suffixes] >> unused, arrays.eights(other, ">")
-    own_strings, other_strings = _strings(data, width), _strings(other, width)
+        return places
+    leading, other_loads = arrays.eights(data)[suffixes].byteswap(), arrays.eights(other)
+    own_strings, other_strings = strings(data, width), strings(other, width)
 
     for first in range(0, len(starts), _BLOCK):
-        wanted = other_loads[starts[first : first + _BLOCK]] >> unused
+        wanted = other_loads[starts[first : first + _BLOCK]].byteswap()
         active = np.argsort(wanted)
         low, high = (np.searchsorted(leading, wanted[active], side) for side in ("left", "right"))
         active += first
-        while (searching := (low < high) & ~found[active]).any():
+        while (searching := (low < high) & (places[active] < 0)).any():
             active, low, high = active[searching], low[searching], high[searching]
             middle = (low + high) // 2
             seen, sought = own_strings[suffixes[middle]], other_strings[starts[active]]
-            found[active], above = seen == sought, seen < sought
+            places[active], above = np.where(seen == sought, suffixes[middle], -1), seen < sought
             low, high = np.where(above, middle + 1, low), np.where(above, high, middle)
-    return found
+    return places
 
 
-def _strings(data: np.ndarray, width: int) -> np.ndarray:
-    return np.ndarray(len(data) - width + 1, f"S{width}", data, strides=(1,))
+def strings(data: np.ndarray, width: int) -> np.ndarray:
+    """A view of the ``width`` bytes from each position, which compare as strings."""
+    return np.ndarray(max(len(data) - width + 1, 0), f"S{width}", data, strides=(1,))

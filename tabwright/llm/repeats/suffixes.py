@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tabwright.llm import arrays
 from tabwright.llm.arrays import ArrowColumn
 from tabwright.llm.repeats.exchange import remove_repeats
-from tabwright.llm.repeats.suffix_array import common_prefixes, contains, suffix_array
+from tabwright.llm.repeats.suffix_array import common_prefixes, locate, strings, suffix_array
 
 SHARD_BYTES = 2 * 1024**2
 
@@ -88,9 +88,10 @@ class SuffixIndex:
     def __init__(self, texts: Bytes, width: int):
         self._texts, self._width = texts, width
         order = suffix_array(texts.data)
-        strings = np.cumsum(common_prefixes(texts.data, order, width) < width, dtype=np.int32)
-        whole = _starts_whole_string(texts.offsets, width).take(order)
-        self._suffixes, self._heads = order[whole], arrays.run_heads(strings[whole])
+        groups = np.cumsum(common_prefixes(texts.data, order, width) < width, dtype=np.int32)
+        self._whole = _starts_whole_string(texts.offsets, width)
+        usable = self._whole.take(order)
+        self._suffixes, self._heads = order[usable], arrays.run_heads(groups[usable])
 
     def own_repeats(self) -> tuple[np.ndarray, np.ndarray]:
         shared = ~(self._heads & np.roll(self._heads, -1))
@@ -100,8 +101,22 @@ class SuffixIndex:
         return starts[later], np.empty(0, np.int64)
 
     def holds(self, excerpts: Bytes, starts: np.ndarray) -> np.ndarray:
-        distinct = self._suffixes[self._heads]
-        return contains(self._texts.data, distinct, excerpts.data, starts, self._width)
+        """Search the first of a few neighbouring strings, and the others only if need be.
+
+        If the last of them follows at the same distance in this shard, all between are here too.
+        """
+        data, width, distinct = self._texts.data, self._width, self._suffixes[self._heads]
+        neighbours = arrays.run_heads(starts - np.arange(len(starts)), starts // (width // 2))
+        sizes, firsts = np.diff(arrays.run_offsets(neighbours)), starts[neighbours]
+        places = locate(data, distinct, excerpts.data, firsts, width)
+        follows = (places >= 0) & (places + sizes <= len(data))
+        follows[follows] = self._whole[(places + sizes - 1)[follows]]
+        here, there = (firsts + sizes - 1)[follows], (places + sizes - 1)[follows]
+        follows[follows] = strings(excerpts.data, width)[here] == strings(data, width)[there]
+
+        held = np.repeat(follows, sizes)
+        held[~held] = locate(data, distinct, excerpts.data, starts[~held], width) >= 0
+        return held
 
 
 def _starts_whole_string(offsets: np.ndarray, width: int) -> np.ndarray:

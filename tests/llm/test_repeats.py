@@ -11,18 +11,10 @@ from hypothesis import strategies as st
 
 from tabwright.llm.queries import repeated_bytes, repeated_words
 from tabwright.llm.repeats.substrings import remove_repeated_words
-from tabwright.llm.repeats.suffix_array import common_prefixes, contains, suffix_array
+from tabwright.llm.repeats.suffix_array import common_prefixes, locate, suffix_array
 from tabwright.llm.repeats.suffixes import remove_repeated_bytes
 from tests.helpers import rows_of
-from tests.llm.corpora import (
-    ODD_TEXTS,
-    corpus,
-    numbered,
-    patchwork,
-    prose,
-    sha256,
-    stored_documents,
-)
+from tests.llm.corpora import ODD_TEXTS, corpus, patchwork, prose, sha256, stored_documents
 
 
 def scan(docs, split, width, within_document):
@@ -117,8 +109,10 @@ def test_suffix_arrays_equal_sorted_suffixes(text):
     assert common_prefixes(data, order, 20).tolist() == shared
 
     other, starts = text[::-1], np.arange(max(len(text) - 9, 0))
-    found = contains(data, order[order < len(starts)], np.frombuffer(other, np.uint8), starts, 10)
-    assert found.tolist() == [other[start : start + 10] in text for start in starts]
+    places = locate(data, order[order < len(starts)], np.frombuffer(other, np.uint8), starts, 10)
+    for start, place in zip(starts, places, strict=True):
+        sought = other[start : start + 10]
+        assert sought not in text if place < 0 else text.startswith(sought, place)
 
 
 def test_the_queries_equal_a_full_scan(spark, tiny_dir):
