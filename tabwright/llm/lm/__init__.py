@@ -1,5 +1,5 @@
 """Scoring documents with a language model that is trained on the corpus itself.
 
-``attention`` is the model, ``scoring`` trains and applies it on Spark, and ``word_baseline`` gives
-the score to compare with.
+``attention`` is the model, ``lexicon`` turns words into its tokens and into a baseline score, and
+``scoring`` trains and applies it on Spark.
 """

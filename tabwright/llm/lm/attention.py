@@ -22,15 +22,18 @@ STRIDE = 16
 WIDTH = 16
 HIDDEN = 32
 EMBEDDINGS = 2048
-CLASSES = 32
-LEAVES = 32
+# The number of classes, and of leaves in each. A power of two.
+BRANCHES = 32
 WINDOWS_PER_BATCH = 256
 
 _SHARED_LEAVES = 64
 _BEFORE_TEXT = EMBEDDINGS - 1
-_NO_TARGET = CLASSES * LEAVES
-# Logits are clipped to this size, which spares softmax the search for their maximum.
-_MAX_LOGIT = 30.0
+_NO_TARGET = BRANCHES**2
+# Logits are clipped to so many bits, which spares softmax the search for their maximum.
+_MAX_BITS = 43.0
+_BITS_PER_NAT = math.log2(math.e)
+# BLAS multiplies matrices of at most so many rows nearly twice as fast as tall ones.
+_SHORT_ROWS = 256
 _DISTANCE = np.arange(WINDOW - STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
 _CAUSAL = _DISTANCE >= 0
 
@@ -95,8 +98,8 @@ _SHAPES = (
     (WINDOW,),
     (WIDTH, HIDDEN),
     (WIDTH, HIDDEN),
-    (HIDDEN, CLASSES),
-    (CLASSES, HIDDEN, LEAVES),
+    (HIDDEN, BRANCHES),
+    (BRANCHES, HIDDEN, BRANCHES),
 )
 _BOUNDS = arrays.offsets_of(np.array([math.prod(shape) for shape in _SHAPES])).tolist()
 
@@ -107,20 +110,37 @@ def initial_weights(vocabulary: Vocabulary) -> np.ndarray:
     weights = Weights.of(flat)
     weights.distance[:] = -np.log1p(np.arange(WINDOW))
     weights.classes[:] = weights.leaves[:] = 0
-    counts = np.maximum(vocabulary.leaf_counts, 1e-9).reshape(CLASSES, LEAVES)
+    counts = np.maximum(vocabulary.leaf_counts, 1e-9).reshape(BRANCHES, BRANCHES)
     weights.classes[-1] = np.log(counts.sum(axis=1) / counts.sum())
     weights.leaves[:, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
     return flat
 
 
-def _softmax(logits: np.ndarray, factors: np.ndarray | None = None) -> np.ndarray:
-    """Softmax over the last axis, in place, with optional prior factors; 0 masks an entry."""
-    np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+def _exp_and_totals(bits: np.ndarray, factors: np.ndarray | None = None) -> np.ndarray:
+    """Turn logits in bits into unnormalised chances, in place, and sum them over the last axis.
+
+    Optional prior ``factors`` multiply them; 0 masks an entry.
+    """
+    np.exp2(np.clip(bits, -_MAX_BITS, _MAX_BITS, out=bits), out=bits)
     if factors is not None:
-        logits *= factors
-    rows = logits.reshape(-1, logits.shape[-1])
-    rows *= 1 / (rows @ np.ones((rows.shape[1], 1), rows.dtype))
-    return logits
+        bits *= factors
+    totals = bits.reshape(-1, bits.shape[-1]) @ np.ones(bits.shape[-1], bits.dtype)
+    return totals.reshape(*bits.shape[:-1], 1)
+
+
+def _stacked(rows: np.ndarray) -> np.ndarray:
+    """A tall matrix as a stack of short ones."""
+    return rows.reshape(-1, math.gcd(rows.size // rows.shape[-1], _SHORT_ROWS), rows.shape[-1])
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix``."""
+    return (_stacked(rows) @ np.ascontiguousarray(matrix)).reshape(*rows.shape[:-1], -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum of the outer products of corresponding rows."""
+    return (_stacked(left).swapaxes(1, 2) @ _stacked(right)).sum(axis=0)
 
 
 class Prediction:
@@ -129,36 +149,49 @@ class Prediction:
     def __init__(self, flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray):
         self._flat, self._inputs = flat, inputs
         self._weights = weights = Weights.of(flat)
-        self._context = weights.embedding.take(inputs, axis=0)
-        self._last = self._context[:, -STRIDE:].reshape(-1, WIDTH)
-        self._queries = (self._last @ weights.query).reshape(-1, STRIDE, WIDTH)
+        self._context = context = weights.embedding.take(inputs, axis=0)
+        self._last = np.ascontiguousarray(context[:, -STRIDE:])
+        self._queries = _times(self._last, weights.query * _BITS_PER_NAT)
+        self._keys = np.ascontiguousarray(context.swapaxes(1, 2))
+        self._attention = self._queries @ self._keys
         nearness = np.exp(weights.distance[_DISTANCE]) * _CAUSAL
-        self._attention = _softmax(self._queries @ self._context.swapaxes(1, 2), nearness)
-        self._attended = (self._attention @ self._context).reshape(-1, WIDTH)
-        hidden = self._last @ weights.own
-        hidden += self._attended @ weights.value
-
-        # From here on, tokens are in the order of their leaves, and padding is left out.
-        order = np.argsort(targets, axis=None, kind="stable")
+        self._normalizers = 1 / _exp_and_totals(self._attention, nearness)
+        self._attended = self._attention @ context
+        self._attended *= self._normalizers
+        hidden = _times(self._last, weights.own)
+        hidden += _times(self._attended, weights.value)
+        self._predict(hidden.reshape(-1, HIDDEN), targets.ravel())
+
+    def _predict(self, hidden: np.ndarray, targets: np.ndarray) -> None:
+        """Both softmaxes, with the tokens in the order of their leaves and the padding left out."""
+        order = np.argsort(targets, kind="stable")
         leaves = targets.take(order)
-        bounds = np.searchsorted(leaves, np.arange(CLASSES + 1, dtype=np.int16) * LEAVES).tolist()
+        bounds = np.searchsorted(leaves, np.arange(BRANCHES + 1, dtype=np.int16) * BRANCHES).tolist()
         self._order, leaves = order[: bounds[-1]], leaves[: bounds[-1]]
-        self._by_class = [slice(start, end) for start, end in pairwise(bounds)]
+        self._by_class = [
+            (number, slice(first, min(first + _SHORT_ROWS, end)))
+            for number, (start, end) in enumerate(pairwise(bounds))
+            for first in range(start, end, _SHORT_ROWS)
+        ]
         self._hidden = hidden = hidden.take(self._order, axis=0)
-        np.maximum(hidden, 0, out=hidden)
+        np.clip(hidden, 0, np.inf, out=hidden)
         hidden[:, -1] = 1
-        logits = np.empty((len(hidden), LEAVES), flat.dtype)
-        for matrix, tokens in zip(weights.leaves, self._by_class, strict=True):
-            np.dot(hidden[tokens], matrix, out=logits[tokens])
-        self._chances = _softmax(hidden @ weights.classes), _softmax(logits)
-        each = np.arange(len(hidden))
-        self._chosen = each * CLASSES + leaves // LEAVES, each * LEAVES + leaves % LEAVES
+
+        of_classes = np.broadcast_to(self._weights.classes, self._weights.leaves.shape)
+        self._outputs = np.concatenate([of_classes, self._weights.leaves], axis=2)
+        self._chances = chances = np.empty((len(hidden), 2 * BRANCHES), hidden.dtype)
+        in_bits = self._outputs * _BITS_PER_NAT
+        for number, tokens in self._by_class:
+            np.matmul(hidden[tokens], in_bits[number], out=chances[tokens])
+        self._totals = _exp_and_totals(chances.reshape(-1, BRANCHES))
+        branches = np.column_stack([leaves // BRANCHES, leaves & (BRANCHES - 1)]).ravel()
+        self._chosen = np.arange(0, chances.size, BRANCHES) + branches
 
     def log_probabilities(self) -> np.ndarray:
         """The natural log probability of each target leaf, one row per window; 0 for padding."""
-        logs = np.zeros(len(self._last))
-        classes, leaves = map(np.take, self._chances, self._chosen)
-        logs[self._order] = np.log(classes) + np.log(leaves)
+        logs = np.zeros(len(self._last) * STRIDE)
+        branches = np.log(self._chances.take(self._chosen) / self._totals.ravel())
+        logs[self._order] = branches[::2] + branches[1::2]
         return logs.reshape(-1, STRIDE)
 
     def gradient(self) -> np.ndarray:
@@ -169,39 +202,43 @@ class Prediction:
         return flat
 
     def _back_through_output(self, gradient: Weights) -> np.ndarray:
-        weights, hidden = self._weights, self._hidden
-        for chances, chosen in zip(self._chances, self._chosen, strict=True):
-            chances.ravel()[chosen] -= 1
-        class_errors, leaf_errors = self._chances
-        gradient.classes[:] = hidden.T @ class_errors
-        errors = np.empty_like(hidden)
-        for number, tokens in enumerate(self._by_class):
-            np.dot(hidden[tokens].T, leaf_errors[tokens], out=gradient.leaves[number])
-            np.dot(leaf_errors[tokens], weights.leaves[number].T, out=errors[tokens])
-        errors += class_errors @ weights.classes.T
-        errors *= hidden > 0
+        hidden, misses = self._hidden, self._chances
+        by_softmax = misses.reshape(-1, BRANCHES)
+        by_softmax *= 1 / self._totals
+        misses.ravel()[self._chosen] -= 1
+        of_outputs = np.zeros_like(self._outputs)
+        backwards = np.ascontiguousarray(self._outputs.swapaxes(1, 2))
+        # The extra row stays 0, and is the error of all padding.
+        errors = np.zeros((len(hidden) + 1, HIDDEN), hidden.dtype)
+        for number, tokens in self._by_class:
+            of_outputs[number] += hidden[tokens].T @ misses[tokens]
+            np.matmul(misses[tokens], backwards[number], out=errors[tokens])
+        gradient.classes[:] = of_outputs.sum(axis=0)[:, :BRANCHES]
+        gradient.leaves[:] = of_outputs[:, :, BRANCHES:]
+        errors[:-1] *= hidden > 0
         errors[:, -1] = 0
-        in_text_order = np.zeros((len(self._last), HIDDEN), errors.dtype)
-        in_text_order[self._order] = errors
-        return in_text_order
+        rows = np.full(len(self._last) * STRIDE, len(hidden))
+        rows[self._order] = np.arange(len(hidden))
+        return errors.take(rows.reshape(-1, STRIDE), axis=0)
 
     def _back_through_attention(self, gradient: Weights, errors: np.ndarray) -> None:
         weights, context = self._weights, self._context
-        gradient.own[:], gradient.value[:] = self._last.T @ errors, self._attended.T @ errors
-        of_attended = errors @ weights.value.T
-        expected = (of_attended * self._attended) @ np.ones(WIDTH, errors.dtype)
-        of_attended = of_attended.reshape(-1, STRIDE, WIDTH)
-        of_scores = of_attended @ context.swapaxes(1, 2)
-        of_scores -= expected.reshape(-1, STRIDE, 1)
+        gradient.own[:] = _outer_sum(self._last, errors)
+        gradient.value[:] = _outer_sum(self._attended, errors)
+        of_last, of_attended = _times(errors, weights.own.T), _times(errors, weights.value.T)
+        of_attended *= self._normalizers
+        of_scores = of_attended @ self._keys
+        of_scores -= np.einsum("wtd,wtd->wt", of_attended, self._attended)[:, :, None]
         of_scores *= self._attention
         gradient.distance[:] = np.bincount(_DISTANCE[_CAUSAL], of_scores.sum(axis=0)[_CAUSAL])
-        of_queries = (of_scores @ context).reshape(-1, WIDTH)
-        gradient.query[:] = self._last.T @ of_queries
+        of_queries = of_scores @ context
+        gradient.query[:] = _outer_sum(self._last, of_queries)
+        of_last += _times(of_queries, weights.query.T)
 
+        self._queries *= 1 / _BITS_PER_NAT
         of_context = self._attention.swapaxes(1, 2) @ of_attended
         of_context += of_scores.swapaxes(1, 2) @ self._queries
-        of_last = errors @ weights.own.T + of_queries @ weights.query.T
-        of_context[:, -STRIDE:] += of_last.reshape(-1, STRIDE, WIDTH)
+        of_context[:, -STRIDE:] += of_last
         _add_rows(gradient.embedding, self._inputs.ravel(), of_context)
 
 
@@ -225,9 +262,14 @@ def train(
     for step, batch in enumerate(_batches(len(order)), start=1):
         gradient = Prediction(flat, inputs[order[batch]], targets[order[batch]]).gradient()
         # The floor keeps tiny gradients from being blown up to full steps.
-        squares += max(1 / step, 0.02) * (gradient * gradient + 1e-3 - squares)
-        rate = rates[0] + (rates[1] - rates[0]) * batch.start / len(order)
-        flat -= rate * gradient / np.sqrt(squares)
+        change = np.square(gradient)
+        change += 1e-3
+        change -= squares
+        change *= max(1 / step, 0.02)
+        squares += change
+        gradient /= np.sqrt(squares, out=change)
+        gradient *= rates[0] + (rates[1] - rates[0]) * batch.start / len(order)
+        flat -= gradient
     return flat
 
 

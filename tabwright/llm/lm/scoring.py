@@ -7,20 +7,18 @@ One pass thus learns from every training token, and does not depend on how the i
 
 import math
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tabwright.execution import collect_bounded, materialize
 from tabwright.llm import arrays
-from tabwright.llm.corpus import BATCH_BYTES, ROW_KEY_TYPE, training_texts
+from tabwright.llm.corpus import training_texts
 from tabwright.llm.lm import attention
 from tabwright.llm.lm.attention import Vocabulary
-from tabwright.llm.subwords import SubwordEncoder
+from tabwright.llm.lm.lexicon import MAX_SLOTS, Lexicon
 from tabwright.llm.words import sliced
 
 WAVES = 4
@@ -32,40 +30,37 @@ _WEIGHT_UNIT = 2.0**-48
 
 
 def score_documents(
-    docs: DataFrame, is_training: Column, tokenizer_path: str, shard_tokens: int = SHARD_TOKENS
+    docs: DataFrame,
+    is_training: Column,
+    tokenizer_path: str,
+    shard_tokens: int = SHARD_TOKENS,
+    max_slots: int = MAX_SLOTS,
 ) -> DataFrame:
     """Train on the rows for which ``is_training`` is true, and score all rows.
 
-    A text is its subword ids and an end token, so a null or empty one scores that token alone.
-    Repeated rows are learned from as often as they occur. Without training rows all tokens are
-    equally likely. Returns per row, whatever its id: ``key``, ``doc_id``, ``n_subwords`` (the end
-    included) and ``score``, the log10 probability of the text.
+    A text is its words, with A-Z in lower case, and an end token, so a null or empty one scores that
+    token alone. The tokenizer splits each word and should mark word ends. Repeated rows are learned
+    from as often as they occur. Without training rows all subwords are equally likely.
+
+    Returns per row, whatever its id: ``key``, ``doc_id``, ``n_subwords`` and ``score``, the model's
+    log10 probability of the text. For comparison, ``base_score`` sums log10((c + 1) / (N + V + 1))
+    over its ``n_tokens`` words and end, ``n_known`` of which have a training count c above 0. N is
+    ``train_tokens``, and V the number of distinct ones.
     """
-    encoded = _EncodedCorpus(training_texts(docs, is_training), tokenizer_path)
+    texts = training_texts(docs, is_training)
+    lexicon = Lexicon(texts, tokenizer_path)
+    rows = materialize(lexicon.encode(texts, max_slots))
+    encoded = _EncodedCorpus(rows, lexicon.n_ids, lexicon.id_type)
     vocabulary = Vocabulary.from_counts(encoded.training_counts())
-    return encoded.score(vocabulary, encoded.train(vocabulary, shard_tokens))
+    scored = materialize(encoded.score(vocabulary, encoded.train(vocabulary, shard_tokens)))
+    return lexicon.with_baseline(scored, rows).withColumn("doc_id", F.col("key.doc_id"))
 
 
 class _EncodedCorpus:
     """The stored token ids of a corpus."""
 
-    def __init__(self, texts: DataFrame, tokenizer_path: str):
-        definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        end_id = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-        self._n_ids = end_id + 1
-        self._id_type = id_type = np.min_scalar_type(end_id)
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = SubwordEncoder(definition)
-            for batch in sliced(batches, BATCH_BYTES):
-                ids, offsets = encoder.encode(batch["text"])
-                ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
-                packed = arrays.pack(ended, offsets + np.arange(len(offsets)))
-                encoded = batch.drop_columns("text").append_column("ids", packed)
-                yield from sliced([encoded], column="ids")
-
-        schema = f"key {ROW_KEY_TYPE}, training boolean, ids binary"
-        self._rows = materialize(texts.mapInArrow(encode, schema))
+    def __init__(self, rows: DataFrame, n_ids: int, id_type: np.dtype):
+        self._rows, self._n_ids, self._id_type = rows, n_ids, id_type
 
     def training_counts(self) -> np.ndarray:
         """How often each id occurs in the training documents."""
@@ -124,11 +119,12 @@ class _EncodedCorpus:
             for batch in sliced(batches, column="ids"):
                 ids, offsets = arrays.unpack(batch["ids"], id_type)
                 logs = attention.log_probabilities(weights, vocabulary, ids, offsets)
-                columns = [batch["key"], np.diff(offsets), logs / math.log(10)]
-                yield pa.record_batch(columns, ["key", "n_subwords", "score"])
+                counted = batch.drop_columns("ids").append_column("n_subwords", np.diff(offsets))
+                yield counted.append_column("score", logs / math.log(10))
 
-        scored = self._rows.mapInArrow(score, f"key {ROW_KEY_TYPE}, n_subwords long, score double")
-        return scored.select("key", "key.doc_id", "n_subwords", "score")
+        rows = self._rows.drop("training", "rare_words")
+        schema = rows.drop("ids").schema.add("n_subwords", "long").add("score", "double")
+        return rows.mapInArrow(score, schema)
 
 
 def _sum_vectors(entries: DataFrame, size: int) -> np.ndarray:

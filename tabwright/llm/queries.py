@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tabwright.llm.decontamination import find_overlaps
 from tabwright.llm.embedding_dedup import embedding_duplicate_groups
 from tabwright.llm.lm.scoring import score_documents
-from tabwright.llm.lm.word_baseline import word_baseline
 from tabwright.llm.near_dedup import near_duplicate_groups
 from tabwright.llm.packing import cut_pieces, pack_pieces
 from tabwright.llm.quality import score_quality
@@ -19,7 +18,6 @@ from tabwright.llm.repeats.suffixes import remove_repeated_bytes
 from tabwright.llm.secret_scan import LEARNED, RULES, find_secrets
 from tabwright.llm.subwords import tokenizer_file
 from tabwright.llm.token_counts import count_tokens
-from tabwright.operators.joins import never_broadcast
 from tabwright.sources.tables import read_table
 
 SUBWORD_TOKENIZER = "word_bpe_49k.json"
@@ -85,9 +83,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Both learn from six sevenths of the documents.
     """
     docs, is_training = _documents(spark, data_dir), ~_held_out(7)
-    baseline = word_baseline(docs, is_training)
     scored = score_documents(docs, is_training, tokenizer_file(SUBWORD_TOKENIZER))
-    return scored.join(never_broadcast(baseline), "key").select(
+    return scored.select(
         "doc_id",
         _held_out(7).alias("held_out"),
         "n_tokens",

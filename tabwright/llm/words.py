@@ -57,10 +57,13 @@ class Words:
         self.starts, self.ends = arrays.true_runs(self.data != _SPACE)
         self.offsets = np.searchsorted(self.starts, bounds + np.arange(len(bounds)))
 
-    def strings(self) -> pa.Array:
-        """Every word as a binary value."""
-        letters = self.data[self.data != _SPACE]
-        return arrays.pack(letters, arrays.offsets_of(self.ends - self.starts))
+    def strings(self, some: np.ndarray | None = None) -> pa.Array:
+        """Every word, or those with some numbers, as binary values."""
+        lengths = self.ends - self.starts
+        if some is None:
+            return arrays.pack(self.data[self.data != _SPACE], arrays.offsets_of(lengths))
+        letters = self.data[arrays.ranges(self.starts[some], lengths[some])]
+        return arrays.pack(letters, arrays.offsets_of(lengths[some]))
 
     def passages(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The words of each non-empty range, joined by single spaces."""
