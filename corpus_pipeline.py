@@ -38,8 +38,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets replaced and ``n_chars`` counted again."""
-    return redact_secrets(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    """Keep every document, with its secrets replaced. ``n_chars`` follows the change in length."""
+    length, n_chars = F.coalesce(F.char_length("text"), F.lit(0)), F.col("n_chars")
+    redacted = redact_secrets(docs.withColumn("n_chars", n_chars - length))
+    return redacted.withColumn("n_chars", n_chars + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
