@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.execution import materialize
-from tabwright.operators.joins import salted_join
+from tabwright.llm.corpus import attach
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,10 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.withColumnRenamed("parent", "component")
 
 
-def with_components(rows: DataFrame, components: DataFrame, node: str = "node") -> DataFrame:
+def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``component`` of the column ``node``."""
-    labelled = salted_join(rows, components.withColumnRenamed("node", node), [node])
-    return labelled.withColumn("component", F.coalesce("component", node))
+    labelled = attach(rows, components, ["node"])
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -33,14 +33,14 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    joined = salted_join(edges, _lowest_parents(edges), ["node"])
+    joined = attach(edges, _lowest_parents(edges), ["node"])
     return joined.select(moved.alias("node"), F.col("lowest").alias("parent"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's higher neighbours to its lowest neighbour."""
     grandparents = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    joined = salted_join(edges, grandparents, ["parent"])
+    joined = attach(edges, grandparents, ["parent"])
     return joined.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 

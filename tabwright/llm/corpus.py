@@ -1,26 +1,33 @@
 """The columns of a corpus, and how results find their way back to its rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.execution import materialize
-from tabwright.operators.joins import fits_broadcast, never_broadcast
+from tabwright.operators.joins import fits_broadcast, never_broadcast, salted_join
 
 ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 # Work that is done once per distinct word pays off on large batches.
 BATCH_BYTES = 48 * 1024**2
 
+_ROWS_PER_SALT = 32
+
+
+def _text() -> Column:
+    return F.coalesce("text", F.lit(""))
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, with an empty text for null."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text().alias("text"))
 
 
 def row_key() -> Column:
     """Tells documents apart even where ids are null or repeated. Repeated rows share a key."""
-    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    text_hash = F.xxhash64(_text())
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash"))
 
 
@@ -32,7 +39,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def training_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     """``key``, ``training`` and ``text``. A null condition counts as false."""
     training = F.coalesce(is_training, F.lit(False)).alias("training")
-    return docs.select(row_key().alias("key"), training, F.coalesce("text", F.lit("")).alias("text"))
+    return docs.select(row_key().alias("key"), training, _text().alias("text"))
+
+
+def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a few figures per key. They are cheap to copy, so even small groups are salted."""
+    return salted_join(rows, figures, keys, _ROWS_PER_SALT)
 
 
 def _match_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:

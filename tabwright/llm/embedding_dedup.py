@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from tabwright.execution import materialize
 from tabwright.llm.arrays import ArrowColumn
 from tabwright.llm.components import connected_components, with_components
+from tabwright.llm.corpus import attach
 from tabwright.llm.multi_index import MultiIndex
 from tabwright.operators.arrow import flat_values
-from tabwright.operators.joins import salted_join
+from tabwright.operators.joins import lookup
 
 COSINE = 0.93
 RECALL = 0.99
@@ -64,7 +65,7 @@ def embedding_duplicate_groups(
     totals = _point_totals(points, findings)
     linked = with_components(totals, connected_components(findings))
     component = F.coalesce("component", "vec_id")
-    return salted_join(rows, linked, _POINT).select(
+    return attach(rows, linked, _POINT).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -193,7 +194,7 @@ def _in_tiles(
         return compare(tile.filter(pc.invert(tile["resident"])), tile.filter(tile["resident"]))
 
     return (
-        salted_join(visits, grids, _CELL, 10 * tile_points)
+        lookup(visits, materialize(grids), _CELL)
         .where((rows > 0) & (columns > 0))
         .withColumn("tile", F.explode(tiles))
         .groupBy(*_CELL, "tile")

@@ -21,6 +21,7 @@ from tabwright.llm import arrays
 from tabwright.llm.components import connected_components, with_components
 from tabwright.llm.corpus import (
     ROW_KEY_TYPE,
+    attach,
     keyed_texts,
     only_documents,
     without_documents,
@@ -34,7 +35,7 @@ SHINGLE_WORDS = 5
 MISS_RATE = 1e-6
 
 _COMPARED_BYTES = 1024**2
-_PAIRS_PER_SALT = 500
+_PAIRS_PER_SALT = 64
 _SKETCHES = f"key {ROW_KEY_TYPE}, n_shingles long, digest binary, buckets array<long>"
 
 
@@ -62,9 +63,10 @@ def near_duplicate_groups(
 
     sets = sketches.where(linkable)
     firsts = sets.groupBy("digest").agg(F.min("key.doc_id").alias("node"))
-    folded = materialize(salted_join(sets, firsts, ["digest"]).drop("digest"))
+    folded = materialize(attach(sets, firsts, ["digest"]).drop("digest"))
     stars = materialize(_stars(folded.where(F.col("key.doc_id") == F.col("node"))))
-    texts = materialize(keyed_texts(only_documents(docs, stars.select("key").distinct())).distinct())
+    candidates = only_documents(docs, stars.select("key").distinct())
+    texts = materialize(keyed_texts(candidates).distinct())
     groups = _group(stars, texts, measure)
 
     alone = sketches.where(~linkable).select("key", "n_shingles", "key.doc_id")
@@ -153,10 +155,10 @@ def _stars(nodes: DataFrame) -> DataFrame:
     """
     members = nodes.select("key", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = materialize(salted_join(members, shared, ["bucket"]).dropna(subset="size"))
+    members = materialize(attach(members, shared, ["bucket"]).dropna(subset="size"))
     met = members.withColumn("met", F.sum("size").over(Window.partitionBy("key")))
     centres = met.groupBy("bucket").agg(F.max(F.struct("met", "key"))["key"].alias("centre"))
-    return salted_join(members.drop("size"), centres, ["bucket"])
+    return attach(members.drop("size"), centres, ["bucket"])
 
 
 def _group(stars: DataFrame, texts: DataFrame, measure: _Jaccard) -> DataFrame:
@@ -168,7 +170,7 @@ def _group(stars: DataFrame, texts: DataFrame, measure: _Jaccard) -> DataFrame:
     tips = rays.select("bucket", "key", F.col("key.doc_id").alias("node"))
     tips = materialize(with_components(tips, groups))
     mixed = tips.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    unsettled = salted_join(tips, mixed.where("mixed"), ["bucket"]).where("mixed")
+    unsettled = attach(tips, mixed.where("mixed"), ["bucket"]).where("mixed")
     unsettled = materialize(unsettled.select("key", "component").distinct())
     if unsettled.isEmpty():
         return groups
@@ -201,7 +203,7 @@ def _pairs_across_groups(members: DataFrame, measure: _Jaccard) -> DataFrame:
     common = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > 1)
     commonest_first = Window.partitionBy("key").orderBy(F.desc("n"), "shingle")
     prefixes = materialize(
-        salted_join(shingles, common, ["shingle"])
+        attach(shingles, common, ["shingle"])
         .dropna(subset="n")
         .withColumn("rest", F.row_number().over(commonest_first).cast("long"))
         .where(measure.suffices(rest, size, rest))
@@ -217,13 +219,13 @@ def _pairs_across_groups(members: DataFrame, measure: _Jaccard) -> DataFrame:
         F.min("smallest").alias("smallest"),
     )
     outsiders = (
-        salted_join(prefixes, leaders, ["shingle"])
+        attach(prefixes, leaders, ["shingle"])
         .where(F.col("component") != F.col("leader"))
         .where(measure.suffices(rest, size, F.col("smallest")))
         .select("shingle", F.struct("key", "component", "size", "rest").alias("outsider"))
     )
     return (
-        salted_join(prefixes, outsiders, ["shingle"])
+        attach(prefixes, outsiders, ["shingle"])
         .where(F.col("component") != F.col("outsider.component"))
         .where(measure.suffices(F.least(rest, "outsider.rest"), size, F.col("outsider.size")))
         .select(F.col("outsider.key").alias("a"), F.col("key").alias("b"))
