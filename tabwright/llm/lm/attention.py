@@ -26,6 +26,9 @@ EMBEDDINGS = 2048
 BRANCHES = 32
 WINDOWS_PER_BATCH = 256
 
+# Few windows are learned from in smaller batches, so that a pass still takes enough steps.
+_WANTED_STEPS = 200
+_SMALLEST_BATCH = 32
 _SHARED_LEAVES = 64
 _BEFORE_TEXT = EMBEDDINGS - 1
 _NO_TARGET = BRANCHES**2
@@ -249,8 +252,8 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     np.add.at(pairs.ravel(), cells.ravel(), values.view(pairs.dtype).ravel())
 
 
-def _batches(count: int) -> Iterator[slice]:
-    return (slice(at, at + WINDOWS_PER_BATCH) for at in range(0, count, WINDOWS_PER_BATCH))
+def _batches(count: int, size: int = WINDOWS_PER_BATCH) -> Iterator[slice]:
+    return (slice(at, at + size) for at in range(0, count, size))
 
 
 def train(
@@ -259,7 +262,8 @@ def train(
     """The weights after one shuffled pass of RMSProp, whose rate goes from the first to the second."""
     flat, squares = flat.copy(), np.full_like(flat, 1e-3)
     order = np.random.default_rng(0).permutation(len(inputs))
-    for step, batch in enumerate(_batches(len(order)), start=1):
+    size = min(max(len(order) // _WANTED_STEPS, _SMALLEST_BATCH), WINDOWS_PER_BATCH)
+    for step, batch in enumerate(_batches(len(order), size), start=1):
         gradient = Prediction(flat, inputs[order[batch]], targets[order[batch]]).gradient()
         # The floor keeps tiny gradients from being blown up to full steps.
         change = np.square(gradient)
