@@ -133,8 +133,10 @@ def _fit(features: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:
 def _cut(ranked: DataFrame, reject_share: float | None) -> float:
     """The strength halfway between the best rejected document and the worst accepted one."""
     strength = F.col("strength")
+    # Rounding keeps slight doubts about very many documents, such as copies, from adding up.
+    chance_of_bad = F.round(1 / (1 + F.exp(strength)), 1)
     count, expected_bad, lowest, highest = ranked.agg(
-        F.count("*"), F.sum(1 / (1 + F.exp(strength))), F.min(strength), F.max(strength)
+        F.count("*"), F.sum(chance_of_bad), F.min(strength), F.max(strength)
     ).first()
     rejected = round(expected_bad if reject_share is None else reject_share * count)
     if rejected <= 0:

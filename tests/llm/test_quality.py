@@ -40,6 +40,14 @@ def test_unlabelled_junk_goes_and_prose_stays(spark, mixed):
     assert rows_of(kept, "doc_id") == [(at,) for at in range(200) if at % 4]
 
 
+def test_many_clean_copies_do_not_move_the_cut(spark, mixed):
+    docs, labels = mixed
+    mislabelled = [(doc_id, 1 - label if doc_id == 1 else label) for doc_id, label in labels]
+    copies = numbered([docs[2][1]] * 3_000, 1_000)
+    scored = score_quality(corpus(spark, docs + copies), label_table(spark, mislabelled))
+    assert 50 <= scored.where("NOT accepted").count() <= 55
+
+
 @pytest.mark.parametrize("share", [0.0, 0.6, 1.0])
 def test_the_cut_is_the_exact_quantile(spark, mixed, share):
     scored = score_quality(corpus(spark, mixed[0]), label_table(spark, mixed[1]), share)
