@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tabwright.execution import materialize
 from tabwright.operators.joins import fits_broadcast, never_broadcast, salted_join
+from tabwright.session import set_default
 
 ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
-# Work that is done once per distinct word pays off on large batches.
-BATCH_BYTES = 48 * 1024**2
+# Spark's default of 64 MiB is held several times over, outside the heap and in the Python worker.
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = "2m"
 
 _ROWS_PER_SALT = 32
 
@@ -20,9 +22,14 @@ def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with an empty text for null."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text().alias("text"))
+def texts_of(docs: DataFrame, *further: Column) -> DataFrame:
+    """Only ``doc_id``, ``text`` with an empty text for null, and any further columns.
+
+    Unless the session has chosen a size for Arrow batches, this makes them small.
+    """
+    set_default(docs.sparkSession, _ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(doc_id, _text().alias("text"), *further)
 
 
 def row_key() -> Column:
@@ -39,7 +46,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def training_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     """``key``, ``training`` and ``text``. A null condition counts as false."""
     training = F.coalesce(is_training, F.lit(False)).alias("training")
-    return docs.select(row_key().alias("key"), training, _text().alias("text"))
+    return texts_of(docs, training).select(row_key().alias("key"), "training", "text")
 
 
 def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:

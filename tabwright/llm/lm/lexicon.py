@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tabwright.execution import materialize
 from tabwright.llm import arrays
-from tabwright.llm.corpus import BATCH_BYTES, ROW_KEY_TYPE
+from tabwright.llm.corpus import ROW_KEY_TYPE
 from tabwright.llm.subwords import SubwordEncoder
 from tabwright.llm.words import LOWER_WORDS, Words, index_words, sliced
 from tabwright.operators.joins import salted_join
@@ -151,7 +151,9 @@ class Lexicon:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, BATCH_BYTES):
-        index = index_words(batch["text"], LOWER_WORDS)
-        yield pa.record_batch({"word": index.words, "n": np.bincount(index.codes)})
-        yield pa.record_batch({"word": [_END], "n": [len(batch)]})
+    for words, slices in index_words(batches, LOWER_WORDS):
+        counts = np.zeros(len(words), np.int64)
+        for texts in slices:
+            np.add.at(counts, texts.codes, 1)
+        yield from sliced([pa.record_batch({"word": words, "n": counts})], column="word")
+        yield pa.record_batch({"word": [_END], "n": [sum(len(t.offsets) - 1 for t in slices)]})

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from tabwright.execution import collect_bounded, materialize, small_table
 from tabwright.llm import arrays
-from tabwright.llm.corpus import BATCH_BYTES, texts_of
+from tabwright.llm.corpus import texts_of
 from tabwright.llm.subwords import ID_TYPE, SubwordEncoder
-from tabwright.llm.words import sliced
 from tabwright.operators.ordering import SLICE, number_sliced_rows
 
 # What a pack holds, in order: (length, number of pieces of that length).
@@ -45,9 +44,7 @@ def cut_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SubwordEncoder(definition)
-        for batch in sliced(batches, BATCH_BYTES):
-            ids, offsets = encoder.encode(batch["text"])
+        for batch, ids, offsets in SubwordEncoder(definition).encode(batches):
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-totals // sequence_length)
             doc = np.repeat(np.arange(len(counts)), counts)
@@ -60,7 +57,7 @@ def cut_pieces(
                 "doc_tokens": totals[doc],
                 "ids": arrays.pack(ids, arrays.offsets_of(length)),
             }
-            yield from sliced([pa.record_batch(pieces)], column="ids")
+            yield pa.record_batch(pieces)
 
     return texts_of(docs).mapInArrow(cut, _PIECES)
 

@@ -1,7 +1,7 @@
 """Subword ids from a tokenizer of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import itemgetter
 
 import numpy as np
@@ -9,7 +9,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tabwright.llm import arrays
-from tabwright.llm.words import byte_lengths, index_words
+from tabwright.llm.words import byte_lengths, index_words, sliced
 
 ID_TYPE = np.dtype("<u4")
 
@@ -27,7 +27,7 @@ class SubwordEncoder:
     """Encodes texts inside a task, without special tokens, padding or truncation.
 
     If the tokenizer drops white space, a text's ids are those of its words, and each distinct word
-    of a batch is encoded only once.
+    of many texts is encoded only once.
     """
 
     def __init__(self, definition: str):
@@ -39,14 +39,19 @@ class SubwordEncoder:
         whole = self._encode_apart([_SPACING_PROBE])[0]
         self._drops_spacing = whole == self._encode_apart(_SPACING_PROBE.split())[0]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of one or more texts, end to end, and the offsets of the texts."""
+    def encode(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """A few rows at a time, with the ids of their ``text`` end to end and their offsets."""
         if not self._drops_spacing:
-            return _in_portions(texts, self._encode_apart)
-        index = index_words(texts)
-        word_ids = arrays.pack(*self.encode_words(index.words))
-        ids, word_offsets = arrays.unpack(word_ids.take(index.codes), ID_TYPE)
-        return ids, word_offsets[index.offsets]
+            for batch in sliced(batches):
+                yield batch, *_in_portions(batch["text"], self._encode_apart)
+            return
+        for words, slices in index_words(batches):
+            word_ids = arrays.pack(*self.encode_words(words))
+            for rows, codes, offsets in slices:
+                ids, word_offsets = arrays.unpack(word_ids.take(codes), ID_TYPE)
+                yield rows, ids, word_offsets[offsets]
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``encode`` for texts that are single words."""

@@ -16,6 +16,7 @@ NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 # Text is handled in slices of this size, so that the arrays made from it stay in the CPU cache.
 SLICE_BYTES = 512 * 1024
+INDEXED_BYTES = 40 * 1024**2
 
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -97,21 +98,40 @@ def sequence_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return arrays.mix(combined)
 
 
-class WordIndex(NamedTuple):
-    """Texts as ``codes`` into their distinct ``words``, so that work is done once per word."""
+class IndexedTexts(NamedTuple):
+    """Some ``rows`` without their texts, whose words are ``codes`` from the ``offsets`` on."""
 
-    words: pa.Array
+    rows: pa.RecordBatch
     codes: np.ndarray
     offsets: np.ndarray
 
 
-def index_words(texts: pa.Array, rule: bytes = PLAIN_WORDS) -> WordIndex:
-    """Index the words of one or more texts."""
-    strings, counts = [], []
-    for batch in sliced([pa.record_batch({"text": texts})]):
+def index_words(
+    batches: Iterable[pa.RecordBatch], rule: bytes = PLAIN_WORDS
+) -> Iterator[tuple[pa.Array, list[IndexedTexts]]]:
+    """The distinct words of long stretches of texts, with the texts as codes into them.
+
+    Work can then be done once per word, while the texts themselves are already let go.
+    """
+    vocabularies, slices, size = [], [], 0
+
+    def united() -> tuple[pa.Array, list[IndexedTexts]]:
+        encoded = pa.concat_arrays(vocabularies).dictionary_encode()
+        renumberings = np.split(encoded.indices.to_numpy(), np.cumsum(list(map(len, vocabularies))))
+        for texts, renumbering in zip(slices, renumberings, strict=False):
+            texts.codes[:] = renumbering[texts.codes]
+        vocabularies.clear()
+        return encoded.dictionary, slices
+
+    for batch in sliced(batches):
         words = Words(batch["text"], rule)
-        strings.append(words.strings())
-        counts.append(np.diff(words.offsets))
-    encoded = pa.chunked_array(strings).dictionary_encode().combine_chunks()
-    offsets = arrays.offsets_of(np.concatenate(counts))
-    return WordIndex(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+        encoded = words.strings().dictionary_encode()
+        copied_rows = batch.drop_columns("text").take(np.arange(len(batch)))
+        vocabularies.append(encoded.dictionary)
+        slices.append(IndexedTexts(copied_rows, encoded.indices.to_numpy().copy(), words.offsets))
+        size += len(words.data)
+        if size >= INDEXED_BYTES:
+            yield united()
+            slices, size = [], 0
+    if slices:
+        yield united()
