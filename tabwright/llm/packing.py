@@ -26,7 +26,9 @@ from tabwright.operators.ordering import SLICE, number_sliced_rows
 Pattern = tuple[tuple[int, int], ...]
 
 SEQUENCE_LENGTH = 2048
-PIECES_PER_SLICE = 5_000
+# The pieces of one length are ranked in slices, whose sizes a single task then adds up.
+PIECES_PER_SLICE = 200
+MAX_SLICES = 100_000
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOTS = "length long, first_rank long, pieces long, per_pack long, first_pack long, offset long"
@@ -124,7 +126,7 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> Da
 
     slices = math.ceil(max(histogram.values(), default=1) / PIECES_PER_SLICE)
     shuffled = stored.withColumn("order", F.xxhash64("piece"))
-    dealt = shuffled.withColumn(SLICE, F.pmod("order", F.lit(slices)))
+    dealt = shuffled.withColumn(SLICE, F.pmod("order", F.lit(min(slices, MAX_SLICES))))
     ranked = number_sliced_rows(dealt, ["length"], ["order"])
 
     place = F.col("row_no") - 1 - F.col("first_rank")
