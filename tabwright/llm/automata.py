@@ -1,8 +1,8 @@
 """Learning a probabilistic automaton from example strings by merging states.
 
-The examples form a prefix tree. Nearest the root first, each state is merged into a kept state whose
-continuations cannot be told from its own by a statistical test, or else is kept too (Carrasco and
-Oncina, 1994). Fixed prefixes survive as chains of states, and random parts collapse into loops.
+The examples form a prefix tree. Nearest the root first, each state is merged into a kept state
+whose continuations cannot be told from its own by a statistical test, or else is kept too (Carrasco
+and Oncina, 1994). Fixed prefixes survive as chains of states, and random parts collapse into loops.
 """
 
 import math

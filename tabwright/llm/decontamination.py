@@ -92,7 +92,8 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
                 }
                 yield pa.record_batch(columns)
 
-    return items.select(F.col("item_id").cast("string"), "text").mapInArrow(cut, _WINDOWS).distinct()
+    texts = items.select(F.col("item_id").cast("string"), "text")
+    return texts.mapInArrow(cut, _WINDOWS).distinct()
 
 
 def _strings(values: list[bytes]) -> pa.Array:

@@ -1,8 +1,9 @@
 """Grouping embeddings that point in nearly the same direction, with an inverted multi-index.
 
-Equal vectors are folded into one weighted point. Each point lives in one cell of the index and visits
-its nearest cells, where it is compared exactly with the residents. Crowded cells are cut into tiles.
-A tile reports link counts and a spanning forest, so a heap of near copies never becomes its pairs.
+Equal vectors are folded into one weighted point. Each point lives in one cell of the index and
+visits its nearest cells, where it is compared exactly with the residents. Crowded cells are cut
+into tiles. A tile reports link counts and a spanning forest, so a heap of near copies never becomes
+its pairs.
 """
 
 import math
@@ -50,8 +51,9 @@ def embedding_duplicate_groups(
 
     Returns per row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     lowest id that links reach) and ``kept`` (whether that is its own). A row links with nothing if
-    its id, label or vector is null, or its vector is zero or not wholly finite. Vectors of different
-    lengths never link. Repeated rows link with each other, and rows that share an id share a group.
+    its id, label or vector is null, or its vector is zero or not wholly finite. Vectors of
+    different lengths never link. Repeated rows link with each other, and rows that share an id
+    share a group.
     """
     rows, points = _fold(vectors)
     findings = materialize(
@@ -178,7 +180,7 @@ def _in_tiles(
     schema: str,
     tile_points: int,
 ) -> DataFrame:
-    """Show each visitor each resident of its cell once, about ``tile_points`` of either at a time."""
+    """Show each visitor each resident of its cell once, about ``tile_points`` at a time."""
     visits, resident = materialize(visits), F.col("resident")
     grids = visits.groupBy(*_CELL).agg(
         F.ceil(F.count_if(~resident) / tile_points).alias("rows"),
@@ -211,7 +213,7 @@ def _cosines(visitors: pa.Table, residents: pa.Table) -> np.ndarray:
 
 
 def _link_tile(visitors: pa.Table, residents: pa.Table, cosine: float) -> pa.Table:
-    """For each point with links in this tile: their number, and an edge ``a`` - ``b`` to its root."""
+    """For each linked point of a tile: its number of links and an edge ``a`` - ``b`` to its root."""
 
     def order(points: pa.Table) -> np.ndarray:
         return np.rec.fromarrays([points[name].to_numpy() for name in ("home", *_POINT)])

@@ -1,7 +1,7 @@
 """A small causal self-attention language model in NumPy.
 
-A text is read in windows of ``WINDOW`` tokens that advance by ``STRIDE``. A window predicts only its
-last ``STRIDE`` tokens, so each token is scored once and sees at least the overlap before it.
+A text is read in windows of ``WINDOW`` tokens that advance by ``STRIDE``. A window predicts only
+its last ``STRIDE`` tokens, so each token is scored once and sees at least the overlap before it.
 
 One attention head, with a learned bias for each distance, feeds a rectified layer together with the
 last token. With a single head, the key projection merges into the query's. The output is a tree: a
@@ -51,7 +51,7 @@ class Vocabulary(NamedTuple):
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "Vocabulary":
-        """Give frequent tokens rows and leaves of their own. Unseen tokens keep some probability."""
+        """Give frequent tokens rows and leaves of their own. Unseen ones stay possible."""
         rank = np.argsort(np.argsort(-counts, kind="stable"))
 
         def place(own: int, shared: int) -> np.ndarray:
@@ -169,7 +169,8 @@ class Prediction:
         """Both softmaxes, with the tokens in the order of their leaves and the padding left out."""
         order = np.argsort(targets, kind="stable")
         leaves = targets.take(order)
-        bounds = np.searchsorted(leaves, np.arange(BRANCHES + 1, dtype=np.int16) * BRANCHES).tolist()
+        first_leaves = np.arange(BRANCHES + 1, dtype=np.int16) * BRANCHES
+        bounds = np.searchsorted(leaves, first_leaves).tolist()
         self._order, leaves = order[: bounds[-1]], leaves[: bounds[-1]]
         self._by_class = [
             (number, slice(first, min(first + _SHORT_ROWS, end)))
@@ -259,7 +260,7 @@ def _batches(count: int, size: int = WINDOWS_PER_BATCH) -> Iterator[slice]:
 def train(
     flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, rates: tuple[float, float]
 ) -> np.ndarray:
-    """The weights after one shuffled pass of RMSProp, whose rate goes from the first to the second."""
+    """The weights after one shuffled pass of RMSProp, from the first rate to the second."""
     flat, squares = flat.copy(), np.full_like(flat, 1e-3)
     order = np.random.default_rng(0).permutation(len(inputs))
     size = min(max(len(order) // _WANTED_STEPS, _SMALLEST_BATCH), WINDOWS_PER_BATCH)
@@ -284,6 +285,7 @@ def log_probabilities(
     inputs, targets = vocabulary.windows(ids, offsets)
     per_window = np.zeros(len(inputs))
     for batch in _batches(len(inputs)):
-        per_window[batch] = Prediction(flat, inputs[batch], targets[batch]).log_probabilities().sum(1)
+        prediction = Prediction(flat, inputs[batch], targets[batch])
+        per_window[batch] = prediction.log_probabilities().sum(axis=1)
     of_leaves = arrays.sums(per_window, arrays.offsets_of(-(-np.diff(offsets) // STRIDE)))
     return of_leaves + arrays.sums(vocabulary.log_shares.take(ids), offsets)

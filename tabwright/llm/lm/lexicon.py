@@ -1,7 +1,8 @@
 """The words of a corpus: their exact training counts and their subword ids.
 
-The most frequent words, which would be the hot keys of a join, are encoded once and sent to the tasks
-in a table of bounded size. Only the rare remainder is encoded where it occurs and joined to its count.
+The most frequent words, which would be the hot keys of a join, are encoded once and sent to the
+tasks in a table of bounded size. Only the rare remainder is encoded where it occurs and joined to
+its count.
 """
 
 import math
@@ -43,7 +44,7 @@ class _FrequentWords(NamedTuple):
     ids: np.ndarray
 
     def read(self, texts: pa.Array, encoder: SubwordEncoder, end_id: int) -> dict[str, pa.Array]:
-        """Per text: its ids, its words, the sum of log10(c + 1) of those held here, and the rest."""
+        """Per text: ids, word count, the sum of log10(c + 1) of words held here, and the rest."""
         words = Words(texts, LOWER_WORDS)
         hashes = words.hashes()
         slots = (hashes & (len(self.hashes) - 1)).view(np.int64)
@@ -54,7 +55,8 @@ class _FrequentWords(NamedTuple):
         starts, logs = self.id_offsets.take(slots), self.log_counts.take(slots)
         lengths = self.id_offsets[1:].take(slots) - starts
         lengths[rare], logs[rare] = np.diff(rare_offsets), 0
-        ids, offsets = self.ids.take(arrays.ranges(starts, lengths), mode="clip"), arrays.offsets_of(lengths)
+        offsets = arrays.offsets_of(lengths)
+        ids = self.ids.take(arrays.ranges(starts, lengths), mode="clip")
         ids[arrays.ranges(offsets[rare], lengths[rare])] = rare_ids
         bounds = offsets[words.offsets]
         return {

@@ -38,9 +38,9 @@ def score_documents(
 ) -> DataFrame:
     """Train on the rows for which ``is_training`` is true, and score all rows.
 
-    A text is its words, with A-Z in lower case, and an end token, so a null or empty one scores that
-    token alone. The tokenizer splits each word and should mark word ends. Repeated rows are learned
-    from as often as they occur. Without training rows all subwords are equally likely.
+    A text is its words, with A-Z in lower case, and an end token, so a null or empty one scores
+    that token alone. The tokenizer splits each word and should mark word ends. Repeated rows are
+    learned from as often as they occur. Without training rows all subwords are equally likely.
 
     Returns per row, whatever its id: ``key``, ``doc_id``, ``n_subwords`` and ``score``, the model's
     log10 probability of the text. For comparison, ``base_score`` sums log10((c + 1) / (N + V + 1))

@@ -1,8 +1,8 @@
 """Shingle sets, and their MinHash bands by one-permutation hashing.
 
-One hash orders all shingles. Its range is cut into bins, and a set's signature is the lowest hash in
-each bin (Li, Owen and Zhang, 2012). An empty bin borrows from the first filled bin along a random
-sequence of its own, which is the optimal densification of Shrivastava (2017).
+One hash orders all shingles. Its range is cut into bins, and a set's signature is the lowest hash
+in each bin (Li, Owen and Zhang, 2012). An empty bin borrows from the first filled bin along a
+random sequence of its own, which is the optimal densification of Shrivastava (2017).
 """
 
 import math
@@ -33,7 +33,7 @@ def shingle_sets(texts: ArrowColumn, width: int) -> list[np.ndarray]:
 
 
 class Banding(NamedTuple):
-    """Signatures of ``bands`` times ``rows`` bins. Sets that agree in a whole band share a bucket."""
+    """Signatures of ``bands`` times ``rows`` bins. Sets that agree in a band share a bucket."""
 
     bands: int
     rows: int

@@ -77,7 +77,7 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
-    """Lloyd's algorithm. Seeding by k-means++ keeps a heap of near copies from taking every code."""
+    """Lloyd's algorithm. Seeding by k-means++ keeps near copies from taking every code."""
     rng = np.random.default_rng(0)
     seeds, gaps = [points[0]], np.full(len(points), np.inf)
     while len(seeds) < count:

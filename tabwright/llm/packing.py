@@ -147,8 +147,8 @@ def assemble_sequences(
 ) -> DataFrame:
     """Join packed pieces into one row per sequence.
 
-    Returns ``sequence_id``, ``n_tokens`` before padding, the ``offsets`` of its pieces, and ``ids``.
-    A sequence is padded to ``sequence_length`` unless its length is a power of two.
+    Returns ``sequence_id``, ``n_tokens`` before padding, the ``offsets`` of its pieces, and
+    ``ids``. A sequence is padded to ``sequence_length`` unless its length is a power of two.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts)

@@ -9,7 +9,8 @@ WITH texts AS (
     SELECT doc_id, NULL AS item_id, false AS is_item, text FROM documents
     UNION ALL SELECT NULL, item_id::VARCHAR, true, text FROM benchmark),
 split AS (
-    SELECT *, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM texts),
+    SELECT *, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts),
 windows AS (
     SELECT item_id, least(len(words), 10) AS size,
            unnest([words[i:i + 9] FOR i IN range(1, greatest(len(words) - 8, 2))]) AS passage

@@ -153,7 +153,8 @@ def _name_homes(rows: pa.Table) -> pa.Table:
 def _findings(settled: bool, targets: np.ndarray, records: np.ndarray) -> pa.Table:
     """Removed spans for their shards if ``settled``, else open windows for their buckets."""
     targets, packed = arrays.parcels(targets, records)
-    return pa.table({"settled": np.full(len(targets), settled), "target": targets, "records": packed})
+    flags = np.full(len(targets), settled)
+    return pa.table({"settled": flags, "target": targets, "records": packed})
 
 
 def _join_ranges(

@@ -28,7 +28,7 @@ _ROW_BYTES = 32
 
 
 class Shards(NamedTuple):
-    """``parts`` has rows of a ``shard`` number below ``count`` and some compressed ``documents``."""
+    """``parts`` has rows of a ``shard`` number below ``count`` and compressed ``documents``."""
 
     parts: DataFrame
     count: int

@@ -114,8 +114,9 @@ def locate(
 ) -> np.ndarray:
     """Which of ``suffixes`` begins with the ``width`` bytes at each start in ``other``, or -1.
 
-    ``suffixes`` are sorted and at least ``width`` long, which is 8 or more. A binary search on eight
-    leading bytes narrows each string down to a few suffixes, and one on whole strings decides.
+    ``suffixes`` are sorted and at least ``width`` long, which is 8 or more. A binary search on
+    eight leading bytes narrows each string down to a few suffixes, and one on whole strings
+    decides.
     """
     places = np.full(len(starts), -1)
     if not len(suffixes) or not len(starts):

@@ -55,7 +55,8 @@ class SubwordEncoder:
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``encode`` for texts that are single words."""
-        return _in_portions(words, self._encode_together if self._drops_spacing else self._encode_apart)
+        encode = self._encode_together if self._drops_spacing else self._encode_apart
+        return _in_portions(words, encode)
 
     def _encode_apart(self, texts: list[str]) -> _IdsAndCounts:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

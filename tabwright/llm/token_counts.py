@@ -1,7 +1,8 @@
 """Counting the tokens of a unigram tokenizer without producing them.
 
-An Aho-Corasick automaton lists the vocabulary's matches in order of their ends. The Viterbi recursion
-keeps only the best score and its number of pieces for each position, so no path is traced back.
+An Aho-Corasick automaton lists the vocabulary's matches in order of their ends. The Viterbi
+recursion keeps only the best score and its number of pieces for each position, so no path is traced
+back.
 """
 
 import re

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 Document = tuple[int | None, str | None]
 
 # Names that the operators use for columns of their own.
-CLASHING_COLUMNS = ("key", "n", "score", "shard", "spans", "kept", "node", "length", "count", "label")
+CLASHING_COLUMNS = "key n score shard spans kept node length count label".split()
 
 ODD_TEXTS = (
     None,

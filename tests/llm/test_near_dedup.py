@@ -107,8 +107,8 @@ def vector_groups(rows):
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
     group = lowest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    counts = linked.sum(axis=1) - 1
-    return [(node, n, group[node], group[node] == node) for node, n in zip(ids, counts, strict=True)]
+    counts = zip(ids, linked.sum(axis=1) - 1, strict=True)
+    return [(node, n, group[node], group[node] == node) for node, n in counts]
 
 
 def clustered_vectors(noise):
@@ -139,7 +139,7 @@ def test_recall_near_the_threshold_and_its_measure(spark):
     rows = clustered_vectors(noise=0.27)
     vectors = vector_table(spark, rows)
     groups = embedding_duplicate_groups(vectors)
-    found, true = (np.array([row[1] for row in each]) for each in (rows_of(groups), vector_groups(rows)))
+    found, true = (np.array(each)[:, 1] for each in (rows_of(groups), vector_groups(rows)))
     assert (found <= true).all() and found.sum() >= 0.97 * true.sum()
     halved = groups.selectExpr("vec_id", "n_links div 2 AS n_links")
     assert measure_recall(vectors, halved) == (found[::50] // 2).sum() / true[::50].sum()

@@ -16,7 +16,8 @@ ITEM = "which of these ten plain words does the benchmark ask about"
 def write_tables(spark, folder, docs, labels):
     extras = {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
     corpus(spark, docs).withColumns(extras).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    marks = spark.createDataFrame(labels, "doc_id long, quality int")
+    marks.write.parquet(f"{folder}/labels.parquet")
     pq.write_table(pa.table({"item_id": [0], "text": [ITEM]}), folder / "benchmark.parquet")
 
 

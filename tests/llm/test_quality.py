@@ -21,7 +21,7 @@ def mixed():
     """Every fourth text shouts. The first half are labelled."""
     rng = random.Random(5)
     words = [prose(rng, rng.randrange(20, 200)) for _ in range(200)]
-    texts = [" ".join(each) if at % 4 else "!! ".join(each).upper() for at, each in enumerate(words)]
+    texts = [" ".join(w) if at % 4 else "!! ".join(w).upper() for at, w in enumerate(words)]
     return numbered(texts), [(at, int(at % 4 > 0)) for at in range(100)]
 
 
@@ -58,7 +58,8 @@ def test_odd_rows_get_a_score_that_depends_on_the_text_alone(spark, mixed):
     docs, labels = mixed
     rows = [*docs, *numbered(ODD_TEXTS, 500), docs[0], (None, docs[0][1])]
     odd_labels = [*labels, *labels[:9], (None, 1), (150, None), (151, 7), (9_999, 0)]
-    scores = rows_of(score_quality(corpus(spark, rows), label_table(spark, odd_labels)), "doc_id", "score")
+    scored = score_quality(corpus(spark, rows), label_table(spark, odd_labels))
+    scores = rows_of(scored, "doc_id", "score")
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score in scores)
     assert scores[0][1] == scores[1][1] == scores[2][1] < PASS_SCORE
 

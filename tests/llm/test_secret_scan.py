@@ -16,8 +16,12 @@ from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, numbered, prose, sha256, stored_documents
 
 ALPHANUMERIC = string.ascii_letters + string.digits
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = (("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16))
+ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+PLAIN_RULES = (
+    ("assign", f"(?ai){ASSIGNMENT}", 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+)
 
 
 def plain_spans(text):
@@ -61,7 +65,8 @@ def test_a_format_seen_in_assignments_is_found_alone(spark):
 
     taught = [around(f"token = '{made_up_key(rng)}'") for _ in range(40)]
     bare = [around(f"({made_up_key(rng)}).") for _ in range(20)]
-    clean = [around("INTERNATIONALISATION www.example.org/a-long/path 10.20.30.40") for _ in range(20)]
+    harmless = "INTERNATIONALISATION www.example.org/a-long/path 10.20.30.40"
+    clean = [around(harmless) for _ in range(20)]
     docs = numbered([*taught, *bare, *clean, *ODD_TEXTS])
     for (_, text), (_, spans) in zip(docs, rows_of(find_secrets(corpus(spark, docs))), strict=True):
         key = re.search(r"zq_live_\w+", text) if text in bare else None

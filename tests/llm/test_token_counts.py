@@ -23,13 +23,10 @@ def expected_counts():
     processor = SentencePieceProcessor(model_file=tokenizer_file(PIECE_VOCABULARY))
     model = unigram(*vocabulary_of(processor))
 
-    def counts(docs):
-        return [
-            (doc_id, len((text or "").encode()), len(model.tokenize(processor.normalize(text or ""))))
-            for doc_id, text in docs
-        ]
+    def sizes(text):
+        return len(text.encode()), len(model.tokenize(processor.normalize(text)))
 
-    return counts
+    return lambda docs: [(doc_id, *sizes(text or "")) for doc_id, text in docs]
 
 
 @settings(deadline=None, max_examples=300)
