@@ -30,6 +30,8 @@ LEAF = "leaf"
 FULL_DEPTH = 30
 FOREST_DEPTHS = (6, 9, 13, 18, 24, FULL_DEPTH)
 TRIAL_TREES = 24
+# The next depth multiplies the size of a forest, so it must lower the error by this share.
+MIN_GAIN = 0.01
 _OUTPUT = "_output"
 
 
@@ -125,7 +127,7 @@ class RandomForest(Learner):
         for depth in FOREST_DEPTHS:
             trial = replace(self, trees=TRIAL_TREES, max_depth=depth).fit(df.where(~held_out))
             error = trial.transform(df.where(held_out)).agg(squared_error).first()[0]
-            if error is None or error >= least_error - 1e-9:
+            if error is None or error >= (1 - MIN_GAIN) * least_error:
                 break
             chosen, least_error = depth, error
         return replace(self, max_depth=chosen)

@@ -1,3 +1,6 @@
+from dataclasses import replace
+from operator import methodcaller
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ from tabwright.operators.selection import (
 )
 from tabwright.operators.stage import load_model, save_model
 from tabwright.operators.training import for_training
-from tabwright.operators.validation import Folds, cross_validate, tune
+from tabwright.operators.validation import Folds, Variant, cross_validate, tune
 from tests.helpers import feature_table, matrix_of, pairwise_auc, rows_of
 
 NAMES = ["noise", "strong", "constant", "weak"]
@@ -89,6 +92,25 @@ def test_a_seeded_forest_does_not_depend_on_the_input_layout(planted):
     assert SMALL_FOREST.fit(planted).importances(4) == SMALL_FOREST.fit(rearranged).importances(4)
 
 
+def test_a_forest_is_deepened_only_where_held_out_rows_gain(spark):
+    random = np.random.default_rng(22)
+    features = random.integers(24, size=(6_000, 2))
+    labels = {"stripes": features.sum(axis=1) // 3 % 2, "noise": random.integers(2, size=6_000)}
+    df = feature_table(spark, features + random.random((6_000, 2)) / 10, **labels)
+    stripes, noise = (RandomForest(label).with_depth_for(df).max_depth for label in labels)
+    assert stripes > noise == 6
+
+
+def test_variants_of_one_tree_share_its_fit_in_each_fold(planted, monkeypatch):
+    grown, fit, fits = PrunedTree("label", complexity=0.0, max_depth=4), PrunedTree._fit, []
+    folds = Folds.stratified(planted, "id", "label", count=2)
+    apart = {str(limit): replace(grown, complexity=limit) for limit in (0.01, 0.3)}
+    expected = rows_of(cross_validate(folds, apart))
+    monkeypatch.setattr(PrunedTree, "_fit", lambda tree, df: fits.append(df) or fit(tree, df))
+    shared = {name: Variant(grown, methodcaller("pruned", float(name))) for name in apart}
+    assert rows_of(cross_validate(folds, shared)) == expected and len(fits) == 2
+
+
 def test_pruning_can_leave_a_lone_root(spark, planted):
     tree = PrunedTree("label", complexity=0.99, max_depth=3).fit(planted)
     (rule,) = tree.rules(spark, NAMES).collect()
