@@ -213,7 +213,7 @@ def _cosines(visitors: pa.Table, residents: pa.Table) -> np.ndarray:
 
 
 def _link_tile(visitors: pa.Table, residents: pa.Table, cosine: float) -> pa.Table:
-    """For each linked point of a tile: its number of links and an edge ``a`` - ``b`` to its root."""
+    """For each linked point of a tile: its link count and an edge ``a`` - ``b`` to its root."""
 
     def order(points: pa.Table) -> np.ndarray:
         return np.rec.fromarrays([points[name].to_numpy() for name in ("home", *_POINT)])
