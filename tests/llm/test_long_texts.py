@@ -50,7 +50,7 @@ def test_overlaps_and_secrets(docs):
     items = docs.where("doc_id = 1").withColumnRenamed("doc_id", "item_id")
     assert values(find_overlaps(docs, items), "hit_words")[1] == list(range(N_WORDS, N_WORDS + 31))
     end = len(BODY) + 1 + len(ENDING)
-    assert values(find_secrets(docs), "spans")[1:] == [[("assign", end - 18, end)], []]
+    assert values(find_secrets(docs), "spans")[1:] == [[("assign", end - 24, end)], []]
 
 
 def test_token_totals_add_up(docs):

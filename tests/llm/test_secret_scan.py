@@ -26,7 +26,7 @@ PLAIN_RULES = (
 
 def plain_spans(text):
     spans = (
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -47,6 +47,12 @@ def test_rules_equal_their_plain_patterns():
         assert rule_spans(text) == plain_spans(text)
 
 
+def test_an_assignment_spans_its_keyword_and_value():
+    text = "🙂 Token: '0123456789abcdef' secret=short"
+    assert rule_spans(text) == [("assign", 2, 26), ("hex", 10, 26)]
+    assert rule_spans(text, values_only=True) == [("assign", 10, 26), ("hex", 10, 26)]
+
+
 def test_merging_keeps_a_fixed_prefix_and_folds_the_random_part():
     rng = random.Random(7)
     automaton = infer_automaton([made_up_key(rng) for _ in range(300)], ALPHANUMERIC + "_")
