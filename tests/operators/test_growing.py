@@ -45,3 +45,18 @@ def test_pruning_subtrees_apart_equals_pruning_the_whole_tree(rows, monkeypatch)
     apart = PrunedTree("label", complexity=0.004).fit(rows)
     assert apart.root == whole.pruned(0.004).root != whole.root
     assert apart.pruned(0.02).root == whole.pruned(0.02).root
+
+
+def test_a_forest_is_the_same_however_it_is_cut_into_tasks(rows, monkeypatch):
+    whole = RandomForest("label", trees=6, max_depth=30).fit(rows)
+    monkeypatch.setattr(fitting, "TASK_ROWS", 300)
+    cut = RandomForest("label", trees=6, max_depth=30).fit(rows)
+    assert len(cut.fitted.stubs) > 6 and not whole.fitted.stubs
+    assert cut.importances(5) == pytest.approx(whole.importances(5))
+    np.testing.assert_array_equal(scores(cut, rows), scores(whole, rows))
+
+
+def test_the_upper_levels_of_a_forest_are_the_shallower_forest(rows):
+    deep, shallow = (RandomForest("label", trees=6, max_depth=depth).fit(rows) for depth in (30, 3))
+    cut_off = matrix_of(deep.fitted.at_depths(rows, [3, 30]), "id", ensemble.PROBABILITIES)
+    np.testing.assert_array_equal(cut_off, np.hstack([scores(shallow, rows), scores(deep, rows)]))
