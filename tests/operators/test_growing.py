@@ -5,8 +5,10 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from tabwright.operators.classifiers.growing import ensemble, fitting
+from tabwright.operators.classifiers.growing.bins import Bins, fold_rows
 from tabwright.operators.classifiers.rules import PrunedTree
 from tabwright.operators.classifiers.trees import DecisionTree, RandomForest
+from tabwright.operators.reshape import stack
 from tabwright.operators.stage import load_model, save_model
 from tabwright.operators.training import VECTOR, for_training, with_vector
 from tests.helpers import feature_table, matrix_of
@@ -60,3 +62,12 @@ def test_the_upper_levels_of_a_forest_are_the_shallower_forest(rows):
     deep, shallow = (RandomForest("label", trees=6, max_depth=depth).fit(rows) for depth in (30, 3))
     cut_off = matrix_of(deep.fitted.at_depths(rows, [3, 30]), "id", ensemble.PROBABILITIES)
     np.testing.assert_array_equal(cut_off, np.hstack([scores(shallow, rows), scores(deep, rows)]))
+
+
+def test_tasks_read_one_short_record_for_all_equal_rows(rows):
+    bins = Bins.fit(rows, 900, max_bins=32, seed=1)
+    coded = rows.select(bins.code().alias("code"), "label")
+    once, thrice = fold_rows(bins, coded, 900), fold_rows(bins, stack([coded] * 3), 2_700)
+    records = bins.joined(thrice.table.toArrow())
+    assert len(records) == once.n_distinct <= 702
+    assert records.itemsize == 12 and records["n"].sum() == 2_700
