@@ -64,6 +64,16 @@ def test_the_upper_levels_of_a_forest_are_the_shallower_forest(rows):
     np.testing.assert_array_equal(cut_off, np.hstack([scores(shallow, rows), scores(deep, rows)]))
 
 
+def test_a_large_forest_is_saved_and_applied_as_a_table(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(fitting, "TASK_ROWS", 300)
+    forest = RandomForest("label", trees=6, max_depth=30).fit(rows.where("id < 450"))
+    expected = scores(forest, rows)
+    monkeypatch.setattr(ensemble, "BROADCAST_NODES", forest.fitted.n_nodes - 1)
+    monkeypatch.delattr(ensemble.Ensemble, "_tally_in_place")
+    save_model(forest, f"{tmp_path}/model")
+    np.testing.assert_array_equal(scores(load_model(spark, f"{tmp_path}/model"), rows), expected)
+
+
 def test_tasks_read_one_short_record_for_all_equal_rows(rows):
     bins = Bins.fit(rows, 900, max_bins=32, seed=1)
     coded = rows.select(bins.code().alias("code"), "label")
