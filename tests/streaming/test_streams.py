@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tabwright.execution import small_table
+from tabwright.operators.classifiers.growing import ensemble
 from tabwright.operators.classifiers.trees import RandomForest
 from tabwright.operators.stage import save_model
 from tabwright.plans import scores, scores_sql
@@ -133,3 +134,17 @@ def test_a_crash_during_any_compaction_loses_no_rows(spark, table, monkeypatch,
         *((key, last if key < 5 else 1) for key in range(10)),
         *((100 + version, version) for version in range(2, last + 1)),
     ]
+
+
+def test_churn_risk_can_use_a_forest_too_large_to_copy(spark, awkward_dir, tmp_path, monkeypatch):
+    output, model_path = f"{tmp_path}/out", f"{tmp_path}/model"
+    forest = RandomForest("churn", trees=5, max_depth=3)
+    model = feed.fit_churn_model(churn_clean(spark, awkward_dir), forest)
+    save_model(model, model_path)
+    in_batch = model.transform(clean_records(read_table(spark, awkward_dir, "subscriber_feed")))
+    expected = set(rows_of(in_batch, "feed_id", "probability"))
+    monkeypatch.setattr(ensemble, "BROADCAST_NODES", 0)
+    source = f"{awkward_dir}/subscriber_feed.parquet"
+    feed.start_churn_risk(spark, source, model_path, output).awaitTermination()
+    risks = rows_of(feed.churn_risk_table(output).read(spark), "feed_id", "probability")
+    assert risks and set(risks) <= expected
