@@ -25,20 +25,14 @@ from tabwright.operators.classifiers.growing.ensemble import (
     rows_by_stub,
     visit_batch,
 )
-from tabwright.operators.classifiers.growing.levels import (
-    Growth,
-    JointBins,
-    Rule,
-    Sample,
-    places_of,
-    scramble,
-)
+from tabwright.operators.classifiers.growing.levels import Growth, Rule, Sample, places_of, scramble
+from tabwright.operators.classifiers.growing.piles import Packing, Piles
 
 # The most distinct rows from which one task grows a subtree.
 TASK_ROWS = 1_048_576
 # Small trees are grown together, with about this many rows between them.
-BATCH_ROWS = 131_072
-MIN_TASK_DRAWS = 200_000
+BATCH_ROWS = 393_216
+MIN_TASK_DRAWS = 600_000
 MAX_TASK_DRAWS = 8_000_000
 
 _GROVES = (
@@ -152,12 +146,12 @@ class Grower:
         """The subtree under a stub or, without stubs, this grove's share of the trees."""
         grove, blocks = visits["grove"][0].as_py(), list(self.bins.each_block([visits]))
         records = self.bins.joined(visits)
-        joint, labels = JointBins(self.bins.unpack(records), self.bins.sizes), records["label"]
+        packing = Packing(self.bins.unpack(records), self.bins.sizes, records["label"])
 
         def grow(tree: int, depth: int, keys: np.ndarray, weights: np.ndarray) -> dict:
-            sample = Sample.of(labels, weights)
-            growth = Growth(self.rule, keys, sample.class_counts(len(keys)), depth)
-            growth.finish(joint, sample)
+            piles = Piles.of(packing, weights)
+            growth = Growth(self.rule, keys, piles.class_counts(), depth)
+            growth.finish(piles)
             place = {"grove": grove, "tree": tree, "depth": depth, "deepest": growth.deepest}
             figures = {"voters": weights.any(axis=1).sum(), "gains": growth.gains.ravel()}
             return place | figures | growth.trees().as_row()

@@ -10,12 +10,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from tabwright.operators.classifiers.growing.piles import Piles
+
 NO_SPLIT = -1
 NODE = np.dtype([("feature", "<i4"), ("cut", "u1"), ("rows", "<i8"), ("positives", "<i8")])
 # Rows that have reached a leaf are set aside after this many steps.
 _STRIDE = 4
-# Features are counted together while their bins have at most this many combinations.
-_JOINT_BINS = 64
 # The most bins, over all open nodes, whose counts are kept from one level to the next.
 _KEPT_BINS = 1_000_000
 
@@ -130,37 +130,6 @@ class Sample(NamedTuple):
             yield np.bincount(cells, self.weights, widths.sum()).reshape(2, -1)
 
 
-class JointBins:
-    """Counts the classes in the bins of all features, several small features at a time."""
-
-    def __init__(self, binned: np.ndarray, sizes: np.ndarray):
-        self.binned, self.starts, self._n_bins = binned, np.cumsum(sizes) - sizes, sizes.sum()
-        groups, self._groups = [], []
-        for feature in np.argsort(sizes, kind="stable"):
-            if not groups or sizes[groups[-1]].prod() * sizes[feature] > _JOINT_BINS:
-                groups.append([])
-            groups[-1].append(feature)
-        for group in groups:
-            combinations = np.arange(sizes[group].prod())
-            line, stride, margins, columns = np.zeros(binned.shape[1], np.uint8), 1, [], []
-            for feature, size in zip(group, sizes[group].tolist(), strict=True):
-                line += binned[feature] * stride
-                margins.append(np.eye(size)[combinations // stride % size])
-                columns.append(self.starts[feature] + np.arange(size))
-                stride *= size
-            self._groups.append((line, np.hstack(margins), np.concatenate(columns)))
-
-    def count(self, sample: Sample, n_nodes: int) -> np.ndarray:
-        """The weights by node, class and bin. A feature's bins begin at its entry in ``starts``."""
-        classes, counts = 2 * sample.nodes + sample.labels, np.empty((2 * n_nodes, self._n_bins))
-        for line, margins, columns in self._groups:
-            cells = classes * len(margins)
-            cells += line.take(sample.rows)
-            joint = np.bincount(cells, sample.weights, 2 * n_nodes * len(margins))
-            counts[:, columns] = joint.reshape(2 * n_nodes, -1) @ margins
-        return counts.reshape(n_nodes, 2, -1)
-
-
 class Growth:
     """Trees that are being grown. ``open`` lists the nodes of the last level that may be split.
 
@@ -214,57 +183,62 @@ class Growth:
         )
         return split
 
-    def finish(self, joint: JointBins, sample: Sample) -> None:
-        """Grow all further levels from the rows at the roots."""
-        sample = sample.moved_to(places_of(self.open, len(self.keys)).take(sample.nodes))
-        if self._has_large_nodes(sample):
-            sample = self._split_large_nodes(joint, sample)
+    def finish(self, piles: Piles) -> None:
+        """Grow all further levels from one pile of rows per root."""
+        places = self.open
+        if self._has_large_nodes(piles, places):
+            piles, places = self._split_large_nodes(piles, places)
         while len(self.open):
             candidates = self.candidates()
-            histograms = sample.histograms(joint.binned, self.rule.sizes, candidates)
-            _, children = self._advance(joint.binned, sample, candidates, histograms)
-            sample = sample.moved_to(places_of(self.open, len(self.keys) + 2).take(children))
+            histograms = piles.histograms(places, candidates)
+            piles, places, _ = self._advance(piles, places, candidates, histograms)
 
-    def _has_large_nodes(self, sample: Sample) -> bool:
-        n_bins = len(self.open) * self.rule.sizes.sum()
-        visits = np.count_nonzero(sample.nodes >= 0) * self.rule.split_features
+    def _has_large_nodes(self, piles: Piles, places: np.ndarray) -> bool:
+        n_bins = len(places) * piles.packing.n_bins
+        visits = piles.sizes[places].sum() * self.rule.split_features
         return 0 < n_bins <= min(visits / 2, _KEPT_BINS)
 
-    def _split_large_nodes(self, joint: JointBins, sample: Sample) -> Sample:
+    def _split_large_nodes(self, piles: Piles, places: np.ndarray) -> tuple[Piles, np.ndarray]:
         """Count only the smaller child of each split. Its sibling has the rest of the parent's."""
-        counts = joint.count(sample, len(self.open))
+        counts = np.empty((len(piles.sizes), 2, piles.packing.n_bins))
+        piles.count(counts)
 
         def histogram(features: np.ndarray) -> np.ndarray:
             sizes = self.rule.sizes[features]
-            firsts = np.arange(len(sizes)) * counts[0].size + joint.starts[features]
+            firsts = places * counts[0].size + piles.packing.starts[features]
             cells = np.repeat(firsts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
             return counts.ravel().take([cells, cells + counts.shape[2]])
 
         while True:
             candidates = self.candidates()
             histograms = map(histogram, candidates)
-            split, children = self._advance(joint.binned, sample, candidates, histograms)
-            sample = sample._replace(nodes=places_of(self.open, len(self.keys) + 2).take(children))
-            if not self._has_large_nodes(sample):
-                return sample.moved_to(sample.nodes)
-            smaller = 2 * np.arange(len(split)) + self.levels[-1]["rows"].reshape(-1, 2).argmin(1)
-            counted = sample.moved_to(places_of(smaller, len(self.keys) + 2).take(children))
-            pairs, of_parents = self.open // 2, counts
-            counts, larger = joint.count(counted, len(split))[pairs], smaller[pairs] != self.open
-            counts[larger] = of_parents[split[pairs[larger]]] - counts[larger]
+            piles, places, parents = self._advance(piles, places, candidates, histograms)
+            if not self._has_large_nodes(piles, places):
+                return piles, places
+            of_parents, counts = counts, np.empty((len(piles.sizes), *counts.shape[1:]))
+            smaller, larger = counts[: len(parents)], counts[len(parents) :]
+            piles.count(smaller)
+            of_parents.take(parents, axis=0, out=larger, mode="clip")
+            larger -= smaller
 
     def _advance(
-        self, binned: np.ndarray, sample: Sample, candidates: np.ndarray, histograms: Iterable
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """``split``, and each row's node in the new level: -1 or -2 if it stays in a leaf."""
-        level, parents = self.levels[-1], self.open
+        self, piles: Piles, places: np.ndarray, candidates: np.ndarray, histograms: Iterable
+    ) -> tuple[Piles, np.ndarray, np.ndarray]:
+        """Split the open nodes, whose piles are at ``places``.
+
+        Returns the new piles, smaller children first, the places of the open nodes among them, and
+        those of the piles that they came from.
+        """
+        level, before = self.levels[-1], self.open
         split = self.split(candidates, histograms)
-        lines = np.maximum(level["feature"][parents], 0).astype(np.intp) * binned.shape[1]
-        places = lines.take(sample.nodes)
-        places += sample.rows
-        children = (2 * places_of(split, len(parents) + 1)).take(sample.nodes)
-        children += binned.ravel().take(places) > level["cut"][parents].take(sample.nodes)
-        return split, children
+        if not len(self.open):
+            return piles, self.open, self.open
+        order = np.argsort(places[split])
+        parents, nodes = places[split[order]], level.take(before[split[order]])
+        smaller = self.levels[-1]["rows"].reshape(-1, 2).argmin(axis=1)[order]
+        children = np.concatenate([2 * order + smaller, 2 * order + 1 - smaller])
+        piles = piles.divided(parents, nodes["feature"], nodes["cut"], smaller)
+        return piles, places_of(children, len(children))[self.open], parents
 
     def _add_level(self, rows: np.ndarray, positives: np.ndarray) -> None:
         level = np.zeros(len(rows), NODE)
