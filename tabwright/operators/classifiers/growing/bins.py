@@ -72,8 +72,19 @@ class Bins:
 
     def unpack(self, records: np.ndarray) -> np.ndarray:
         """The bins of some records, with one line per feature."""
-        packed = np.ascontiguousarray(records["code"].T)
-        return np.array([(packed[byte] >> shift) & mask for byte, shift, mask in self._packing])
+        return self.decode(np.ascontiguousarray(records["code"].T))
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        """One line of bins per feature, from one line per byte of the code."""
+        return np.array([codes[byte] // (1 << shift) & mask for byte, shift, mask in self._packing])
+
+    def per_bin(self, sums: np.ndarray) -> np.ndarray:
+        """Turn sums by byte of the code, line and value into sums by line and bin."""
+        parts = []
+        for (byte, shift, mask), size in zip(self._packing, self.sizes, strict=True):
+            by_bits = sums[byte].reshape(sums.shape[1], -1, mask + 1, 1 << shift)
+            parts.append(np.einsum("lhbs->lb", by_bits[:, :, :size]))
+        return np.hstack(parts)
 
     def each_block(self, tables: Iterable) -> Iterator[tuple[int, np.ndarray]]:
         """The ``block`` and the records of every row of some Arrow tables or batches."""

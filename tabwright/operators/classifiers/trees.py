@@ -1,7 +1,8 @@
 """Decision trees, random forests and boosted trees.
 
-MLlib trains the boosted trees, whose size is fixed. It keeps a model in one process and ships it
-with every pass, so single trees and forests, which grow with the table, come from ``growing``.
+MLlib keeps a model in one process and ships it with every pass, so single trees and forests, which
+grow with the table, come from ``growing``. Boosted trees do so for large tables: MLlib's passes
+start sooner, but take longer for each row.
 """
 
 import math
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tabwright.execution import shared_folder, small_table
 from tabwright.operators.classifiers.growing.bins import Bins
+from tabwright.operators.classifiers.growing.boosting import BoostedEnsemble, Booster, boost_trees
 from tabwright.operators.classifiers.growing.ensemble import LEAF, PROBABILITIES, Ensemble
 from tabwright.operators.classifiers.growing.fitting import Grower, grow_trees
 from tabwright.operators.classifiers.growing.levels import Rule
@@ -27,6 +29,8 @@ FOREST_DEPTHS = (6, 9, 13, 18, 24, FULL_DEPTH)
 TRIAL_TREES = 24
 # The next depth multiplies the size of a forest, so it must lower the error by this share.
 MIN_GAIN = 0.01
+BLOCK_BOOSTING_ROWS = 400_000
+BOOSTING_BINS = 32
 _OUTPUT = "_output"
 
 
@@ -34,20 +38,20 @@ _OUTPUT = "_output"
 class TreeModel(Stage):
     """A fitted tree or ensemble. A single tree also adds ``leaf``, numbered from left to right."""
 
-    fitted: Ensemble | GBTClassificationModel | None
+    fitted: Ensemble | BoostedEnsemble | GBTClassificationModel | None
 
     def importances(self, width: int) -> list[float]:
         """Each of ``width`` features' share of the impurity decrease; all 0 without a split."""
         if self.fitted is None:
             return [0.0] * width
-        if isinstance(self.fitted, Ensemble):
+        if isinstance(self.fitted, Ensemble | BoostedEnsemble):
             return list(self.fitted.importances)
         return self.fitted.featureImportances.toArray().tolist()
 
     def _transform(self, df: DataFrame) -> DataFrame:
         if self.fitted is None:
             return with_prediction(df.withColumn(LEAF, F.lit(None).cast("long")), F.lit(None))
-        if isinstance(self.fitted, Ensemble):
+        if isinstance(self.fitted, Ensemble | BoostedEnsemble):
             return self.fitted.transform(df)
         scored = self.fitted.transform(with_vector(df))
         return with_prediction(scored, vector_to_array(_OUTPUT)[1]).drop(VECTOR, _OUTPUT)
@@ -131,8 +135,17 @@ class BoostedTrees(Learner):
     seed: int = 42
 
     def _fit(self, df: DataFrame) -> TreeModel:
-        if df.isEmpty():
+        if not (n_rows := df.count()):
             return TreeModel(None)
+        if n_rows < BLOCK_BOOSTING_ROWS:
+            return self._fit_with_mllib(df)
+        bins = Bins.fit(df, n_rows, BOOSTING_BINS, self.seed)
+        split_features = math.ceil(self.feature_share * len(bins.sizes))
+        rule = Rule(bins.sizes, self.max_depth, self.min_leaf_rows, split_features)
+        booster = Booster(bins, rule, self.trees, self.learning_rate, self.row_share, self.seed)
+        return TreeModel(boost_trees(booster, df, self.label, n_rows))
+
+    def _fit_with_mllib(self, df: DataFrame) -> TreeModel:
         # MLlib cuts the lineage of long fits only if the session has a checkpoint folder.
         shared_folder(df.sparkSession)
         learner = GBTClassifier(
