@@ -1,20 +1,24 @@
 """Suffix arrays of byte strings: construction, common prefixes and binary search."""
 
+import math
+
 import numpy as np
 
 from tabwright.llm import arrays
 
 # Arrays of this many elements stay in the CPU cache.
 _BLOCK = 1 << 15
-_LANE_LENGTH = 16
+_COMPARED_BYTES = 1 << 18
+_SIGNPOSTS_PER_STRING = 8
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
+def suffix_array(data: np.ndarray, limit: float = math.inf) -> np.ndarray:
     """The starts of all suffixes in sorted order (Larsson and Sadakane, 2007).
 
     Suffixes are first grouped by a few leading bytes. Each pass then doubles the sorted depth: it
     orders the members of the groups that are still unsorted by the rank of what follows, and leaves
-    finished suffixes alone.
+    finished suffixes alone. Those that share ``limit`` bytes, reading zeros after the end of the
+    text, are adjacent in any order.
     """
     size = len(data)
     depth = (64 - max(size, 1).bit_length()) // 8
@@ -30,22 +34,23 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
 
     def regroup(slots: np.ndarray, suffixes: np.ndarray, heads: np.ndarray) -> tuple:
         """Record the groups of a block, and return the part of it that is still unsorted."""
-        rank[suffixes] = np.maximum.accumulate(slots * heads)
+        rank.put(suffixes, np.maximum.accumulate(slots * heads))
         tied = np.flatnonzero(~(heads & np.append(heads[1:], True)))
-        return slots[tied], suffixes[tied], heads[tied]
+        return slots.take(tied), suffixes.take(tied), heads.take(tied)
 
     def refine(slots: np.ndarray, suffixes: np.ndarray, heads: np.ndarray) -> tuple:
         groups = np.cumsum(heads)
         keys = groups << rank_bits | rank.take(suffixes + depth) - lowest
         keys, moves = _sort(keys.view(np.uint64), int(groups[-1]).bit_length() + rank_bits)
-        order[slots] = suffixes = suffixes.take(moves)
+        suffixes = suffixes.take(moves)
+        order.put(slots, suffixes)
         return regroup(slots, suffixes, arrays.run_heads(keys))
 
     unsorted = [
         regroup(np.arange(start, end, dtype=np.int32), order[start:end], heads[start:end])
         for start, end in _blocks_of_groups(heads)
     ]
-    while unsorted := [block for block in unsorted if len(block[0])]:
+    while depth < limit and (unsorted := [block for block in unsorted if len(block[0])]):
         unsorted = [refine(*block) for block in unsorted]
         depth *= 2
     return order
@@ -74,39 +79,19 @@ def _sort(keys: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
 def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
     """How many bytes, up to ``limit``, each suffix in ``order`` shares with the one before it.
 
-    Going through the text, a suffix shares at most one byte less than the last did, so comparing
-    resumes there (Kasai et al., 2001). Many short lanes of the text are walked side by side.
+    The start of each suffix is fetched once and in one piece, and serves both of its neighbours.
     """
-    size, loads = len(data), arrays.eights(data)
-    previous = np.full(size, size, np.int32)
-    previous[order[1:]] = order[:-1]
-    by_position = np.empty(size, np.int32)
-
-    stretch = _BLOCK * _LANE_LENGTH // 4
-    for begin in range(0, size, stretch):
-        end = min(begin + stretch, size)
-        shared = np.zeros(stretch // _LANE_LENGTH, np.int64)
-        for first in range(begin, min(begin + _LANE_LENGTH, end)):
-            here = np.arange(first, end, _LANE_LENGTH)
-            there = previous[first:end:_LANE_LENGTH].astype(np.int64)
-            most = np.minimum(limit, size - np.maximum(here, there))
-            shared = np.minimum(np.maximum(shared[: len(here)] - 1, 0), most)
-            equal = _equal_bytes(loads[here + shared], loads[there + shared])
-            shared += equal
-            active = np.flatnonzero((equal == 8) & (shared < most))
-            while len(active):
-                done = shared[active]
-                equal = _equal_bytes(loads[here[active] + done], loads[there[active] + done])
-                shared[active] = done + equal
-                active = active[(equal == 8) & (done + 8 < most[active])]
-            by_position[first:end:_LANE_LENGTH] = shared = np.minimum(shared, most)
-    return by_position.take(order)
-
-
-def _equal_bytes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many leading bytes of eight, read as little-endian numbers, are equal."""
-    difference = left ^ right
-    return np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
+    size, width = len(data), limit + 1
+    starts, shared = strings(np.pad(data, (0, width)), width), np.zeros(len(order), np.int32)
+    step = max(_COMPARED_BYTES // width, 1)
+    for first in range(1, len(order), step):
+        suffixes = order[first - 1 : first + step].astype(np.intp)
+        lines = starts[suffixes].view(np.uint8).reshape(-1, width)
+        differs = lines[1:] != lines[:-1]
+        differs[:, limit] = True
+        shorter = size - np.maximum(suffixes[1:], suffixes[:-1])
+        shared[first : first + step] = np.minimum(differs.argmax(axis=1), shorter)
+    return shared
 
 
 def locate(
@@ -115,19 +100,21 @@ def locate(
     """Which of ``suffixes`` begins with the ``width`` bytes at each start in ``other``, or -1.
 
     ``suffixes`` are sorted and at least ``width`` long, which is 8 or more. A binary search on
-    eight leading bytes narrows each string down to a few suffixes, and one on whole strings
-    decides.
+    the eight leading bytes of evenly spaced suffixes narrows each string down to a few suffixes,
+    and one on whole strings decides.
     """
     places = np.full(len(starts), -1)
     if not len(suffixes) or not len(starts):
         return places
-    leading, other_loads = arrays.eights(data)[suffixes].byteswap(), arrays.eights(other)
+    gap = max(len(suffixes) // (_SIGNPOSTS_PER_STRING * len(starts)), 1)
+    leading, other_loads = arrays.eights(data)[suffixes[::gap]].byteswap(), arrays.eights(other)
     own_strings, other_strings = strings(data, width), strings(other, width)
 
     for first in range(0, len(starts), _BLOCK):
         wanted = other_loads[starts[first : first + _BLOCK]].byteswap()
         active = np.argsort(wanted)
         low, high = (np.searchsorted(leading, wanted[active], side) for side in ("left", "right"))
+        low, high = np.maximum((low - 1) * gap + 1, 0), np.minimum(high * gap, len(suffixes))
         active += first
         while (searching := (low < high) & (places[active] < 0)).any():
             active, low, high = active[searching], low[searching], high[searching]

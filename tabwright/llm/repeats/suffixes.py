@@ -87,11 +87,10 @@ class SuffixIndex:
 
     def __init__(self, texts: Bytes, width: int):
         self._texts, self._width = texts, width
-        order = suffix_array(texts.data)
-        groups = np.cumsum(common_prefixes(texts.data, order, width) < width, dtype=np.int32)
+        order = suffix_array(texts.data, width)
         self._whole = _starts_whole_string(texts.offsets, width)
-        usable = self._whole.take(order)
-        self._suffixes, self._heads = order[usable], arrays.run_heads(groups[usable])
+        self._suffixes = order.compress(self._whole.take(order))
+        self._heads = _starts_other_string(texts.data, self._suffixes, width)
 
     def own_repeats(self) -> tuple[np.ndarray, np.ndarray]:
         shared = ~(self._heads & np.roll(self._heads, -1))
@@ -119,6 +118,17 @@ class SuffixIndex:
         return held
 
 
+def _starts_other_string(data: np.ndarray, suffixes: np.ndarray, width: int) -> np.ndarray:
+    """Whether each of the sorted suffixes differs from the one before within ``width`` bytes.
+
+    Most neighbours differ in the last of these bytes, and need no further comparing.
+    """
+    heads = arrays.run_heads(data[width - 1 :].take(suffixes))
+    alike = np.flatnonzero(~(heads & np.roll(heads, -1)))
+    heads[alike] = common_prefixes(data, suffixes.take(alike), width) < width
+    return heads
+
+
 def _starts_whole_string(offsets: np.ndarray, width: int) -> np.ndarray:
     ends = np.maximum(offsets[1:] - width + 1, offsets[:-1])
     return arrays.covered(offsets[:-1], ends, offsets[-1])

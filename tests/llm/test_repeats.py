@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabwright.llm.queries import repeated_bytes, repeated_words
+from tabwright.llm.repeats import suffixes
 from tabwright.llm.repeats.substrings import remove_repeated_words
 from tabwright.llm.repeats.suffix_array import common_prefixes, locate, suffix_array
 from tabwright.llm.repeats.suffixes import remove_repeated_bytes
@@ -115,6 +116,36 @@ def test_suffix_arrays_equal_sorted_suffixes(text):
         assert sought not in text if place < 0 else text.startswith(sought, place)
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([0, 0, 1, 255]), max_size=100).map(bytes), st.integers(8, 60))
+def test_suffixes_sorted_up_to_a_limit_can_be_searched(part, limit):
+    text = part * 3
+    data = np.frombuffer(text, np.uint8)
+    order = suffix_array(data, limit)
+    assert sorted(order) == list(range(len(text)))
+    heads = [text[start : start + limit].ljust(limit, b"\0") for start in order]
+    assert heads == sorted(heads)
+    whole = order[order <= len(text) - limit]
+    for start in whole[::7]:
+        (place,) = locate(data, whole, data, np.array([start]), limit)
+        assert place >= 0 and text.startswith(text[start : start + limit], place)
+
+
+def test_an_index_compares_only_the_strings_that_may_be_equal(monkeypatch):
+    data = np.random.default_rng(3).integers(256, size=20_000, dtype=np.uint8)
+    data[15_000:15_060] = data[100:160]
+    compared = []
+
+    def counting(data, order, limit):
+        compared.append(len(order))
+        return common_prefixes(data, order, limit)
+
+    monkeypatch.setattr(suffixes, "common_prefixes", counting)
+    index = suffixes.SuffixIndex(suffixes.Bytes(data, np.array([0, 10_000, 20_000])), 50)
+    assert sorted(index.own_repeats()[0]) == list(range(15_000, 15_011))
+    assert 22 <= sum(compared) < 500
+
+
 def test_the_queries_equal_a_full_scan(spark, tiny_dir):
     docs = stored_documents(tiny_dir)
     assert rows_of(repeated_words(spark, tiny_dir)) == [
