@@ -46,3 +46,21 @@ def test_sampled_boosting_is_repeatable_and_reloads(spark, rows, tmp_path, monke
     save_model(model, f"{tmp_path}/model")
     reloaded = load_model(spark, f"{tmp_path}/model")
     np.testing.assert_array_equal(scores(reloaded, rows), scores(model, rows))
+
+
+def test_a_pass_is_not_cut_into_tasks_that_end_before_they_have_started(rows, monkeypatch):
+    def as_if_large(*arguments):
+        folded = fold_rows(*arguments)
+        return folded._replace(table=folded.table.repartition(8), n_distinct=800_000)
+
+    def counting_tasks(booster, blocks, *arguments):
+        tasks.append(blocks.getNumPartitions())
+        return grow(booster, blocks, *arguments)
+
+    monkeypatch.setattr(trees, "BLOCK_BOOSTING_ROWS", 0)
+    learner, tasks = BoostedTrees("label", trees=1, max_depth=2), []
+    expected, fold_rows, grow = learner.fit(rows), boosting.fold_rows, boosting._grow
+    monkeypatch.setattr(boosting, "fold_rows", as_if_large)
+    monkeypatch.setattr(boosting, "_grow", counting_tasks)
+    assert learner.fit(rows).fitted.trees == expected.fitted.trees
+    assert tasks == [2]
