@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 
+from tabwright.operators.classifiers import trees
 from tabwright.operators.classifiers.growing import ensemble, fitting
 from tabwright.operators.classifiers.growing.bins import Bins, fold_rows
 from tabwright.operators.classifiers.rules import PrunedTree
@@ -81,3 +82,22 @@ def test_tasks_read_one_short_record_for_all_equal_rows(rows):
     records = bins.joined(thrice.table.toArrow())
     assert len(records) == once.n_distinct <= 702
     assert records.itemsize == 12 and records["n"].sum() == 2_700
+
+
+def test_no_deep_trial_is_grown_where_depth_stops_helping_early(rows, monkeypatch):
+    def noting_depth(grower, *arguments):
+        depths.append(grower.rule.max_depth)
+        return fitting.grow_trees(grower, *arguments)
+
+    noise, depths = rows.selectExpr("features", "pmod(hash(id), 2) AS label"), []
+    expected = RandomForest("label").with_depth_for(noise).max_depth
+    monkeypatch.setattr(trees, "SHALLOW_TRIAL_ROWS", 0)
+    monkeypatch.setattr(trees, "grow_trees", noting_depth)
+    assert RandomForest("label").with_depth_for(noise).max_depth == expected
+    assert depths == [18]
+
+
+def test_a_shallow_trial_that_still_improves_is_followed_by_a_deep_one(rows, monkeypatch):
+    monkeypatch.setattr(trees, "SHALLOW_TRIAL_ROWS", 0)
+    monkeypatch.setattr(RandomForest, "_best_depth", lambda _, __, depths: depths[-1])
+    assert RandomForest("label").with_depth_for(rows).max_depth == 30
