@@ -1,8 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabwright.operators.neighbours import cells, distances, space
-from tabwright.operators.neighbours.points import APPROXIMATE, Search
+from tabwright.operators.neighbours.points import APPROXIMATE, Search, map_finds
 from tabwright.operators.neighbours.rows import neighbour_graph, with_neighbours
 from tests.helpers import all_distances, feature_table, rows_of
 
@@ -81,3 +82,12 @@ def test_cells_are_even_and_small_balls_reach_few_of_them():
     assert np.bincount(partition.locate(points)).max() < 1.5 * len(points) / partition.count
     visits = sum(len(rows) for _, rows in partition.within_reach(points, np.full(8_000, 0.05)))
     assert len(points) <= visits < 2 * len(points)
+
+
+def test_a_block_meets_the_visitors_from_all_cells_at_once(spark):
+    def block_size(finds):
+        return pa.record_batch({"size": [finds.corpus.num_rows]})
+
+    points = feature_table(spark, SHAPES["cloud"]).toDF("point", "vector")
+    sizes = map_finds(points, points, 6, SMALL_BLOCKS, block_size, "size long").collect()
+    assert len(sizes) == 32 and sum(row["size"] for row in sizes) == 600
