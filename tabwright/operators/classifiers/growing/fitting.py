@@ -172,16 +172,17 @@ def grow_trees(grower: Grower, df: DataFrame, label: str, n_rows: int) -> Ensemb
     code = grower.bins.code(finite_only=True).alias("code")
     coded = df.select(code, F.col(label).cast("double").alias("label"))
     blocks = fold_rows(grower.bins, coded, n_rows)
-    tasks = partitions_for(blocks.n_distinct * grower.trees, MIN_TASK_DRAWS, MAX_TASK_DRAWS)
     if blocks.n_distinct > TASK_ROWS:
         crowns, stubs = grower.grow_crowns(blocks)
         n_groves, visits = len(stubs), grower.visit_stubs(blocks, crowns, stubs)
     else:
+        tasks = partitions_for(blocks.n_distinct * grower.trees, MIN_TASK_DRAWS, MAX_TASK_DRAWS)
         crowns, stubs, n_groves = [], [], min(tasks, grower.trees)
         every_grove = F.explode(F.sequence(F.lit(0), F.lit(n_groves - 1)))
         visits = blocks.table.withColumn("grove", every_grove)
+    # With a task for each grove, no task reads more than ``TASK_ROWS`` records.
     groves = materialize(
-        visits.repartitionById(max(min(tasks, n_groves), 2), "grove")
+        visits.repartitionById(max(n_groves, 2), "grove")
         .groupBy("grove")
         .applyInArrow(lambda rows: grower.grow_grove(rows, stubs, n_groves), _GROVES)
     )
