@@ -1,6 +1,11 @@
-"""Fitted trees as a table. Small ones are copied to the rows; rows travel to large ones."""
+"""Fitted trees as a table. Small ones are copied to the rows; rows travel to large ones.
+
+For that, neighbouring groves form *stands* of bounded size. A row goes once to each stand that it
+reaches and gets one answer from it, however many of the stand's trees vote on it.
+"""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -10,9 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.execution import materialize, partitions_for
+from tabwright.execution import materialize, partitions_for, small_table
 from tabwright.operators.arrow import as_matrix
-from tabwright.operators.classifiers.growing.bins import Bins, Blocks, as_binary, fold_rows
+from tabwright.operators.classifiers.growing.bins import (
+    MAX_BLOCK_ROWS,
+    Bins,
+    Blocks,
+    as_binary,
+    fold_rows,
+)
 from tabwright.operators.classifiers.growing.levels import NODE, Trees
 from tabwright.operators.classifiers.growing.routing import Route, Strip, distinct_rows
 from tabwright.operators.classifiers.outputs import with_prediction
@@ -22,8 +33,12 @@ from tabwright.operators.stage import FEATURES, Stage
 LEAF = "leaf"
 PROBABILITIES = "_probabilities"
 BROADCAST_NODES = 2_000_000
+# A stand has fewer nodes than this, apart from those of its last grove.
+STAND_NODES = 1_000_000
 MIN_TASK_VOTES = 200_000
-MAX_TASK_VOTES = 16_000_000
+MAX_TASK_VOTES = 64_000_000
+# About the most rows that a task scores with a stand, and the most answers that a task adds up.
+MAX_TASK_VISITS = 1_048_576
 VISITS = "grove int, block int, rows binary"
 
 # So many rows walk down a tree together, and stay in the processor's cache.
@@ -31,6 +46,7 @@ _STRIP_ROWS = 10_000
 _CODE = "_code"
 _TALLY = "_tally"
 _VISITS = pa.schema({"grove": pa.int32(), "block": pa.int32(), "rows": pa.binary()})
+_STAND_VISITS = "stand int, block int, rows binary"
 
 Groups = Iterable[tuple[int, np.ndarray]]
 
@@ -63,7 +79,7 @@ class _Voter(NamedTuple):
 
     trees: Trees
     routes: list[Route]
-    steps: list[int]
+    steps: Sequence[int]
     votes: np.ndarray
     leaves: np.ndarray | None
 
@@ -74,8 +90,7 @@ class _Voter(NamedTuple):
                 if limit > taken:
                     at = self.trees.descend(strip.binned, strip.rows, at, limit - taken)
                     taken = limit
-                if limit >= 0:
-                    totals[line] += self.votes.take(at)
+                totals[line] += self.votes.take(at)
             if self.leaves is not None:
                 totals[-1] += self.leaves.take(at)
 
@@ -90,16 +105,23 @@ class _Ballot(NamedTuple):
     full_vote: int
     numbers_leaves: bool
 
-    def voter(self, trees: Trees, depth: int = 0, stubs: Mapping[int, int] | None = None) -> _Voter:
+    def voter(self, trees: Trees, stubs: Mapping[int, int] | None = None) -> _Voter:
         """Stubs, given with their numbers of leaves, leave the vote to their subtrees."""
         shares = trees.nodes["positives"] / np.maximum(trees.nodes["rows"], 1)
         shares[list(stubs or {})] = 0
         leaves = trees.leaves_before(stubs or {}) if self.numbers_leaves else None
         votes = np.rint(shares * self.full_vote).astype(np.int64)
-        steps = [limit - depth for limit in self.depths]
-        first = min((limit for limit in steps if limit >= 0), default=0)
-        routes = [Route(trees, root, first) for root in range(trees.n_roots)]
-        return _Voter(trees, routes, steps, votes, leaves)
+        routes = [Route(trees, root, self.depths[0]) for root in range(trees.n_roots)]
+        return _Voter(trees, routes, self.depths, votes, leaves)
+
+    def voter_under(self, crown: Trees, subtrees: Mapping[int, Trees]) -> _Voter:
+        """Only these subtrees vote and number their leaves. The crown leads the rows to them."""
+        voter = self._replace(numbers_leaves=False).voter(crown.grafted(subtrees))
+        voter.votes[np.setdiff1d(np.arange(len(crown.nodes)), list(subtrees))] = 0
+        if not self.numbers_leaves:
+            return voter
+        leaves = np.concatenate([subtree.leaves_before({}) for subtree in subtrees.values()])
+        return voter._replace(leaves=np.pad(leaves, (len(crown.nodes), 0)))
 
     def tally(self, voters: Iterable[_Voter], binned: np.ndarray) -> np.ndarray:
         totals = np.zeros((len(self.depths) + 1, binned.shape[1]), np.int64)
@@ -111,6 +133,15 @@ class _Ballot(NamedTuple):
         return totals.T
 
 
+def _subtrees(stubs: list[Sequence[int]], parts: Iterable[Mapping]) -> dict[int, dict[int, Trees]]:
+    """The subtrees in some rows of groves, by tree and stub."""
+    subtrees = defaultdict(dict)
+    for part in parts:
+        tree, node, _ = stubs[part["grove"]]
+        subtrees[tree][node] = Trees.from_row(part)
+    return subtrees
+
+
 def _as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
@@ -161,11 +192,8 @@ class Ensemble(Stage):
         def whole_trees() -> Iterable[Trees]:
             if not crowns:
                 return map(Trees.from_row, parts)
-            subtrees = [{} for _ in crowns]
-            for part in parts:
-                tree, node, _ = stubs[part["grove"]]
-                subtrees[tree][node] = Trees.from_row(part)
-            return map(Trees.grafted, crowns, subtrees)
+            subtrees = _subtrees(stubs, parts)
+            return (crown.grafted(subtrees[tree]) for tree, crown in enumerate(crowns))
 
         @F.arrow_udf("array<long>")
         def tally(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -181,57 +209,88 @@ class Ensemble(Stage):
         if n_rows == 0:
             return df.withColumn(_TALLY, F.lit(None).cast("array<long>"))
         coded = df.select(bins.code().alias("code"), F.lit(0).alias("label"))
-        blocks = fold_rows(bins, coded, n_rows)
+        stands = self._stands()
+        # The more answers a row gets, the fewer rows a block has.
+        n_answers = n_rows * min(max(stands) + 1, self.voters)
+        blocks = fold_rows(bins, coded, max(n_rows, n_answers * MAX_BLOCK_ROWS // MAX_TASK_VISITS))
         crowns, widths = self.crown_trees(), [{} for _ in self.crowns]
         for tree, node, leaves in self.stubs:
             widths[tree][node] = leaves
 
         def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
             records = bins.joined(block)
-            voters = (ballot.voter(crown, 0, widths[tree]) for tree, crown in enumerate(crowns))
+            voters = (ballot.voter(crown, widths[tree]) for tree, crown in enumerate(crowns))
             totals = ballot.tally(voters, bins.unpack(records))
             for answer in answers["tallies"]:
                 lines = np.frombuffer(answer.as_buffer(), np.int64).reshape(-1, totals.shape[1] + 1)
                 totals[lines[:, 0]] += lines[:, 1:]
             return pa.table({_CODE: as_binary(records["code"]), _TALLY: _as_lists(totals)})
 
-        sides = blocks.table, self._answers(bins, blocks, ballot)
+        sides = blocks.table, self._answers(bins, blocks, ballot, stands)
         rows, answers = (s.repartitionById(blocks.count, "block").groupBy("block") for s in sides)
         schema = f"{_CODE} binary, {_TALLY} array<long>"
         tallies = materialize(rows.cogroup(answers).applyInArrow(add_up, schema))
         return salted_join(df.withColumn(_CODE, bins.code()), tallies, [_CODE]).drop(_CODE)
 
-    def _answers(self, bins: Bins, blocks: Blocks, ballot: _Ballot) -> DataFrame:
-        """Per ``block`` and grove, the ``tallies`` of its visitors, each after its place."""
-        crowns, n_groves = self.crown_trees(), self.n_groves
-        groves = {(tree, node): grove for grove, (tree, node, _) in enumerate(self.stubs)}
+    def _stands(self) -> list[int]:
+        """The stand of each grove. The groves of one tree lie in as few stands as they can."""
+        sizes = dict(self.groves.groupBy("grove").sum("n_nodes").collect())
+        stands, stand, filled = [0] * self.n_groves, 0, 0
+        for grove in sorted(sizes, key=self.stubs.__getitem__ if self.stubs else None):
+            if filled >= STAND_NODES:
+                stand, filled = stand + 1, 0
+            stands[grove], filled = stand, filled + sizes[grove]
+        return stands
+
+    def _answers(self, bins: Bins, blocks: Blocks, ballot: _Ballot, stands: list[int]) -> DataFrame:
+        """Per ``block`` and stand, the ``tallies`` of its visitors, each after its place."""
+        crowns, stubs, n_stands = self.crown_trees(), self.stubs, max(stands) + 1
+        # The other nodes of a crown lead to one further stand, which is never visited.
+        stand_under = [np.full(len(crown.nodes), n_stands) for crown in crowns]
+        for grove, (tree, node, _) in enumerate(stubs):
+            stand_under[tree][node] = stands[grove]
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            routes = [Route(crown, 0, len(crown.nodes)) for crown in crowns]
             for block, records in bins.each_block(batches):
-                binned, placed = bins.unpack(records), records.copy()
-                placed["n"] = rows = np.arange(len(records))
-                for tree, crown in enumerate(crowns):
-                    groups = rows_by_stub(tree, crown, groves, binned, rows)
-                    yield visit_batch(block, placed, groups)
-                for grove in range(0 if crowns else n_groves):
-                    yield visit_batch(block, placed, [(grove, rows)])
-
-        def answer(visits: pa.Table, grove: pa.Table) -> pa.Table:
-            records, parts = bins.joined(visits), grove.to_pylist()
-            voters = (ballot.voter(Trees.from_row(part), part["depth"]) for part in parts)
+                strip, placed = Strip(bins.unpack(records)), records.copy()
+                placed["n"] = strip.rows
+                reaches = np.full((n_stands + 1, len(records)), not crowns)
+                for route, under in zip(routes, stand_under, strict=True):
+                    reaches[under.take(route.reached(strip)), strip.rows] = True
+                groups = enumerate(map(np.flatnonzero, reaches[:-1]))
+                visits = visit_batch(block, placed, (group for group in groups if len(group[1])))
+                yield visits.rename_columns({"grove": "stand"})
+
+        def answer(visits: pa.Table, stand: pa.Table) -> pa.Table:
+            records, parts = bins.joined(visits), stand.to_pylist()
+            if crowns:
+                subtrees = _subtrees(stubs, parts).items()
+                voters = (ballot.voter_under(crowns[tree], own) for tree, own in subtrees)
+            else:
+                voters = map(ballot.voter, map(Trees.from_row, parts))
             lines = np.column_stack([records["n"], ballot.tally(voters, bins.unpack(records))])
             ends = np.cumsum([len(own) for _, own in bins.each_block([visits])], dtype=int)
             tallies = [own.tobytes() for own in np.split(lines, ends)[:-1]]
             return pa.table({"block": visits["block"], "tallies": pa.array(tallies, pa.binary())})
 
-        # Groves are copied if they have more rows to score than they were grown from.
-        copies = math.ceil(blocks.n_distinct / self.rows_per_copy)
-        tasks = partitions_for(blocks.n_distinct * self.voters, MIN_TASK_VOTES, MAX_TASK_VOTES)
-        first = F.col("grove").cast("int") * copies
-        dealt = blocks.table.mapInArrow(deal, VISITS)
+        # Stands are copied until no copy has too many votes to cast or too many rows to read.
+        tasks = max(
+            partitions_for(blocks.n_distinct * self.voters, MIN_TASK_VOTES, MAX_TASK_VOTES),
+            blocks.n_distinct * min(n_stands, self.voters) / MAX_TASK_VISITS,
+        )
+        wanted = max(tasks / n_stands, blocks.n_distinct / self.rows_per_copy)
+        copies = math.ceil(blocks.count / max(blocks.count // wanted, 1))
+        first = F.col("stand") * copies
+        members = small_table(self.groves.sparkSession, enumerate(stands), "grove long, stand int")
+        dealt = blocks.table.mapInArrow(deal, _STAND_VISITS)
+        groves = self.groves.join(F.broadcast(members), "grove")
         sides = (
             dealt.withColumn("copy", first + F.col("block") % copies),
-            self.groves.withColumn("copy", F.explode(F.sequence(first, first + copies - 1))),
+            groves.withColumn("copy", F.explode(F.sequence(first, first + copies - 1))),
+        )
+        visits, copied = (
+            side.repartitionById(max(n_stands * copies, 2), "copy").groupBy("copy")
+            for side in sides
         )
-        visits, copied = (side.repartitionById(tasks, "copy").groupBy("copy") for side in sides)
         return visits.cogroup(copied).applyInArrow(answer, "block int, tallies binary")
