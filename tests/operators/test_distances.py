@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from tabwright.operators.neighbours import distances
 
@@ -16,3 +17,21 @@ def test_a_large_block_is_counted_exactly_without_sorting_its_distances(monkeypa
     monkeypatch.setattr(distances, "squared_strips", read_only)
     totals = distances.weight_within(queries, corpus, weights, radii)
     np.testing.assert_array_equal(totals, inside @ weights)
+
+
+@pytest.mark.parametrize("offset", [0.0, 1e9])
+def test_the_closest_points_are_found_in_one_scan(monkeypatch, offset):
+    def counted(mask):
+        scanned.append(mask.size)
+        return where(mask)
+
+    random, where, scanned = np.random.default_rng(41), distances._where, []
+    corpus = random.integers(6, size=(400, 3)) * 1.0
+    corpus[:100] += offset
+    queries, radii = corpus[70:130], random.choice([0, 1, 2, np.inf], 60)
+    apart = np.linalg.norm(queries[:, None] - corpus, axis=2)
+    wanted = apart <= np.minimum(radii, np.sort(apart)[:, 4])[:, None] + 1e-9
+    monkeypatch.setattr(distances, "_where", counted)
+    found = distances.closest(queries, corpus, radii, 5, 1e-9)
+    np.testing.assert_array_equal(found, [*np.nonzero(wanted), apart[wanted]])
+    assert sum(scanned) == apart.size
