@@ -1,7 +1,9 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from tabwright.execution import PARTITION_STEP
 from tabwright.operators.neighbours import cells, distances, space
 from tabwright.operators.neighbours.points import APPROXIMATE, Search, map_finds
 from tabwright.operators.neighbours.rows import neighbour_graph, with_neighbours
@@ -91,3 +93,38 @@ def test_a_block_meets_the_visitors_from_all_cells_at_once(spark):
     points = feature_table(spark, SHAPES["cloud"]).toDF("point", "vector")
     sizes = map_finds(points, points, 6, SMALL_BLOCKS, block_size, "size long").collect()
     assert len(sizes) == 32 and sum(row["size"] for row in sizes) == 600
+
+
+@pytest.mark.parametrize("level_depth", [3, space.LEVEL_DEPTH])
+def test_a_query_is_shuffled_at_most_once_to_each_task(spark, monkeypatch, level_depth):
+    forward, sent = space.Space.forward, []
+
+    def recording(*arguments):
+        sent.append(forward(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(space, "LEVEL_DEPTH", level_depth)
+    monkeypatch.setattr(space.Space, "forward", recording)
+    points = np.random.default_rng(11).normal(size=(2_000, 8))
+    graph = neighbour_graph(feature_table(spark, points), "id", "features", 3, SMALL_BLOCKS)
+    assert rows_of(graph) == brute_graph(points, 3)
+    copies = sent[0].select(F.inline("points")).groupBy("point").count()
+    assert copies.agg(F.max("count")).first()[0] <= PARTITION_STEP
+
+
+def test_search_stays_exact_in_cells_that_no_sample_fell_into(spark, monkeypatch):
+    cut = space._cut_each_cell
+    monkeypatch.setattr(space, "LEVEL_DEPTH", 3)
+    monkeypatch.setattr(space, "_cut_each_cell", lambda *given: cut(*given).where("cell % 2 = 0"))
+    df = feature_table(spark, SHAPES["cloud"])
+    graph = neighbour_graph(df, "id", "features", 6, SMALL_BLOCKS)
+    assert rows_of(graph) == brute_graph(SHAPES["cloud"], 6)
+
+
+def test_repeated_queries_keep_their_rows_with_and_without_a_corpus(spark):
+    corpus, queries = SHAPES["cloud"][:400], SHAPES["cloud"][400:]
+    once, known = feature_table(spark, queries), feature_table(spark, corpus)
+    nearest = np.argsort(all_distances(queries, corpus))[:, :3].repeat(2, axis=0).tolist()
+    for table, expected in ((known, nearest), (known.limit(0), [None] * len(nearest))):
+        listed = with_neighbours(once.union(once), table, "id", "features", 3, search=SMALL_BLOCKS)
+        assert [keys for _, keys in rows_of(listed, "id", "neighbours.key")] == expected
