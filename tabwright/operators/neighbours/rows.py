Fold equal training rows in one shuffle in cell_calibration

Symptom: cell_calibration wrote 66 MB of shuffle and read 73 MB for a 1.8 MB table of 200,000 samples; its own binning accounts for 1.2 MB.
Evidence: the five-neighbour vote shuffled its training rows by vector twice, 2.9 MB to pick the first copies and 3.1 MB to group them, because Spark does not reuse a window's partitioning for a groupBy on doubles.
Fix: the copies are folded by a second window on the same partitioning. The limit before the shuffle, which protects against a very common vector, stays.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 667 -> 648 s, shuffle 0.82 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 175 -> 175 MB; at 6 GB of input CPU 2609 -> 2386 s, shuffle 5.39 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 327 -> 327 MB; with hot keys, at 1 GB of input CPU 705 -> 657 s, shuffle 0.82 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 175 -> 175 MB.

@@ -19,10 +19,27 @@ from tabwright.operators.ordering import first_per_group
 NEIGHBOURS = "neighbours"
 
 
-def distinct_points(df: DataFrame, key: str, vector: str, **aggregates: Column) -> DataFrame:
-    """Checkpoint one row per ``vector``: its lowest key (``point``) and row count (``weight``)."""
-    figures = {"point": F.min(key).cast("long"), "weight": F.count("*"), **aggregates}
-    return materialize(df.groupBy(F.col(vector).alias("vector")).agg(*named(figures)))
+def distinct_points(
+    df: DataFrame, key: str, vector: str, first: int | None = None, **aggregates: Column
+) -> DataFrame:
+    """Checkpoint one row per ``vector``: its lowest key (``point``) and row count (``weight``).
+
+    With ``first``, the figures cover only so many rows of a vector, those with the lowest keys.
+    """
+    figures = {"point": F.min(key), "weight": F.count("*"), **aggregates}
+    if first is None:
+        points = df.groupBy(F.col(vector).alias("vector")).agg(*named(figures))
+    else:
+        # A second window reuses the shuffle of the first. A groupBy on doubles would shuffle again.
+        copies = Window.partitionBy(vector).orderBy(key)
+        all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        numbered = first_per_group(df, [vector], key, first).select(
+            F.col(vector).alias("vector"),
+            *named({name: figure.over(all_copies) for name, figure in figures.items()}),
+            F.row_number().over(copies).alias("_copy"),
+        )
+        points = numbered.where(F.col("_copy") == 1).drop("_copy")
+    return materialize(points.withColumn("point", F.col("point").cast("long")))
 
 
 def spread_to_rows(df: DataFrame, vector: str, points: DataFrame, results: DataFrame) -> DataFrame:
@@ -33,9 +50,8 @@ def spread_to_rows(df: DataFrame, vector: str, points: DataFrame, results: DataF
 
 def _first_copies(df: DataFrame, key: str, vector: str, k: int, carry: Sequence[str]) -> DataFrame:
     """Distinct points with their first ``k`` rows as ``members``; later copies lose every tie."""
-    first = first_per_group(df.select(key, vector, *carry), [vector], key, k)
     members = F.collect_list(F.struct(F.col(key).alias("key"), *carry))
-    return distinct_points(first, key, vector, members=members)
+    return distinct_points(df.select(key, vector, *carry), key, vector, first=k, members=members)
 
 
 def _nearest_members(queries: DataFrame, corpus: DataFrame, k: int, search: Search) -> DataFrame:

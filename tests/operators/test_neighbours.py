@@ -3,8 +3,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.execution import PARTITION_STEP
+from tabwright.execution import PARTITION_STEP, small_table
 from tabwright.operators.neighbours import cells, distances, space
+from tabwright.operators.neighbours import rows as neighbour_rows
 from tabwright.operators.neighbours.points import APPROXIMATE, Search, map_finds
 from tabwright.operators.neighbours.rows import neighbour_graph, with_neighbours
 from tests.helpers import all_distances, feature_table, rows_of
@@ -128,3 +129,31 @@ def test_repeated_queries_keep_their_rows_with_and_without_a_corpus(spark):
     for table, expected in ((known, nearest), (known.limit(0), [None] * len(nearest))):
         listed = with_neighbours(once.union(once), table, "id", "features", 3, search=SMALL_BLOCKS)
         assert [keys for _, keys in rows_of(listed, "id", "neighbours.key")] == expected
+
+
+def test_first_copies_are_chosen_and_folded_in_one_shuffle(spark, monkeypatch, capsys):
+    monkeypatch.setattr(neighbour_rows, "materialize", lambda df: df)
+    df = feature_table(spark, SHAPES["a third are copies"])
+    neighbour_rows._first_copies(df, "id", "features", 5, []).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert "WindowGroupLimit" in plan.partition("Exchange")[2]
+
+
+def test_first_copies_with_repeated_keys_nulls_and_signed_zeros(spark):
+    rows = [
+        *((key, [zero], 1) for key, zero in ((4, 0.0), (2, -0.0), (3, 0.0))),
+        *[(5, [1.0], None)] * 3,
+        *((key, [2.0], 0) for key in (None, 6)),
+        (7, None, 0),
+        (8, [], 1),
+    ]
+    df = small_table(spark, rows, "id int, features array<double>, label int")
+    points = neighbour_rows._first_copies(df, "id", "features", 2, ["label"])
+    assert rows_of(points.select("point", "vector", "weight", F.sort_array("members"))) == [
+        (2, [0.0], 2, [(2, 1), (3, 1)]),
+        (5, [1.0], 2, [(5, None), (5, None)]),
+        (6, [2.0], 2, [(None, 0), (6, 0)]),
+        (7, None, 1, [(7, 0)]),
+        (8, [], 1, [(8, 1)]),
+    ]
