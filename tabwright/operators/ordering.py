Shuffle small customers once in churn_customer_totals

Symptom: churn_customer_totals wrote and read 130 MB of shuffle for a 27 MB table of a million lines.
Evidence: every customer went through the sliced ranking meant for very large groups. Most have one line, so nothing shrank and seven shuffles each moved about 900,000 rows.
Fix: one scan finds the customers that may be larger than a slice, at most 10,000, and only those are sliced. The others are ranked and summed after one shuffle. Counts and medians are unchanged; sums can differ in the last digits with the order of addition.
Effect: at 1 GB of input CPU 396 -> 296 s, shuffle 1.35 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.21 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 369 -> 105 MB; at 6 GB of input CPU 1356 -> 781 s, shuffle 8.07 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.29 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 872 -> 126 MB; with hot keys, at 1 GB of input CPU 395 -> 329 s, shuffle 1.35 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.21 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 369 -> 105 MB.

@@ -18,6 +18,8 @@ from tabwright.functions.categories import first_match
 SLICE = "_slice"
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 100
+# The most frequent items that Spark keeps track of.
+MAX_LARGE_GROUPS = 10_000
 
 
 def slice_count(df: DataFrame) -> int:
@@ -25,6 +27,16 @@ def slice_count(df: DataFrame) -> int:
     return SLICES_PER_TASK * task_count(df.sparkSession)
 
 
+def in_large_group(df: DataFrame, key: str) -> Column:
+    """A condition that holds for every ``key`` with more rows than a slice, and for some others.
+
+    One scan finds these keys. Their number depends on the number of slices and not on the table.
+    """
+    share = 1 / min(slice_count(df), MAX_LARGE_GROUPS)
+    frequent = df.dropna(subset=key).freqItems([key], share).first()[0]
+    return F.col(key).isNull() | F.col(key).isin(frequent)
+
+
 def slice_cuts(df: DataFrame, position: Column) -> list[float]:
     """Values that cut a numeric expression into slices of about equal row counts.
 

@@ -10,9 +10,10 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.execution import task_count
 from tabwright.functions.arrays import double_array
 from tabwright.functions.columns import named
 from tabwright.functions.numeric import ceil_divide, floor_divide
@@ -114,15 +115,21 @@ def exact_quantiles(
     return {name: quantiles.get(name) for name in values}
 
 
-def ranked_values(df: DataFrame, by: Sequence[str], value: str, **aggregates: Column) -> DataFrame:
+def ranked_values(
+    df: DataFrame, by: Sequence[str], value: str, small_groups: bool = False, **aggregates: Column
+) -> DataFrame:
     """One row per group and distinct ``value``, the input of ``group_quantile``.
 
     ``n`` counts the value's rows (0 for null), ``n_below`` the lower values of the group and
     ``n_total`` all of them. Further ``aggregates`` are computed per value.
+
+    Groups are ranked in slices, so they may have any size. ``small_groups`` are ranked whole, which
+    takes one shuffle that also serves a later aggregation per group.
     """
-    counts = df.groupBy(*by, F.col(value).alias("value")).agg(
-        F.count(value).alias("n"), *named(aggregates)
-    )
+    figures = {"n": F.count(value), **aggregates}
+    if small_groups:
+        return _rank_whole_groups(df, by, value, figures)
+    counts = df.groupBy(*by, F.col(value).alias("value")).agg(*named(figures))
     sliced = with_slices(counts, F.col("value"), slice_cuts(df, F.col(value)))
     return (
         running_totals(sliced, by, ["value"], ["n"])
@@ -131,6 +138,24 @@ def ranked_values(df: DataFrame, by: Sequence[str], value: str, **aggregates: Co
     )
 
 
+def _rank_whole_groups(
+    df: DataFrame, by: Sequence[str], value: str, figures: Mapping[str, Column]
+) -> DataFrame:
+    so_far = Window.partitionBy(*by).orderBy(value)
+    equal = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Adaptive execution goes by bytes, and would merge too many of these narrow rows into a task.
+    ranked = df.repartition(task_count(df.sparkSession), *by).select(
+        *by,
+        F.col(value).alias("value"),
+        *named({name: figure.over(equal) for name, figure in figures.items()}),
+        F.count(value).over(group).alias("n_total"),
+        (F.count(value).over(so_far) - F.count(value).over(equal)).alias("n_below"),
+        (F.row_number().over(so_far) == F.rank().over(so_far)).alias("_first"),
+    )
+    return ranked.where("_first").drop("_first")
+
+
 def quantile_neighbours(numerator: Column | int, denominator: int) -> tuple[Column, Column]:
     """Aggregates over ``ranked_values``: the values next below and above a quantile's position."""
 

@@ -26,6 +26,14 @@ def test_slices_are_even_however_the_values_are_spread(spark):
     assert sizes.max() < 1.5 * 20_000 / ordering.slice_count(df)
 
 
+def test_every_group_larger_than_a_slice_is_found(spark):
+    slices = ordering.slice_count(spark.range(0))
+    key = F.when(F.col("id") % 5 == 0, -1).when(F.col("id") < 130, -2).otherwise(F.col("id"))
+    df = spark.range(100 * slices).select(F.when(F.col("id") != 1, key).alias("key"))
+    large = {row.key for row in df.where(ordering.in_large_group(df, "key")).collect()}
+    assert {-1, -2, None} <= large and len(large) <= slices + 1
+
+
 def test_top_with_ties_keeps_every_tied_row(spark):
     df = small_table(spark, [[3], [2], [2], [1], [None]], "score int")
     assert rows_of(ordering.top_with_ties(df, "score", 2)) == [(2, 2), (2, 2), (3, 1)]

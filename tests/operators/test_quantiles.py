@@ -3,10 +3,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tabwright.execution import small_table
 from tabwright.functions.columns import by_name
 from tabwright.operators.quantiles import QUARTILES, exact_quantiles, group_quantile, ranked_values
+from tests.helpers import assert_same_table
 
 PROBABILITIES = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
 
@@ -49,3 +51,14 @@ def test_group_quantiles_with_a_hot_group_and_nulls(spark):
     got = ranked.groupBy("group").agg(group_quantile(3, 4).alias("q")).orderBy("group").toPandas()
     expected = table.to_pandas().groupby("group")["x"].quantile(0.75)
     np.testing.assert_allclose(got["q"], expected, atol=1e-12)
+
+
+def test_whole_groups_are_ranked_like_sliced_ones(spark):
+    values = (None, 2.0, -0.0, 0.0, 2.0, None, -1.5)
+    rows = [(group, x) for group in ("a", "", None) for x in values] + [("b", None), ("c", 1.0)]
+    df = small_table(spark, rows, "group string, x double")
+    whole, sliced = (
+        ranked_values(df, ["group"], "x", small_groups, rows=F.count("*")).toArrow()
+        for small_groups in (True, False)
+    )
+    assert_same_table(whole, sliced, tolerance=0)
