Count votes before joining them to rows in cell_calibration

Symptom: cell_calibration still wrote 53 MB of shuffle and read 60 MB for 200,000 samples.
Evidence: the five-neighbour vote shuffled whole neighbour lists back to the test rows, 3.4 MB, and only then reduced each list to three numbers.
Fix: with_neighbours takes a summary that is worked out once per distinct vector, before that shuffle. The vote passes its tally.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 667 -> 648 s, shuffle 0.82 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 175 -> 175 MB; at 6 GB of input CPU 2609 -> 2386 s, shuffle 5.39 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 327 -> 327 MB; with hot keys, at 1 GB of input CPU 705 -> 657 s, shuffle 0.82 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 175 -> 175 MB.

@@ -5,7 +5,7 @@ of copies costs no more than a single row. Keys are unique integers, and vectors
 of one length.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,11 +77,13 @@ def with_neighbours(
     k: int,
     carry: Sequence[str] = (),
     search: Search = EXACT,
+    summary: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``neighbours``: each query's ``k`` nearest corpus rows, ties going to the lower key.
 
     It is an array of structs with ``distance``, ``key`` and the ``carry`` columns, nearest first,
-    and null if the corpus is empty.
+    and null if the corpus is empty. A ``summary`` names expressions of that array to add in its
+    place, so that only these are shuffled back to the rows.
     """
     query_points, corpus_points = run_concurrently(
         queries.sparkSession,
@@ -89,6 +91,8 @@ def with_neighbours(
         lambda: _first_copies(corpus, key, vector, k, carry),
     )
     nearest = _nearest_members(query_points, corpus_points, k, search)
+    if summary:
+        queries, nearest = queries.drop(*summary), nearest.select("point", *named(summary))
     return spread_to_rows(queries, vector, query_points, nearest)
 
 
